@@ -109,8 +109,12 @@ def _site_common(site: str) -> dict:
 
 # -- HTML detail profiles ----------------------------------------------------------------------
 
+def phonebay_price(p: Page) -> Column:
+    return strip(xp_first(p.xml, f"//div[{has_class('fs-pr-box')}]/p[{has_class('fs-dtprice')}]/text()"))
+
+
 def phonebay(p: Page) -> Column:
-    price_raw = strip(xp_first(p.xml, f"//div[{has_class('fs-pr-box')}]/p[{has_class('fs-dtprice')}]/text()"))
+    price_raw = phonebay_price(p)
     return _one(strict_price_text(price_raw), offer(
         **_site_common("phonebay"),
         link=p.url,
@@ -127,10 +131,14 @@ def phonebay(p: Page) -> Column:
 DAYMART_MEDIA = r"^\s*var productJsonMedias\s*=\s*(\[.*?\]);"
 
 
-def daymart(p: Page) -> Column:
-    price_raw = strip(xp_first(
+def daymart_price(p: Page) -> Column:
+    return strip(xp_first(
         p.xml, "//div[@class='product-detail__price']/div[@class='product-detail__price-info']"
                "/div[@class='price-info__sale']/text()"))
+
+
+def daymart(p: Page) -> Column:
+    price_raw = daymart_price(p)
     script = xp_first(p.xml, "//div[@class='col-sm-6 product-detail__info-block']/script/text()")
     media = F.try_parse_json(F.regexp_extract(script, DAYMART_MEDIA, 1))
     images = F.filter(F.transform(_jarr(media, "$"), lambda m: _jget(m, "$.zoomUrl", "string")),
@@ -153,10 +161,14 @@ CELLHUB_SPEC_LINE = r"(?U)\w[^\n]*"
 QUOTED = r"""['"]([^'"]*)['"]"""
 
 
-def cellhub(p: Page) -> Column:
+def cellhub_price(p: Page) -> Column:
     sale = strip(xp_first(p.xml, f"//p[{has_class('special-price')}]/span/text()"))
     regular = strip(xp_first(p.xml, f"//span[{has_class('regular-price')}]/span/text()"))
-    price_raw = F.when(sale == "", regular).otherwise(sale)
+    return F.when(sale == "", regular).otherwise(sale)
+
+
+def cellhub(p: Page) -> Column:
+    price_raw = cellhub_price(p)
     gallery = xp_all(p.xml, "//div[@class='product-image']/div[@class='product-image-gallery']/img/@src"
                             " | //div[@class='product-img-box left']/img/@src")
     clicks = xp_all(p.xml, "//div[@id='product-more-images']/div[@class='lt-product-more-image']/a/@onclick")
@@ -177,8 +189,12 @@ def cellhub(p: Page) -> Column:
     ))
 
 
+def namstore_price(p: Page) -> Column:
+    return strip(xp_first(p.xml, f"//h3[{has_class('price')}]/font/font[@class='numberprice']/text()"))
+
+
 def namstore(p: Page) -> Column:
-    price_raw = strip(xp_first(p.xml, f"//h3[{has_class('price')}]/font/font[@class='numberprice']/text()"))
+    price_raw = namstore_price(p)
     return _one(strict_price_text(price_raw), offer(
         **_site_common("namstore"),
         link=p.url,
@@ -192,9 +208,13 @@ def namstore(p: Page) -> Column:
     ))
 
 
-def kimdien(p: Page) -> Column:
-    price_raw = strip(xp_first(
+def kimdien_price(p: Page) -> Column:
+    return strip(xp_first(
         p.xml, "//div[@class='product_info_price_value-final']/span[@class='nk-price-final']/text()"))
+
+
+def kimdien(p: Page) -> Column:
+    price_raw = kimdien_price(p)
     colors = (f"//div[@class='product_pick_color']/div[{has_class('prco_content')}]"
               "/div[contains(@class, 'color color_cover')]/a//text()")
     total = "//div[@class='nk-product-total']"
@@ -214,8 +234,12 @@ def kimdien(p: Page) -> Column:
 MINHAN_CONFIG = r"var configuration = (\{.*?\});"
 
 
+def minhan_price(p: Page) -> Column:
+    return strip(xp_first(p.xml, "//span[@id='span-price']/text()"))
+
+
 def minhan(p: Page) -> Column:
-    price_raw = strip(xp_first(p.xml, "//span[@id='span-price']/text()"))
+    price_raw = minhan_price(p)
     conf = F.try_parse_json(F.regexp_extract(p.body, MINHAN_CONFIG, 1))
     colors = F.transform(_jarr(conf, "$.configurable_options[0].values"), lambda v: _jget(v, "$.label", "string"))
     conf_imgs = F.transform(_jarr(conf, "$.configurable_products[0].images"),
@@ -234,8 +258,12 @@ def minhan(p: Page) -> Column:
     ))
 
 
+def newsshop_price(p: Page) -> Column:
+    return strip(xp_first(p.xml, "//span[@class='price-current price_sp_detail']/text()"))
+
+
 def newsshop(p: Page) -> Column:
-    price_raw = strip(xp_first(p.xml, "//span[@class='price-current price_sp_detail']/text()"))
+    price_raw = newsshop_price(p)
     lines = xp_all(p.xml, "//div[@class='box-body box-information']/text()")
     return _one(strict_price_text(price_raw), offer(
         **_site_common("newsshop"),
@@ -250,9 +278,13 @@ def newsshop(p: Page) -> Column:
     ))
 
 
+def hoangphat_price(p: Page) -> Column:
+    return strip(xp_first(p.xml, f"//div[{has_class('product-price')}]/p/span/text()"))
+
+
 def hoangphat(p: Page) -> Column:
     """No price gate, one image, and no category, shop or domain (rejected later)."""
-    price_raw = strip(xp_first(p.xml, f"//div[{has_class('product-price')}]/p/span/text()"))
+    price_raw = hoangphat_price(p)
     image = xp_first(p.xml, "//meta[@itemprop='image']/@content")
     return F.array(offer(
         link=p.url,
@@ -269,8 +301,12 @@ def hoangphat(p: Page) -> Column:
 SHOPVUI_STYLE_URL = r"""url\(\s*['"]?([^'")]*)['"]?\s*\)"""
 
 
+def shopvui_price(p: Page) -> Column:
+    return strip(range_low(xp_first(p.xml, f"//div[{has_class('items-center')}]/div[@class='_3n5NQx']/text()")))
+
+
 def _shopvui_html(p: Page, full: bool) -> Column:
-    price_raw = strip(range_low(xp_first(p.xml, f"//div[{has_class('items-center')}]/div[@class='_3n5NQx']/text()")))
+    price_raw = shopvui_price(p)
     styles = xp_all(p.xml, "//div[@class='_2MDwq_']/div[@class='ZPN9uD']/div[@class='_3ZDC1p']/div/@style")
     specs = _stripped_pairs(xp_pairs(p.xml, "//div[@class='_2aZyWI']/div[@class='kIo6pj']", "label",
                                      "*[self::a or self::div]"))
@@ -519,3 +555,28 @@ def union_sites(pages: DataFrame) -> DataFrame:
     key shuffles offers (small) instead of page bodies (large).
     """
     return extract_offers(pages, UNION_BRANCHES).dropDuplicates(["page_id", "pos"])
+
+
+# Display price text of each HTML product profile, before any gate.
+PRICE_TEXT = {
+    "phonebay": phonebay_price,
+    "daymart": daymart_price,
+    "cellhub": cellhub_price,
+    "namstore": namstore_price,
+    "kimdien": kimdien_price,
+    "minhan": minhan_price,
+    "newsshop": newsshop_price,
+    "hoangphat": hoangphat_price,
+    "shopvui": shopvui_price,
+}
+
+
+def extract_price_text(pages: DataFrame) -> DataFrame:
+    """``pages`` (HTML product pages of the sites above) with their ``price_raw``."""
+    tidy = pages.withColumn("_xml", tidy_html(F.col("body")))
+    page = Page()
+    expr = None
+    for site, fn in PRICE_TEXT.items():
+        cond = F.col("site") == site
+        expr = F.when(cond, fn(page)) if expr is None else expr.when(cond, fn(page))
+    return tidy.withColumn("price_raw", F.coalesce(expr, F.lit(""))).drop("_xml")
