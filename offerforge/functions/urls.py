@@ -6,12 +6,8 @@ All of it is JVM-side string work.  Built links can hold spaces and accents, whi
 
 from __future__ import annotations
 
-from urllib.parse import urljoin
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # scheme://authority path ?query #fragment
 _URL = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
@@ -105,31 +101,47 @@ def visit_id(url: Column) -> Column:
     ).otherwise(url)
 
 
-@F.pandas_udf(T.StringType())
-def _urljoin_udf(base: pd.Series, href: pd.Series) -> pd.Series:
-    return pd.Series([None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)])
+def remove_dot_segments(path: Column) -> Column:
+    """RFC 3986 section 5.2.4 on an absolute path ('/a/b/../c' -> '/a/c')."""
+    segs = F.split(path, "/", -1)
+    tail = F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(0)))
+    empty = F.array().cast("array<string>")
+    kept = F.aggregate(
+        tail, empty,
+        lambda acc, s: F.when(s == ".", acc)
+        .when(s == "..", F.slice(acc, 1, F.greatest(F.size(acc) - 1, F.lit(0))))
+        .otherwise(F.concat(acc, F.array(s))),
+    )
+    last = F.element_at(segs, -1)
+    out = F.concat(F.lit("/"), F.array_join(kept, "/"),
+                   F.when(last.isin(".", "..") & (F.size(kept) > 0), F.lit("/")).otherwise(F.lit("")))
+    return F.when(~path.rlike(r"(^|/)\.\.?(/|$)"), path).otherwise(out)
 
 
 def resolve_url(base: Column, href: Column) -> Column:
-    """RFC 3986 reference resolution of ``href`` against ``base``.
+    """RFC 3986 reference resolution of ``href`` against an absolute ``base``.
 
-    Absolute, scheme-relative, root-relative, query-only and fragment-only references are
-    resolved with string expressions.  Relative paths, and references with '.' or '..'
-    segments, fall back to ``urljoin`` in an Arrow-batched UDF.
+    Pure column expressions (usable inside ``transform``): scheme-relative, root-relative,
+    relative-path, query-only and fragment-only references; dot segments are removed from
+    merged and root-relative paths, while a reference with its own authority is taken as it
+    is.  Nothing else changes: case, spaces and accents stay.
     """
-    base_nf = F.regexp_extract(base, r"^([^#]*)", 1)
-    base_nq = F.regexp_extract(base_nf, r"^([^?]*)", 1)
     b_scheme = F.regexp_extract(base, _SCHEME, 1)
-    b_origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
-    dotted = href.rlike(r"(^|/)\.\.?(/|$|[?#])")
-    simple = (
-        F.when(href.rlike(_SCHEME), href)
+    b_auth = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
+    b_path = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)
+    b_query = F.regexp_extract(base, r"^[^?#]*(\?[^#]*)", 1)
+    r_path = F.regexp_extract(href, r"^([^?#]*)", 1)
+    r_query = F.regexp_extract(href, r"^[^?#]*(\?[^#]*)", 1)
+    r_frag = F.regexp_extract(href, r"^[^#]*(#.*)$", 1)
+    origin_ = F.concat(b_scheme, F.lit("://"), b_auth)
+    has_scheme = href.rlike(_SCHEME)
+    merged = F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), r_path)).otherwise(
+        F.concat(F.regexp_extract(b_path, r"^(.*/)", 1), r_path))
+    return (
+        F.when(href.isNull() | base.isNull(), F.lit(None).cast("string"))
+        .when(has_scheme, href)
         .when(href.startswith("//"), F.concat(b_scheme, F.lit(":"), href))
-        .when(href.startswith("/"), F.concat(b_origin, href))
-        .when(href.startswith("?"), F.concat(base_nq, href))
-        .when(href.startswith("#"), F.concat(base_nf, href))
-        .when(href == "", base_nf)
+        .when(r_path == "", F.concat(origin_, b_path, F.when(r_query != "", r_query).otherwise(b_query), r_frag))
+        .when(r_path.startswith("/"), F.concat(origin_, remove_dot_segments(r_path), r_query, r_frag))
+        .otherwise(F.concat(origin_, remove_dot_segments(merged), r_query, r_frag))
     )
-    needs_join = simple.isNull() | (dotted & ~href.rlike(_SCHEME))
-    joined = _urljoin_udf(F.when(needs_join, base), F.when(needs_join, href))
-    return F.when(href.isNull() | base.isNull(), F.lit(None)).when(needs_join, joined).otherwise(simple)

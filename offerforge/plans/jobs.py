@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerforge.functions.urls import canonical_url, query_param, set_query_param
 from offerforge.operators import catalog as cat
+from offerforge.operators import filters, frontier, graph, links
 from offerforge.operators.history import collapse_history, dedupe_offers
 from offerforge.operators.offers import offers_of, union_sites
 from offerforge.operators.quality import (
@@ -176,3 +178,149 @@ def crawl_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "crawl_run_stats")
     offers = sinks.write_and_read(union_sites(pages), join_path(work, "offers"))
     return crawl.run_stats(pages, offers)
+
+
+# -- links --------------------------------------------------------------------------------------
+
+def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every anchor of every stored HTML page, absolute and unique per page."""
+    return links.extract_links(read_pages(spark, folder))
+
+
+def sorted_unique_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct links of each stored HTML page."""
+    return links.page_links(read_pages(spark, folder))
+
+
+def product_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.product_links(read_pages(spark, folder))
+
+
+def next_page_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.next_page_links(read_pages(spark, folder))
+
+
+def filter_page_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-page links of bazaro and shopvui listings within the 300-page cap."""
+    return links.cap_page_links(links.next_page_links(read_pages(spark, folder)), 300)
+
+
+def variant_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.variant_links(read_pages(spark, folder))
+
+
+def explode_items(spark: SparkSession, folder: str) -> DataFrame:
+    return links.explode_items(read_pages(spark, folder)).drop("url")
+
+
+def api_detail_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.api_detail_links(links.explode_items(read_pages(spark, folder)))
+
+
+def harvest_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.harvest_links(read_pages(spark, folder))
+
+
+def _shopvui_cap(spark: SparkSession, folder: str):
+    starts = read_table(spark, folder, "start_urls").filter(F.col("site") == "shopvui")
+    cap = starts.agg(F.max("limit_pages")).first()[0]
+    return F.lit(int(cap) if cap is not None else 300)
+
+
+def offset_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return links.offset_pages(read_pages(spark, folder), _shopvui_cap(spark, folder))
+
+
+def fan_out_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return links.fan_out_pages(read_pages(spark, folder))
+
+
+def listing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return links.listing_counts(read_pages(spark, folder))
+
+
+def filter_link_rules(spark: SparkSession, folder: str) -> DataFrame:
+    rules = read_table(spark, folder, "link_rules")
+    return filters.filter_link_rules(links.extract_links(read_pages(spark, folder)), rules)
+
+
+def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
+    rules = read_table(spark, folder, "link_rules")
+    return filters.filter_domains(links.extract_links(read_pages(spark, folder)), rules)
+
+
+# -- requests and frontier ---------------------------------------------------------------------
+
+def seed_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.seed_urls(read_table(spark, folder, "start_urls"))
+
+
+def url_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.url_fingerprints(read_pages(spark, folder))
+
+
+def dedupe_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return frontier.dedupe_urls(read_pages(spark, folder))
+
+
+def _product_requests(pages: DataFrame) -> DataFrame:
+    html = links.product_links(pages).select("site", F.col("dst").alias("url"))
+    api = links.api_detail_links(links.explode_items(pages)).select("site", F.col("dst").alias("url"))
+    return html.unionByName(api)
+
+
+def mark_visited(spark: SparkSession, folder: str) -> DataFrame:
+    pages = read_pages(spark, folder)
+    return frontier.mark_visited(_product_requests(pages), read_table(spark, folder, "visited_requests"))
+
+
+def unseen_links(spark: SparkSession, folder: str) -> DataFrame:
+    pages = read_pages(spark, folder)
+    return frontier.unseen_links(links.product_links(pages), pages)
+
+
+def merge_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """The visited set merged with this period's fetched product pages, written as a new version."""
+    merged = frontier.merge_seen(read_table(spark, folder, "visited_requests"), read_pages(spark, folder))
+    return sinks.write_and_read(merged, join_path(new_work_dir(spark, "merge_seen"), "visited_requests"))
+
+
+def discover_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Next requests of the crawl; written as the frontier table."""
+    pages = read_pages(spark, folder)
+    found = links.extract_links(pages, extra=("fetched_at",))
+    result = frontier.discover_frontier(found, read_table(spark, folder, "link_rules"), pages,
+                                        read_table(spark, folder, "visited_requests"))
+    return sinks.write_and_read(result, join_path(new_work_dir(spark, "discover_frontier"), "frontier"))
+
+
+def reachable_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages reachable from the start URLs through stored pages, with the shortest distance."""
+    pages = read_pages(spark, folder)
+    work = new_work_dir(spark, "reachable_pages")
+    found = links.extract_links(pages).select("src", "dst").unionByName(
+        links.next_page_links(pages).select("src", "dst"))
+    seeds = read_table(spark, folder, "start_urls").select("site", canonical_url(F.col("url")).alias("node"))
+    return graph.reachable_pages(spark, seeds, graph.link_edges(found), graph.stored_nodes(pages), work)
+
+
+def pagination_walk(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk each start URL's listing by its next-page links, up to the page cap."""
+    pages = read_pages(spark, folder)
+    work = new_work_dir(spark, "pagination_walk")
+    usable = pages.filter(F.col("status").between(200, 299)).select("page_id", "url", "fetched_at", "site", "body")
+    html_next = links.next_page_links(pages).filter(F.col("pos") == 0).select("page_id", F.col("dst").alias("n1"))
+    js = F.try_parse_json(F.col("body"))
+    items = F.try_variant_get(js, "$.items", "array<variant>")
+    newest = query_param(F.col("url"), "newest").try_cast("bigint")
+    api_next = F.when(
+        (F.col("site") == "shopvui") & F.col("url").contains("/api/") & (F.coalesce(F.size(items), F.lit(0)) > 0)
+        & newest.isNotNull(),
+        set_query_param(F.col("url"), "newest", (newest + 50).cast("string")))
+    per_page = usable.select("page_id", "url", "fetched_at", api_next.alias("n2")).join(html_next, "page_id", "left")
+    order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "page_id")
+    steps = per_page.groupBy("url").agg(F.max_by(F.coalesce("n1", "n2"), order).alias("next_url"))
+    steps = steps.withColumn("next_page_no", links.page_no_of(F.col("next_url")))
+    walks = (read_table(spark, folder, "start_urls").groupBy("site", F.col("url").alias("start_url"))
+             .agg(F.coalesce(F.max("limit_pages"), F.lit(300)).alias("cap")))
+    return graph.walk_pagers(spark, walks, steps, work)
