@@ -10,3 +10,18 @@ The package is a set of plain DataFrame-to-DataFrame functions:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Python UDFs of this package are pickled with their code, so executors run them without
+    # having the package installed or on their path.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

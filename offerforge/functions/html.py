@@ -253,12 +253,12 @@ def xp_pairs(xml: Column, row: str, key: str, value: str) -> Column:
     of each is taken, so the two XPath results line up element by element.
     """
     kept = f"{row}[{key}/text() and {value}/text()]"
-    keys = F.xpath(xml, F.lit(f"{kept}/{_first_text_step(key)}"))
-    values = F.xpath(xml, F.lit(f"{kept}/{_first_text_step(value)}"))
+    keys = F.xpath(xml, F.lit(f"{kept}/{first_text_step(key)}"))
+    values = F.xpath(xml, F.lit(f"{kept}/{first_text_step(value)}"))
     return F.arrays_zip(keys.alias("key"), values.alias("value"))
 
 
-def _first_text_step(path: str) -> str:
+def first_text_step(path: str) -> str:
     """Relative path to the first text node reached by ``path``: one node per row.
 
     ``a/b`` becomes ``a[b/text()][1]/b[text()][1]/text()[1]``: at each step the first element
@@ -270,3 +270,18 @@ def _first_text_step(path: str) -> str:
         rest = "/".join(steps[i + 1:] + ["text()"])
         out.append(f"{step}[{rest}][1]")
     return "/".join(out) + "/text()[1]"
+
+
+def _unescape_all(texts):
+    import html as _html
+    return [None if t is None else _html.unescape(t) for t in texts]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _unescape_udf(arrays: pd.Series) -> pd.Series:
+    return arrays.map(lambda a: None if a is None else _unescape_all(list(a)))
+
+
+def unescape_html(texts: Column) -> Column:
+    """Decode HTML entities in every string of an array column."""
+    return _unescape_udf(texts)

@@ -127,6 +127,11 @@ def assign_ids(new_keys: DataFrame, start: int) -> DataFrame:
 # -- upsert -----------------------------------------------------------------------------------
 
 
+def output_rows(catalog: DataFrame) -> DataFrame:
+    """Typed catalog rows in the output columns of an upsert."""
+    return _out(catalog)
+
+
 def _out(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("id").cast("bigint"), F.col("category_id").cast("int"), "domain", "link", "title",
@@ -192,3 +197,65 @@ CATALOG_OUT = T.StructType([
     T.StructField("created_at", T.TimestampType()),
     T.StructField("updated_at", T.TimestampType()),
 ])
+
+
+# -- incremental apply (runs in order, stream batches) -----------------------------------------
+
+ORD_NULL = "struct<fetched_at:timestamp,page_id:bigint,pos:int>"
+
+
+def with_ords(catalog: DataFrame) -> DataFrame:
+    """Catalog output rows with empty first/last ords (stored rows count as older than every
+    offer) and ``target``: whether the row is its key's smallest id, the one offers update."""
+    return catalog.select(*[F.col(c) for c in catalog.columns],
+                          F.lit(None).cast(ORD_NULL).alias("first_ord"), F.lit(None).cast(ORD_NULL).alias("last_ord"),
+                          (F.col("id") == F.min("id").over(Window.partitionBy(*CATALOG_KEY))).alias("target"))
+
+
+def apply_batch(current: DataFrame, history: DataFrame, start_id: int | None, refresh_first: bool = False,
+                new_ids: DataFrame | None = None) -> DataFrame:
+    """Apply one batch's collapsed offers to a catalog that carries first/last ords.
+
+    A key's smallest-id row takes price, old price, stock and update time from the batch's
+    last offer only when that offer is newer than the row's last ord, so replays and late
+    rows change nothing they should not.  With ``refresh_first``, a row inserted from offers
+    also takes title and creation time from an earlier-arriving first offer.  New keys get
+    ids after ``start_id`` in ascending (domain, link, category_id) order, or the ids given
+    for them in ``new_ids`` (key, id) when the numbering was planned ahead.
+    """
+    h = history.select(
+        *CATALOG_KEY, F.lit(True).alias("_hit"),
+        F.col("title").alias("_h_title"), F.col("price").alias("_h_price"),
+        F.col("old_price").alias("_h_old"), F.col("in_stock").alias("_h_stock"),
+        F.col("created_at").alias("_h_created"), F.col("updated_at").alias("_h_updated"),
+        F.col("first_ord").alias("_h_first"), F.col("last_ord").alias("_h_last"),
+    )
+    joined = current.join(h, CATALOG_KEY, "left")
+    smallest = (F.col("target") if "target" in current.columns
+                else F.col("id") == F.min("id").over(Window.partitionBy(*CATALOG_KEY)))
+    target = F.coalesce(F.col("_hit"), F.lit(False)) & smallest
+    newer = target & (F.col("last_ord").isNull() | (F.col("_h_last") > F.col("last_ord")))
+    earlier = target & F.lit(refresh_first) & F.col("first_ord").isNotNull() & (F.col("_h_first") < F.col("first_ord"))
+    kept = joined.select(
+        "id", *CATALOG_KEY,
+        F.when(earlier, F.col("_h_title")).otherwise(F.col("title")).alias("title"),
+        F.when(newer, F.col("_h_price")).otherwise(F.col("price")).alias("price"),
+        F.when(newer, F.col("_h_old")).otherwise(F.col("old_price")).alias("old_price"),
+        F.when(newer, F.col("_h_stock")).otherwise(F.col("in_stock")).alias("in_stock"),
+        "status",
+        F.when(earlier, F.col("_h_created")).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(newer, F.col("_h_updated")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(earlier, F.col("_h_first")).otherwise(F.col("first_ord")).alias("first_ord"),
+        F.when(newer, F.col("_h_last")).otherwise(F.col("last_ord")).alias("last_ord"),
+        smallest.alias("target"),
+    )
+    new = h.join(current.select(*CATALOG_KEY).distinct(), CATALOG_KEY, "left_anti")
+    new = (assign_ids(new, start_id) if new_ids is None
+           else new.join(new_ids.select(*CATALOG_KEY, "id"), CATALOG_KEY)).select(
+        "id", *CATALOG_KEY, F.col("_h_title").alias("title"), F.col("_h_price").alias("price"),
+        F.col("_h_old").alias("old_price"), F.col("_h_stock").alias("in_stock"),
+        F.lit(1).cast("tinyint").alias("status"), F.col("_h_created").alias("created_at"),
+        F.col("_h_updated").alias("updated_at"), F.col("_h_first").alias("first_ord"),
+        F.col("_h_last").alias("last_ord"), F.lit(True).alias("target"),
+    )
+    return kept.unionByName(new)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerforge.functions.html import has_class, tidy_html, xp_all, xp_first, xp_pairs
+from offerforge.functions.html import first_text_step, has_class, tidy_html, xp_all, xp_first
 from offerforge.functions.money import (
     digits,
     loose_price_text,
@@ -45,16 +45,70 @@ SITE_DOMAINS = {
 SHOPVUI_SPEC_BLOCKLIST = ["Danh Mục", "Kho hàng", "Gửi từ"]
 
 
+SEP = "\u001f"  # joins first-match values in one XPath result; XML text cannot hold it
+
+
 class Page:
-    """Columns a profile reads: tidied XML, raw body, URL, parsed JSON (variant), and the
-    tidied XML of an HTML fragment held inside the JSON."""
+    """What a profile reads from one page.
+
+    ``first``/``all``/``pairs`` (and the ``frag_`` forms, over an HTML fragment held in the
+    page's JSON) record the XPath paths a profile needs and return columns that refer to
+    their precomputed results: all first-match paths of a profile are answered by one
+    ``xpath_string(concat(...))`` call, and each list path by one ``xpath`` call, computed in
+    a projection of their own so that no selector runs twice on a page.
+    """
 
-    def __init__(self) -> None:
-        self.xml = F.col("_xml")
+    def __init__(self, name: str) -> None:
+        self.name = name
+        self.firsts: list[str] = []
+        self.lists: list[tuple[str, str]] = []  # (source column, path)
         self.body = F.col("body")
         self.url = F.col("url")
         self.js = F.col("_js")
-        self.frag = F.col("_frag_xml")
+
+    def first(self, path: str) -> Column:
+        if path not in self.firsts:
+            self.firsts.append(path)
+        return F.coalesce(F.get(F.col(self.firsts_col), self.firsts.index(path)), F.lit(""))
+
+    def _list(self, source: str, path: str) -> Column:
+        key = (source, path)
+        if key not in self.lists:
+            self.lists.append(key)
+        return F.col(self.list_col(self.lists.index(key)))
+
+    def all(self, path: str) -> Column:
+        return self._list("_xml", path)
+
+    def frag_all(self, path: str) -> Column:
+        return self._list("_frag_xml", path)
+
+    def pairs(self, row: str, key: str, value: str, source: str = "_xml") -> Column:
+        kept = f"{row}[{key}/text() and {value}/text()]"
+        keys = self._list(source, f"{kept}/{first_text_step(key)}")
+        values = self._list(source, f"{kept}/{first_text_step(value)}")
+        return F.arrays_zip(keys.alias("key"), values.alias("value"))
+
+    def frag_pairs(self, row: str, key: str, value: str) -> Column:
+        return self.pairs(row, key, value, source="_frag_xml")
+
+    @property
+    def firsts_col(self) -> str:
+        return f"_f_{self.name}"
+
+    def list_col(self, i: int) -> str:
+        return f"_l_{self.name}_{i}"
+
+    def selector_columns(self, cond: Column) -> list[Column]:
+        """The precomputed selector results, evaluated only on this profile's pages."""
+        cols = []
+        if self.firsts:
+            parts = [f"string({p})" for p in self.firsts]
+            expr = parts[0] if len(parts) == 1 else "concat(" + f", '{SEP}', ".join(parts) + ")"
+            cols.append(F.when(cond, F.split(xp_first(F.col("_xml"), expr), SEP, -1)).alias(self.firsts_col))
+        for i, (source, path) in enumerate(self.lists):
+            cols.append(F.when(cond, xp_all(F.col(source), path)).alias(self.list_col(i)))
+        return cols
 
 
 def _cast_field(name: str, value) -> Column:
@@ -110,7 +164,7 @@ def _site_common(site: str) -> dict:
 # -- HTML detail profiles ----------------------------------------------------------------------
 
 def phonebay_price(p: Page) -> Column:
-    return strip(xp_first(p.xml, f"//div[{has_class('fs-pr-box')}]/p[{has_class('fs-dtprice')}]/text()"))
+    return strip(p.first(f"//div[{has_class('fs-pr-box')}]/p[{has_class('fs-dtprice')}]/text()"))
 
 
 def phonebay(p: Page) -> Column:
@@ -118,13 +172,13 @@ def phonebay(p: Page) -> Column:
     return _one(strict_price_text(price_raw), offer(
         **_site_common("phonebay"),
         link=p.url,
-        title=strip(xp_first(p.xml, "//h1[@class='fs-dttname']/text()")),
-        description=strip(xp_first(p.xml, META)),
+        title=strip(p.first("//h1[@class='fs-dttname']/text()")),
+        description=strip(p.first(META)),
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, "//div[@class='fs-dticolor fs-dticolor-img']/ul/li/span/@title")),
-        images=xp_all(p.xml, "//div[@class='easyzoom']/a/@href"),
-        specs=_stripped_pairs(xp_pairs(p.xml, "//div[@class='fs-tsright']/ul/li", "label", "span")),
+        variants=_names(p.all("//div[@class='fs-dticolor fs-dticolor-img']/ul/li/span/@title")),
+        images=p.all("//div[@class='easyzoom']/a/@href"),
+        specs=_stripped_pairs(p.pairs("//div[@class='fs-tsright']/ul/li", "label", "span")),
     ))
 
 
@@ -132,28 +186,28 @@ DAYMART_MEDIA = r"^\s*var productJsonMedias\s*=\s*(\[.*?\]);"
 
 
 def daymart_price(p: Page) -> Column:
-    return strip(xp_first(
-        p.xml, "//div[@class='product-detail__price']/div[@class='product-detail__price-info']"
+    return strip(p.first(
+        "//div[@class='product-detail__price']/div[@class='product-detail__price-info']"
                "/div[@class='price-info__sale']/text()"))
 
 
 def daymart(p: Page) -> Column:
     price_raw = daymart_price(p)
-    script = xp_first(p.xml, "//div[@class='col-sm-6 product-detail__info-block']/script/text()")
+    script = p.first("//div[@class='col-sm-6 product-detail__info-block']/script/text()")
     media = F.try_parse_json(F.regexp_extract(script, DAYMART_MEDIA, 1))
     images = F.filter(F.transform(_jarr(media, "$"), lambda m: _jget(m, "$.zoomUrl", "string")),
                       lambda u: u.isNotNull())
     desc_p = "//div[@class='short-des__content']/ul/li/p"
     return _one(strict_price_text(price_raw), offer(
         **_site_common("daymart"),
-        link=strip(xp_first(p.xml, "//link[@rel='canonical']/@href")),
-        title=strip(xp_first(p.xml, "//div[@class='product-detail__title']/h1/text()")),
-        description=join_text(xp_all(p.xml, f"{desc_p}/text() | {desc_p}/span/text()")),
+        link=strip(p.first("//link[@rel='canonical']/@href")),
+        title=strip(p.first("//div[@class='product-detail__title']/h1/text()")),
+        description=join_text(p.all(f"{desc_p}/text() | {desc_p}/span/text()")),
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, "//div[@class='product-variant__list']/a//text()")),
+        variants=_names(p.all("//div[@class='product-variant__list']/a//text()")),
         images=images,
-        specs=_flat_specs(xp_all(p.xml, "//div[@class='product-specs__table']/table/tbody/tr/td/text()")),
+        specs=_flat_specs(p.all("//div[@class='product-specs__table']/table/tbody/tr/td/text()")),
     ))
 
 
@@ -162,35 +216,35 @@ QUOTED = r"""['"]([^'"]*)['"]"""
 
 
 def cellhub_price(p: Page) -> Column:
-    sale = strip(xp_first(p.xml, f"//p[{has_class('special-price')}]/span/text()"))
-    regular = strip(xp_first(p.xml, f"//span[{has_class('regular-price')}]/span/text()"))
+    sale = strip(p.first(f"//p[{has_class('special-price')}]/span/text()"))
+    regular = strip(p.first(f"//span[{has_class('regular-price')}]/span/text()"))
     return F.when(sale == "", regular).otherwise(sale)
 
 
 def cellhub(p: Page) -> Column:
     price_raw = cellhub_price(p)
-    gallery = xp_all(p.xml, "//div[@class='product-image']/div[@class='product-image-gallery']/img/@src"
+    gallery = p.all("//div[@class='product-image']/div[@class='product-image-gallery']/img/@src"
                             " | //div[@class='product-img-box left']/img/@src")
-    clicks = xp_all(p.xml, "//div[@id='product-more-images']/div[@class='lt-product-more-image']/a/@onclick")
+    clicks = p.all("//div[@id='product-more-images']/div[@class='lt-product-more-image']/a/@onclick")
     script_imgs = F.filter(F.transform(clicks, lambda c: F.regexp_extract(c, QUOTED, 1)), lambda u: u != "")
-    cells = xp_all(p.xml, "//table[@id='tskt']/tr/*/text()")
+    cells = p.all("//table[@id='tskt']/tr/*/text()")
     lines = F.filter(F.transform(cells, lambda c: F.regexp_extract(c, CELLHUB_SPEC_LINE, 0)),
                      lambda s: F.length(s) >= 2)
     return _one(strict_price_text(price_raw), offer(
         **_site_common("cellhub"),
         link=p.url,
-        title=strip(xp_first(p.xml, "//h1/text()")),
-        description=strip(xp_first(p.xml, META)),
+        title=strip(p.first("//h1/text()")),
+        description=strip(p.first(META)),
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, "//label[@class='opt-label']/span/text()")),
+        variants=_names(p.all("//label[@class='opt-label']/span/text()")),
         images=F.when(F.size(gallery) > 0, gallery).otherwise(script_imgs),
         specs=_flat_specs(lines),
     ))
 
 
 def namstore_price(p: Page) -> Column:
-    return strip(xp_first(p.xml, f"//h3[{has_class('price')}]/font/font[@class='numberprice']/text()"))
+    return strip(p.first(f"//h3[{has_class('price')}]/font/font[@class='numberprice']/text()"))
 
 
 def namstore(p: Page) -> Column:
@@ -198,19 +252,19 @@ def namstore(p: Page) -> Column:
     return _one(strict_price_text(price_raw), offer(
         **_site_common("namstore"),
         link=p.url,
-        title=strip(xp_first(p.xml, "//h2[@class='title']/text()")),
-        description=strip(xp_first(p.xml, META)),
+        title=strip(p.first("//h2[@class='title']/text()")),
+        description=strip(p.first(META)),
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, "//div[@class='picker-color row']/ul/li/div//text()")),
-        images=xp_all(p.xml, f"//div[@class='gallery']/div[{has_class('item')}]/@data-src"),
-        specs=_stripped_pairs(xp_pairs(p.xml, "//div[@class='content-body']/div", "label", "p")),
+        variants=_names(p.all("//div[@class='picker-color row']/ul/li/div//text()")),
+        images=p.all(f"//div[@class='gallery']/div[{has_class('item')}]/@data-src"),
+        specs=_stripped_pairs(p.pairs("//div[@class='content-body']/div", "label", "p")),
     ))
 
 
 def kimdien_price(p: Page) -> Column:
-    return strip(xp_first(
-        p.xml, "//div[@class='product_info_price_value-final']/span[@class='nk-price-final']/text()"))
+    return strip(p.first(
+        "//div[@class='product_info_price_value-final']/span[@class='nk-price-final']/text()"))
 
 
 def kimdien(p: Page) -> Column:
@@ -221,13 +275,13 @@ def kimdien(p: Page) -> Column:
     return _one(strict_price_text(price_raw), offer(
         **_site_common("kimdien"),
         link=p.url,
-        title=strip(xp_first(p.xml, "//h1[@class='product_info_name']/text()")),
-        description=strip(xp_first(p.xml, META)),
+        title=strip(p.first("//h1[@class='product_info_name']/text()")),
+        description=strip(p.first(META)),
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, colors)),
-        images=xp_all(p.xml, f"{total}/ul/li/img/@data-full | {total}/li/img/@data-full"),
-        specs=_flat_specs(xp_all(p.xml, "//table[@class='productSpecification_table']/tbody/tr/td/text()")),
+        variants=_names(p.all(colors)),
+        images=p.all(f"{total}/ul/li/img/@data-full | {total}/li/img/@data-full"),
+        specs=_flat_specs(p.all("//table[@class='productSpecification_table']/tbody/tr/td/text()")),
     ))
 
 
@@ -235,7 +289,7 @@ MINHAN_CONFIG = r"var configuration = (\{.*?\});"
 
 
 def minhan_price(p: Page) -> Column:
-    return strip(xp_first(p.xml, "//span[@id='span-price']/text()"))
+    return strip(p.first("//span[@id='span-price']/text()"))
 
 
 def minhan(p: Page) -> Column:
@@ -244,57 +298,57 @@ def minhan(p: Page) -> Column:
     colors = F.transform(_jarr(conf, "$.configurable_options[0].values"), lambda v: _jget(v, "$.label", "string"))
     conf_imgs = F.transform(_jarr(conf, "$.configurable_products[0].images"),
                             lambda v: _jget(v, "$.medium_url", "string"))
-    zoom = xp_all(p.xml, "//img[@class='product-magiczoom']/@src")
+    zoom = p.all("//img[@class='product-magiczoom']/@src")
     return _one(strict_price_text(price_raw), offer(
         **_site_common("minhan"),
         link=p.url,
-        title=strip(xp_first(p.xml, "//h1[@class='item-name']/span/text()")),
-        description=join_text(xp_all(p.xml, "//div[@class='top-feature-item bullet-wrap']/p/text()")),
+        title=strip(p.first("//h1[@class='item-name']/span/text()")),
+        description=join_text(p.all("//div[@class='top-feature-item bullet-wrap']/p/text()")),
         price_raw=price_raw,
         price=parse_money(price_raw),
         variants=_names(colors),
         images=F.when(F.size(conf_imgs) > 0, conf_imgs).otherwise(zoom),
-        specs=_flat_specs(xp_all(p.xml, "//table[@id='chi-tiet']/tbody/tr/td/text()")),
+        specs=_flat_specs(p.all("//table[@id='chi-tiet']/tbody/tr/td/text()")),
     ))
 
 
 def newsshop_price(p: Page) -> Column:
-    return strip(xp_first(p.xml, "//span[@class='price-current price_sp_detail']/text()"))
+    return strip(p.first("//span[@class='price-current price_sp_detail']/text()"))
 
 
 def newsshop(p: Page) -> Column:
     price_raw = newsshop_price(p)
-    lines = xp_all(p.xml, "//div[@class='box-body box-information']/text()")
+    lines = p.all("//div[@class='box-body box-information']/text()")
     return _one(strict_price_text(price_raw), offer(
         **_site_common("newsshop"),
         link=p.url,
-        title=normalize_space(xp_first(p.xml, "//h1[@class='product-title clearfix']/text()")),
-        description=normalize_space(xp_first(p.xml, META)),
+        title=normalize_space(p.first("//h1[@class='product-title clearfix']/text()")),
+        description=normalize_space(p.first(META)),
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, "//div[@class='similar-products']/span/@rel")),
-        images=xp_all(p.xml, "//div[@id='images_pro']/a/@href"),
+        variants=_names(p.all("//div[@class='similar-products']/span/@rel")),
+        images=p.all("//div[@id='images_pro']/a/@href"),
         specs=_flat_specs(F.transform(lines, strip)),
     ))
 
 
 def hoangphat_price(p: Page) -> Column:
-    return strip(xp_first(p.xml, f"//div[{has_class('product-price')}]/p/span/text()"))
+    return strip(p.first(f"//div[{has_class('product-price')}]/p/span/text()"))
 
 
 def hoangphat(p: Page) -> Column:
     """No price gate, one image, and no category, shop or domain (rejected later)."""
     price_raw = hoangphat_price(p)
-    image = xp_first(p.xml, "//meta[@itemprop='image']/@content")
+    image = p.first("//meta[@itemprop='image']/@content")
     return F.array(offer(
         link=p.url,
-        title=strip(xp_first(p.xml, "//title/text()")),
-        description=strip(xp_first(p.xml, META)),
+        title=strip(p.first("//title/text()")),
+        description=strip(p.first(META)),
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, "//div[@class='list-color']/ul/li/a[@class='color-quad']/span/text()")),
+        variants=_names(p.all("//div[@class='list-color']/ul/li/a[@class='color-quad']/span/text()")),
         images=F.when(image == "", F.array()).otherwise(F.array(image)),
-        specs=_stripped_pairs(xp_pairs(p.xml, f"//div[{has_class('simple-prop')}]/p", "label", "span/a")),
+        specs=_stripped_pairs(p.pairs(f"//div[{has_class('simple-prop')}]/p", "label", "span/a")),
     ))
 
 
@@ -302,28 +356,28 @@ SHOPVUI_STYLE_URL = r"""url\(\s*['"]?([^'")]*)['"]?\s*\)"""
 
 
 def shopvui_price(p: Page) -> Column:
-    return strip(range_low(xp_first(p.xml, f"//div[{has_class('items-center')}]/div[@class='_3n5NQx']/text()")))
+    return strip(range_low(p.first(f"//div[{has_class('items-center')}]/div[@class='_3n5NQx']/text()")))
 
 
 def _shopvui_html(p: Page, full: bool) -> Column:
     price_raw = shopvui_price(p)
-    styles = xp_all(p.xml, "//div[@class='_2MDwq_']/div[@class='ZPN9uD']/div[@class='_3ZDC1p']/div/@style")
-    specs = _stripped_pairs(xp_pairs(p.xml, "//div[@class='_2aZyWI']/div[@class='kIo6pj']", "label",
+    styles = p.all("//div[@class='_2MDwq_']/div[@class='ZPN9uD']/div[@class='_3ZDC1p']/div/@style")
+    specs = _stripped_pairs(p.pairs("//div[@class='_2aZyWI']/div[@class='kIo6pj']", "label",
                                      "*[self::a or self::div]"))
     if full:
-        description = strip(xp_first(p.xml, "//div[@class='_2aZyWI']/div[@class='_2u0jt9']/span/text()"))
+        description = strip(p.first("//div[@class='_2aZyWI']/div[@class='_2u0jt9']/span/text()"))
     else:
-        description = strip(xp_first(p.xml, META))
+        description = strip(p.first(META))
         blocked = F.array(*[F.lit(w) for w in SHOPVUI_SPEC_BLOCKLIST])
         specs = F.filter(specs, lambda s: ~F.exists(blocked, lambda w: s["key"].contains(w)))
     return _one(loose_price_text(price_raw), offer(
         **_site_common("shopvui"),
         link=p.url,
-        title=strip(xp_first(p.xml, "//div[@class='qaNIZv']/text()")),
+        title=strip(p.first("//div[@class='qaNIZv']/text()")),
         description=description,
         price_raw=price_raw,
         price=parse_money(price_raw),
-        variants=_names(xp_all(p.xml, "//div[@class='flex items-center crl7WW']/button/text()")),
+        variants=_names(p.all("//div[@class='flex items-center crl7WW']/button/text()")),
         images=F.transform(styles, lambda s: F.regexp_extract(s, SHOPVUI_STYLE_URL, 1)),
         specs=specs,
     ))
@@ -350,14 +404,14 @@ def bazaro_detail(p: Page) -> Column:
     return _one(f.isNotNull() & ~F.is_variant_null(f), offer(
         **_site_common("bazaro") | {"shop": _jget(f, "$.seller.name", "string")},
         link=p.url,
-        title=strip(xp_first(p.xml, "//span[@class='breadcrumb_item_text']/span/text()")),
-        description=strip(xp_first(p.xml, META)),
+        title=strip(p.first("//span[@class='breadcrumb_item_text']/span/text()")),
+        description=strip(p.first(META)),
         rating=F.coalesce(_jget(f, "$.seller.rate", "double"), F.lit(0.0)),
         brand=_jget(f, "$.product.brand.name", "string"),
         images=F.transform(gallery, lambda g: F.concat(F.lit("https:"), _jget(g, "$.src", "string"))),
         variants=_names(F.transform(_jarr(f, "$.productOption.skuBase.properties[0].values"),
                                     lambda v: _jget(v, "$.name", "string"))),
-        specs=_flat_specs(F.coalesce(xp_all(p.frag, "//li/text()"), F.array())),
+        specs=_flat_specs(F.coalesce(p.frag_all("//li/text()"), F.array().cast("array<string>"))),
         price_raw=_jget(f, sale, "string"),
         price=_jget(f, sale, "decimal(18,2)"),
         old_price=_jget(f, "$.skuInfos['0'].price.originalPrice.value", "decimal(18,2)"),
@@ -396,7 +450,7 @@ def bazaro_listing(p: Page) -> Column:
 def giaonhanh(p: Page) -> Column:
     d = F.try_variant_get(p.js, "$.result.data", "variant")
     media = F.filter(_jarr(d, "$.media"), lambda m: _jget(m, "$.type", "string") == "image")
-    rows = _stripped_pairs(xp_pairs(p.frag, "//div[@class='attrs-block']/ul/li", "strong", "span"))
+    rows = _stripped_pairs(p.frag_pairs("//div[@class='attrs-block']/ul/li", "strong", "span"))
     stop = F.array_position(F.transform(rows, lambda r: (r["key"] == ".") | (r["value"] == ".")), True)
     specs = F.when(stop > 0, F.slice(rows, 1, stop - 1)).otherwise(rows)
     return _one(p.js.isNotNull(), offer(
@@ -497,11 +551,12 @@ def _nonempty_json(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def extract_offers(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANCHES)) -> DataFrame:
+def extract_offers(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANCHES),
+                   keep_body: bool = False) -> DataFrame:
     """Offers of the given profiles, one pass over ``pages``.
 
-    Returns the offer columns with (page_id, pos); a page stored twice gives its offers twice
-    (see ``union_sites`` for the merged table).
+    Returns the offer columns with (page_id, pos), plus the page ``body`` when ``keep_body``;
+    a page stored twice gives its offers twice (see ``union_sites`` for the merged table).
     """
     chosen = [BRANCHES.get(b) or VARIANT_BRANCHES[b] for b in branches]
     conds = [(F.col("site") == b.site) & b.pages() for b in chosen]
@@ -535,12 +590,19 @@ def extract_offers(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANC
          else F.lit(None).cast("string")).alias("_xml"),
         (tidy_html(case(frag_pairs)) if frag_pairs else F.lit(None).cast("string")).alias("_frag_xml"),
     )
-    page = Page()
-    arrays = case([(c, b.profile(page)) for c, b in zip(conds, chosen)], _no_offers())
-    exploded = sel.select("page_id", "site", "run_id", "fetched_at", F.posexplode(arrays).alias("pos", "o"))
+    extra = ["body"] if keep_body else []
+    profiles = []
+    for c, b in zip(conds, chosen):
+        page = Page(b.name)
+        profiles.append((c, b.profile(page), page))
+    selectors = [col for c, _, page in profiles for col in page.selector_columns(c)]
+    sel = sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", "body", "_js", *selectors)
+    arrays = case([(c, offers) for c, offers, _ in profiles], _no_offers())
+    exploded = sel.select("page_id", "site", "run_id", "fetched_at", *extra,
+                          F.posexplode(arrays).alias("pos", "o"))
     return exploded.select(
-        "page_id", F.col("pos").cast("int").alias("pos"), "site", "run_id", "fetched_at", "o.*"
-    ).select(*OFFER_COLUMNS)
+        "page_id", F.col("pos").cast("int").alias("pos"), "site", "run_id", "fetched_at", "o.*", *extra
+    ).select(*OFFER_COLUMNS, *extra)
 
 
 def offers_of(pages: DataFrame, branch: str) -> DataFrame:
@@ -574,9 +636,12 @@ PRICE_TEXT = {
 def extract_price_text(pages: DataFrame) -> DataFrame:
     """``pages`` (HTML product pages of the sites above) with their ``price_raw``."""
     tidy = pages.withColumn("_xml", tidy_html(F.col("body")))
-    page = Page()
-    expr = None
+    expr, selectors = None, []
     for site, fn in PRICE_TEXT.items():
         cond = F.col("site") == site
-        expr = F.when(cond, fn(page)) if expr is None else expr.when(cond, fn(page))
-    return tidy.withColumn("price_raw", F.coalesce(expr, F.lit(""))).drop("_xml")
+        page = Page(site)
+        value = fn(page)
+        selectors += page.selector_columns(cond)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    tidy = tidy.select(*pages.columns, *selectors)
+    return tidy.withColumn("price_raw", F.coalesce(expr, F.lit(""))).select(*pages.columns, "price_raw")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerforge.functions.urls import canonical_url, query_param, set_query_param
 from offerforge.operators import catalog as cat
-from offerforge.operators import filters, frontier, graph, links
+from offerforge.operators import fields, filters, frontier, graph, hooks, links, lodging
 from offerforge.operators.history import collapse_history, dedupe_offers
 from offerforge.operators.offers import offers_of, union_sites
 from offerforge.operators.quality import (
@@ -22,7 +22,8 @@ from offerforge.operators.quality import (
     reject_malformed as malformed_pages,
     require_price as price_check,
 )
-from offerforge.plans import crawl
+from offerforge.plans import crawl, incremental, publish
+from offerforge.streaming import jobs as streaming_jobs
 from offerforge.schemas import OFFER_COLUMNS
 from offerforge.session import join_path, new_work_dir
 from offerforge.sources import sinks
@@ -324,3 +325,89 @@ def pagination_walk(spark: SparkSession, folder: str) -> DataFrame:
     walks = (read_table(spark, folder, "start_urls").groupBy("site", F.col("url").alias("start_url"))
              .agg(F.coalesce(F.max("limit_pages"), F.lit(300)).alias("cap")))
     return graph.walk_pagers(spark, walks, steps, work)
+
+
+# -- exports, storefront, lodging, incremental, streaming, hooks --------------------------------
+
+def export_catalog_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.export_catalog_feed(spark, folder)
+
+
+def write_links(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.write_links(spark, folder)
+
+
+def write_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.write_documents(spark, folder)
+
+
+def quarantine_imageless(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.quarantine_imageless(spark, folder)
+
+
+def resolve_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.resolve_categories(spark, folder)
+
+
+def resolve_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.resolve_tags(spark, folder)
+
+
+def storefront_payload(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.storefront_payload(spark, folder)
+
+
+def storefront_payload_basic(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.storefront_payload_basic(spark, folder)
+
+
+def publish_storefront(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_storefront(spark, folder)
+
+
+def lodging_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return lodging.lodging_listings(read_pages(spark, folder))
+
+
+def collect_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return lodging.collect_reviews(read_pages(spark, folder))
+
+
+def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, meta description and h1 texts of every stored HTML page."""
+    return fields.extract_fields(read_pages(spark, folder), fields.PAGE_FIELDS_FIRST, fields.PAGE_FIELDS_EVERY)
+
+
+def load_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.load_fields(read_pages(spark, folder))
+
+
+def apply_runs_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.apply_runs_incremental(spark, folder)
+
+
+def custom_extractor(spark: SparkSession, folder: str) -> DataFrame:
+    """Example of the page hook: every image source of every stored page."""
+    return hooks.custom_extractor(read_pages(spark, folder), hooks.page_images, hooks.IMAGE_SCHEMA)
+
+
+def apply_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """All sites' offers through the default user stages: keep valid, tidy titles, drop
+    offers without images."""
+    return hooks.apply_stages(_offers(spark, folder), hooks.DEFAULT_STAGES)
+
+
+def stream_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_offers(spark, folder)
+
+
+def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_dedupe(spark, folder)
+
+
+def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_upsert(spark, folder)
+
+
+def stream_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_jobs.stream_frontier(spark, folder)

@@ -57,3 +57,21 @@ def join_path(base: str, *parts: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a stored table ``name`` inside a folder of Parquet tables."""
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else join_path(folder, f"{name}.parquet")
+
+
+def list_numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers N of the sub-folders ``{prefix}=N`` of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            try:
+                out.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    return sorted(out)

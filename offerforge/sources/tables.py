@@ -23,13 +23,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(DECLARED[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, key: str = "page_id") -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    Page parsing is CPU-bound per page, so a small table stored in one or two row groups
+    would otherwise parse on one or two cores.  A large scan already has enough splits and
+    is left as it is (no shuffle of page bodies).  Hashing on page_id keeps copies of a page
+    together, so later per-page de-duplication needs no further shuffle.  Filters and column
+    pruning still reach the Parquet scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * 2
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored responses as stored: a page kept twice appears twice (the copies are exact).
 
     Jobs filter and project this first, so that only the needed columns and pages are read,
     and merge copies on their own, smaller results.
     """
-    return read_table(spark, folder, "shop_pages")
+    return spread(read_table(spark, folder, "shop_pages"))
 
 
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
