@@ -89,3 +89,73 @@ def discover_frontier(links: DataFrame, rules: DataFrame, pages: DataFrame, visi
              .distinct())
     return agg.join(known, ["site", "url"], "left_anti").select(
         "site", "url", F.col("n_sources").cast("bigint"), "first_seen_at")
+
+
+# Reference SQL (DuckDB, stored tables as views) for the jobs above.
+_CANONICAL_CTE = r"""
+parts AS (
+  SELECT *,
+    regexp_extract(url, '^([^#]*)', 1) AS _nf
+  FROM src),
+split AS (
+  SELECT *,
+    regexp_extract(_nf, '^([^?]*)', 1) AS _base,
+    CASE WHEN strpos(_nf, '?') > 0 THEN substr(_nf, strpos(_nf, '?') + 1) ELSE '' END AS _q
+  FROM parts),
+canon AS (
+  SELECT *,
+    CASE WHEN regexp_matches(_base, '^[A-Za-z][A-Za-z0-9+.\-]*://')
+         THEN lower(regexp_extract(_base, '^([^:]*://[^/]*)', 1)) || regexp_extract(_base, '^[^:]*://[^/]*(.*)$', 1)
+         ELSE _base END AS _head,
+    array_to_string(list_sort(list_filter(string_split(_q, '&'), lambda x: x <> '')), '&') AS _sq
+  FROM split),
+canonical AS (
+  SELECT *, CASE WHEN _sq = '' THEN _head ELSE _head || '?' || _sq END AS canonical FROM canon)
+"""
+
+SEED_URLS_SQL = r"""
+SELECT site, u AS url, 'start' AS kind, 0 AS depth, max(limit_pages) AS limit_pages
+FROM (SELECT site, regexp_replace(url, '^\s+|\s+$', '', 'g') AS u, limit_pages FROM start_urls)
+GROUP BY site, u
+"""
+
+URL_FINGERPRINTS_SQL = r"""
+WITH src AS (SELECT DISTINCT url FROM shop_pages),
+""" + _CANONICAL_CTE + r"""
+SELECT url, canonical, _head AS canonical_no_query,
+  CASE WHEN regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.\-]*://')
+       THEN lower(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://', 1)) || '://'
+            || lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1)) END AS origin,
+  TRY_CAST(NULLIF(regexp_extract(regexp_extract(url, '^[^?#]*\?([^#]*)', 1),
+                                 '(?:^|&)(?:page|trang|p)=([0-9]+)(?:&|$)', 1), '') AS INTEGER) AS page_no,
+  sha1(canonical) AS fingerprint
+FROM canonical
+"""
+
+DEDUPE_URLS_SQL = r"""
+WITH src AS (
+  SELECT page_id, site, url, fetched_at FROM shop_pages
+  QUALIFY row_number() OVER (PARTITION BY page_id) = 1),
+""" + _CANONICAL_CTE + r"""
+SELECT canonical,
+  arg_min(url, (fetched_at IS NULL, fetched_at, page_id)) AS first_url,
+  arg_min(site, (fetched_at IS NULL, fetched_at, page_id)) AS site,
+  count(*) AS requests
+FROM canonical GROUP BY canonical
+"""
+
+_VISIT_ID = r"""CASE WHEN contains(url, '/api/v2/item/get') THEN
+  CASE WHEN regexp_matches(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(^|&)shopid=')
+        AND regexp_matches(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(^|&)itemid=')
+       THEN 'i.' || regexp_extract(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(?:^|&)shopid=([^&]*)', 1)
+            || '.' || regexp_extract(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(?:^|&)itemid=([^&]*)', 1)
+  END ELSE url END"""
+
+MERGE_SEEN_SQL = r"""
+SELECT site, visit_id, min(seen_at) AS first_seen FROM (
+  SELECT site, visit_id, visited_at AS seen_at FROM visited_requests
+  UNION ALL
+  SELECT site, """ + _VISIT_ID + r""" AS visit_id, fetched_at AS seen_at FROM shop_pages
+  WHERE kind = 'detail' AND status BETWEEN 200 AND 299)
+GROUP BY site, visit_id
+"""

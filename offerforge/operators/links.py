@@ -261,3 +261,80 @@ def page_no_of(url: Column) -> Column:
     """Listing page number of a URL: page=N, trang=N or p=N; newest=N counts as N/50 + 1."""
     newest = query_param(url, "newest").try_cast("bigint")
     return F.coalesce(page_number(url).cast("bigint"), (F.floor(newest / 50) + 1).cast("bigint"))
+
+
+# Reference SQL (DuckDB, stored tables as views) for the JSON listing jobs above.
+JSON_LISTING_ITEMS_SQL = r"""
+WITH p AS (
+  SELECT page_id, site, url, body FROM shop_pages
+  WHERE status BETWEEN 200 AND 299 AND kind IN ('start', 'listing')
+    AND (site = 'giaonhanh' OR (site = 'shopvui' AND contains(url, '/api/')))
+    AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY page_id) = 1),
+a AS (
+  SELECT page_id, site, url,
+    CASE WHEN site = 'giaonhanh' THEN json_extract(body, '$.result.data') ELSE json_extract(body, '$.items') END AS arr
+  FROM p),
+e AS (
+  SELECT page_id, site, url, i, json_extract(arr, '$[' || i || ']') AS el
+  FROM a, range(0, CAST(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) ELSE 0 END AS BIGINT)) t(i))
+SELECT page_id, site, CAST(i AS INTEGER) AS pos,
+  CASE WHEN site = 'giaonhanh' THEN json_extract_string(el, '$.cat_path') END AS cat_path,
+  CASE WHEN site <> 'giaonhanh' THEN TRY_CAST(json_extract_string(el, '$.itemid') AS BIGINT) END AS itemid,
+  CASE WHEN site <> 'giaonhanh' THEN TRY_CAST(json_extract_string(el, '$.shopid') AS BIGINT) END AS shopid
+FROM e
+"""
+
+API_DETAIL_LINKS_SQL = r"""
+WITH items AS (""" + JSON_LISTING_ITEMS_SQL + r"""),
+src AS (SELECT page_id, min(url) AS url FROM shop_pages GROUP BY page_id)
+SELECT items.page_id, pos, site, src.url AS src,
+  CASE WHEN site = 'giaonhanh'
+       THEN 'https://api.giaonhanh.example/product/' || split_part(cat_path, '.html/', 1) || '/detail/'
+       ELSE 'https://shopvui.example/api/v2/item/get?itemid=' || CAST(itemid AS VARCHAR)
+            || '&shopid=' || CAST(shopid AS VARCHAR) END AS dst
+FROM items JOIN src USING (page_id)
+WHERE (site = 'giaonhanh' AND strpos(cat_path, '.html/') > 0)
+   OR (site <> 'giaonhanh' AND itemid IS NOT NULL AND shopid IS NOT NULL)
+"""
+
+HARVEST_LINKS_SQL = r"""
+SELECT DISTINCT page_id, 'https:' || m AS dst FROM (
+  SELECT page_id, unnest(regexp_extract_all(body, '//www\.bazaro\.example/products/[^"\s?]+\.html')) AS m
+  FROM shop_pages
+  WHERE site = 'bazaro' AND kind IN ('start', 'listing') AND status BETWEEN 200 AND 299)
+"""
+
+FAN_OUT_PAGES_SQL = r"""
+WITH p AS (
+  SELECT page_id, url,
+    TRY_CAST(json_extract_string(body, '$.result.meta_data.total_page') AS BIGINT) AS total
+  FROM shop_pages
+  WHERE site = 'giaonhanh' AND kind IN ('start', 'listing') AND status BETWEEN 200 AND 299
+    AND json_valid(body)
+    AND regexp_extract(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(?:^|&)p=([^&]*)', 1) = '1'
+    AND regexp_matches(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(^|&)p=')
+  QUALIFY row_number() OVER (PARTITION BY page_id) = 1)
+SELECT page_id, url AS src,
+  regexp_replace(url, '([?&]p=)[^&#]*', '\1' || CAST(k AS VARCHAR), 'g') AS dst,
+  CAST(k AS INTEGER) AS page
+FROM p, range(2, total + 1) t(k)
+WHERE total >= 2
+"""
+
+OFFSET_PAGES_SQL = r"""
+WITH cap AS (SELECT coalesce(max(limit_pages), 300) AS cap FROM start_urls WHERE site = 'shopvui'),
+p AS (
+  SELECT page_id, url, body,
+    TRY_CAST(regexp_extract(regexp_extract(url, '^[^?#]*\?([^#]*)', 1), '(?:^|&)newest=([^&]*)', 1) AS BIGINT) AS n
+  FROM shop_pages
+  WHERE site = 'shopvui' AND kind IN ('start', 'listing') AND contains(url, '/api/')
+    AND status BETWEEN 200 AND 299 AND json_valid(body)
+    AND json_type(json_extract(body, '$.items')) = 'ARRAY' AND json_array_length(json_extract(body, '$.items')) > 0
+  QUALIFY row_number() OVER (PARTITION BY page_id) = 1)
+SELECT page_id, url AS src,
+  regexp_replace(url, '([?&]newest=)[^&#]*', '\1' || CAST(n + 50 AS VARCHAR), 'g') AS dst,
+  CAST(n + 50 AS INTEGER) AS "offset"
+FROM p, cap
+WHERE n IS NOT NULL AND (n + 50) // 50 + 1 <= cap.cap
+"""

@@ -101,3 +101,11 @@ def price_gates(pages: DataFrame) -> DataFrame:
 def filter_digits(gates: DataFrame) -> DataFrame:
     """Price texts that are ASCII digits only; every other value becomes null."""
     return gates.select("page_id", "price_raw", digits_only(F.col("price_raw")).alias("digits_only"))
+
+
+# Reference SQL (DuckDB, stored tables as views): responses a site's parser accepts.
+ACCEPTED_PAGES_SQL = """
+SELECT DISTINCT page_id, site, kind, url, status
+FROM shop_pages
+WHERE status BETWEEN 200 AND 299 OR (status = 301 AND site IN ('phonebay', 'newsshop'))
+"""

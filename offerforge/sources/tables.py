@@ -60,3 +60,11 @@ def usable(pages: DataFrame) -> DataFrame:
 def is_html(body_col: str = "body"):
     """Body is HTML: its first non-white-space character is '<'."""
     return F.col(body_col).rlike(r"^\s*<")
+
+
+# Reference SQL (DuckDB, stored tables as views): each stored response once.
+SCAN_PAGES_SQL = """
+SELECT page_id, run_id, site, kind, url, status, fetched_at, content_type, referer, body
+FROM shop_pages
+QUALIFY row_number() OVER (PARTITION BY page_id) = 1
+"""
