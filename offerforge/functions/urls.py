@@ -131,8 +131,10 @@ def resolve_url(base: Column, href: Column) -> Column:
     b_path = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)
     b_query = F.regexp_extract(base, r"^[^?#]*(\?[^#]*)", 1)
     r_path = F.regexp_extract(href, r"^([^?#]*)", 1)
-    r_query = F.regexp_extract(href, r"^[^?#]*(\?[^#]*)", 1)
-    r_frag = F.regexp_extract(href, r"^[^#]*(#.*)$", 1)
+    # an empty query or fragment ('g?', '#') adds nothing, as in urllib's urljoin
+    r_query = F.regexp_extract(href, r"^[^?#]*(\?[^#]+)", 1)
+    r_frag = F.regexp_extract(href, r"^[^#]*(#.+)$", 1)
+    trimmed = F.regexp_replace(F.regexp_replace(href, r"#$", ""), r"\?(#|$)", "$1")
     origin_ = F.concat(b_scheme, F.lit("://"), b_auth)
     has_scheme = href.rlike(_SCHEME)
     merged = F.when((b_auth != "") & (b_path == ""), F.concat(F.lit("/"), r_path)).otherwise(
@@ -140,7 +142,7 @@ def resolve_url(base: Column, href: Column) -> Column:
     return (
         F.when(href.isNull() | base.isNull(), F.lit(None).cast("string"))
         .when(has_scheme, href)
-        .when(href.startswith("//"), F.concat(b_scheme, F.lit(":"), href))
+        .when(href.startswith("//"), F.concat(b_scheme, F.lit(":"), trimmed))
         .when(r_path == "", F.concat(origin_, b_path, F.when(r_query != "", r_query).otherwise(b_query), r_frag))
         .when(r_path.startswith("/"), F.concat(origin_, remove_dot_segments(r_path), r_query, r_frag))
         .otherwise(F.concat(origin_, remove_dot_segments(merged), r_query, r_frag))

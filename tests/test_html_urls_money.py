@@ -42,7 +42,7 @@ def test_tidy_decodes_entities_and_keeps_script_text():
 
 
 RFC_BASE = "http://a/b/c/d;p?q"
-RFC_REFS = ["g:h", "g", "./g", "g/", "/g", "//g", "?y", "g?y", "#s", "g#s", "g?y#s", ";x", "g;x", "g;x?y#s", ".",
+RFC_REFS = ["#", "?", "g?", "g#", "g?#", "//x.example/a?#", "g:h", "g", "./g", "g/", "/g", "//g", "?y", "g?y", "#s", "g#s", "g?y#s", ";x", "g;x", "g;x?y#s", ".",
             "./", "..", "../", "../g", "../..", "../../", "../../g", "../../../g", "/./g", "/../g", "g.", ".g",
             "g..", "..g", "./../g", "./g/.", "g/./h", "g/../h", "g;x=1/./y", "g;x=1/../y", "g?y/./x", "g#s/../x"]
 
