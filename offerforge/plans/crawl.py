@@ -15,6 +15,7 @@ from offerforge.operators import catalog as cat
 from offerforge.operators.history import collapse_history, dedupe_offers
 from offerforge.operators.offers import offers_of, union_sites
 from offerforge.operators.quality import (
+    GATED_HTML_SITES,
     accepted_status,
     price_gates,
     reject_malformed,
@@ -40,10 +41,15 @@ def survivors(offers: DataFrame) -> DataFrame:
     return dedupe_offers(v.filter(F.col("reason").isNull()).drop("reason"))
 
 
-def rejected_offers(offers: DataFrame) -> DataFrame:
+def page_urls(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id", "url").dropDuplicates(["page_id"])
+
+
+def rejected_offers(offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Offers that fail validation, one row per offer, with their page's URL."""
     v = validate(offers).filter(F.col("reason").isNotNull())
-    return v.select("page_id", F.lit("validate").alias("stage"), "pos", "site",
-                    F.col("link").alias("url"), "reason")
+    return v.select("page_id", F.lit("validate").alias("stage"), "pos", "site", "reason").join(
+        page_urls(pages), "page_id").select(*REJECT_COLUMNS)
 
 
 def fetch_rejects(pages: DataFrame) -> DataFrame:
@@ -53,15 +59,28 @@ def fetch_rejects(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["page_id"]))
 
 
-def gate_rejects(pages: DataFrame) -> DataFrame:
+def gated_pages(pages: DataFrame) -> DataFrame:
+    """2xx product pages whose extractor applies a price gate."""
+    gated = F.col("site").isin(GATED_HTML_SITES) | ((F.col("site") == "shopvui") & ~F.col("url").contains("/api/"))
+    return (pages.filter(F.col("status").between(200, 299) & (F.col("kind") == "detail") & gated)
+            .select("page_id", "site", "url").dropDuplicates(["page_id"]))
+
+
+def gate_rejects(pages: DataFrame, offers: DataFrame | None = None) -> DataFrame:
     """Product pages whose price text fails their site's gate (strict, or loose for rendered
-    shopvui pages).  Sites without a gate never appear."""
-    gates = price_gates(pages.filter(F.col("site") != "hoangphat"))
-    failed = F.when(F.col("site") == "shopvui", ~F.col("loose")).otherwise(~F.col("strict"))
-    urls = pages.select("page_id", "url").dropDuplicates(["page_id"])
-    return (gates.filter(failed).join(urls, "page_id")
-            .select("page_id", F.lit("extract").alias("stage"), F.lit(None).cast("int").alias("pos"), "site", "url",
-                    F.lit("price_gate").alias("reason")))
+    shopvui pages).  Sites without a gate never appear.
+
+    With ``offers`` (the extraction of the same pages), a gated page failed exactly when it
+    gave no offer, so no page is parsed a second time; without, the price texts are checked.
+    """
+    if offers is not None:
+        failed = gated_pages(pages).join(offers.select("page_id").distinct(), "page_id", "left_anti")
+    else:
+        gates = price_gates(pages.filter(F.col("site") != "hoangphat"))
+        bad = F.when(F.col("site") == "shopvui", ~F.col("loose")).otherwise(~F.col("strict"))
+        failed = gates.filter(bad).select("page_id", "site").join(page_urls(pages), "page_id")
+    return failed.select("page_id", F.lit("extract").alias("stage"), F.lit(None).cast("int").alias("pos"), "site",
+                         "url", F.lit("price_gate").alias("reason"))
 
 
 def parse_rejects(pages: DataFrame) -> DataFrame:
@@ -71,8 +90,8 @@ def parse_rejects(pages: DataFrame) -> DataFrame:
 
 def all_rejects(pages: DataFrame, offers: DataFrame) -> DataFrame:
     """Everything a full crawl sets aside: fetch, parse, extract and validate stages."""
-    return (fetch_rejects(pages).unionByName(parse_rejects(pages)).unionByName(gate_rejects(pages))
-            .unionByName(rejected_offers(offers)).select(*REJECT_COLUMNS))
+    return (fetch_rejects(pages).unionByName(parse_rejects(pages)).unionByName(gate_rejects(pages, offers))
+            .unionByName(rejected_offers(offers, pages)).select(*REJECT_COLUMNS))
 
 
 def latest_run_links(kept: DataFrame) -> DataFrame:
@@ -106,7 +125,7 @@ def crawl_one_site(spark: SparkSession, folder: str, site: str = "phonebay", wor
     kept = v.filter(F.col("reason").isNull()).drop("reason")
     run = kept.agg(F.max("run_id")).first()[0]
     run_offers = offers.filter(F.col("run_id") == F.lit(run))
-    sinks.write_table(rejected_offers(run_offers), join_path(work, "rejects"), ["stage"])
+    sinks.write_table(rejected_offers(run_offers, pages), join_path(work, "rejects"), ["stage"])
     out = dedupe_offers(kept.filter(F.col("run_id") == F.lit(run))).select(*OFFER_COLUMNS)
     out = sinks.write_and_read(out, join_path(work, "offers_run"))
     sinks.write_link_lists(out.select("site", "link"), join_path(work, "links"))

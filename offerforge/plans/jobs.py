@@ -97,9 +97,7 @@ def require_price(spark: SparkSession, folder: str) -> DataFrame:
     offers = _offers(spark, folder)
     result = price_check(offers)
     work = new_work_dir(spark, "require_price")
-    rejects = result.filter(~F.col("kept")).select(
-        "page_id", F.lit("validate").alias("stage"), "pos", "site", F.col("link").alias("url"), "reason")
-    sinks.write_table(rejects, join_path(work, "rejects"))
+    sinks.write_table(crawl.rejected_offers(offers, read_pages(spark, folder)), join_path(work, "rejects"))
     return result
 
 
