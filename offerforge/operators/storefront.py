@@ -1,8 +1,8 @@
 """Storefront publishing: brand categories and tags, and the external-product payloads.
 
-Terms are a dimension keyed by name; brands are resolved with equi-joins (Spark broadcasts
-the side that is small at run time), and new term ids are numbered after the stored maximum
-with the distributed ``number_rows``.
+Terms are a dimension keyed by name; brands are resolved with equi-joins, the per-brand id
+tables are broadcast after a size check (a popular brand must not land in one task), and new
+term ids are numbered after the stored maximum with the distributed ``number_rows``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerforge.operators.ids import number_rows
+from offerforge.operators.joins import small_side
 
 SMARTPHONE_CATEGORY = 15
 BASIC_CATEGORY = 70
@@ -53,13 +54,17 @@ def resolve_tags(brands: DataFrame, terms: DataFrame, created_categories: DataFr
     return resolve_terms(brands, tags, start)
 
 
-def created_terms(categories: DataFrame, tags: DataFrame, parent: int = SMARTPHONE_CATEGORY) -> DataFrame:
-    """Rows to add to the terms table for created categories and tags."""
-    c = categories.filter("created").select(F.col("term_id").alias("id"), F.lit("category").alias("kind"),
-                                            F.col("brand").alias("name"), F.lit(parent).cast("bigint").alias("parent_id"))
-    t = tags.filter("created").select(F.col("term_id").alias("id"), F.lit("tag").alias("kind"),
-                                      F.col("brand").alias("name"), F.lit(0).cast("bigint").alias("parent_id"))
-    return c.unionByName(t)
+def created_terms(categories: DataFrame, tags: DataFrame | None = None,
+                  parent: int = SMARTPHONE_CATEGORY) -> DataFrame:
+    """Rows to add to the terms table for created categories (under ``parent``) and tags."""
+    out = categories.filter("created").select(
+        F.col("term_id").alias("id"), F.lit("category").alias("kind"), F.col("brand").alias("name"),
+        F.lit(parent).cast("bigint").alias("parent_id"))
+    if tags is not None:
+        out = out.unionByName(tags.filter("created").select(
+            F.col("term_id").alias("id"), F.lit("tag").alias("kind"), F.col("brand").alias("name"),
+            F.lit(0).cast("bigint").alias("parent_id")))
+    return out
 
 
 def whole_digits(price: Column) -> Column:
@@ -86,8 +91,11 @@ def storefront_payload(offers: DataFrame, categories: DataFrame, tags: DataFrame
                        parent: int = SMARTPHONE_CATEGORY, button_text: str = BUTTON_TEXT) -> DataFrame:
     """External-product payload per offer, with the brand's category and tag ids (0 when the
     brand has none or is empty)."""
-    o = offers.join(_brand_id(categories, "_cat"), offers["brand"] == F.col("_b"), "left").drop("_b")
-    o = o.join(_brand_id(tags, "_tag"), o["brand"] == F.col("_b"), "left").drop("_b")
+    # one row per brand each; a popular brand would skew a shuffle join, so broadcast them
+    cat_ids = small_side(_brand_id(categories, "_cat"))
+    tag_ids = small_side(_brand_id(tags, "_tag"))
+    o = offers.join(cat_ids, offers["brand"] == F.col("_b"), "left").drop("_b")
+    o = o.join(tag_ids, o["brand"] == F.col("_b"), "left").drop("_b")
     has_brand = F.col("brand").isNotNull() & (F.col("brand") != "")
     cat_id = F.when(has_brand, F.coalesce("_cat", F.lit(0))).otherwise(0).cast("bigint")
     tag_id = F.when(has_brand, F.coalesce("_tag", F.lit(0))).otherwise(0).cast("bigint")

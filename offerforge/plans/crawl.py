@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerforge.operators import catalog as cat
 from offerforge.operators.history import collapse_history, dedupe_offers
+from offerforge.operators.joins import small_side
 from offerforge.operators.offers import offers_of, union_sites
 from offerforge.operators.quality import (
     GATED_HTML_SITES,
@@ -96,8 +97,8 @@ def all_rejects(pages: DataFrame, offers: DataFrame) -> DataFrame:
 
 def latest_run_links(kept: DataFrame) -> DataFrame:
     """Per site, the surviving offers' links of its latest run."""
-    latest = kept.groupBy("site").agg(F.max("run_id").alias("run_id"))
-    return kept.join(F.broadcast(latest), ["site", "run_id"]).select("site", "link", "run_id")
+    latest = kept.groupBy("site").agg(F.max("run_id").alias("run_id"))  # one row per site
+    return kept.join(small_side(latest), ["site", "run_id"]).select("site", "link", "run_id")
 
 
 def crawl_all_sites(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerforge.operators import storefront as sf
-from offerforge.operators.offers import UNION_BRANCHES, extract_offers
+from offerforge.operators.history import dedupe_offers
+from offerforge.operators.offers import UNION_BRANCHES, extract_offers, union_sites
+from offerforge.operators.quality import kept_offers
 from offerforge.plans.crawl import latest_run_links, survivors
 from offerforge.schemas import OFFER_COLUMNS
 from offerforge.session import join_path, new_work_dir
@@ -35,7 +37,6 @@ def quarantine_imageless(spark: SparkSession, folder: str, work: str | None = No
 def export_catalog_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Surviving offers of all runs as a UTF-8 JSON Lines feed; returns the feed read back."""
     work = work or new_work_dir(spark, "export_catalog_feed")
-    from offerforge.operators.offers import union_sites
     offers = sinks.write_and_read(union_sites(read_pages(spark, folder)), join_path(work, "offers"))
     path = join_path(work, "feed")
     sinks.write_feed(survivors(offers).select(*OFFER_COLUMNS), path)
@@ -43,7 +44,6 @@ def export_catalog_feed(spark: SparkSession, folder: str, work: str | None = Non
 
 
 def _survivors(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    from offerforge.operators.offers import union_sites
     offers = sinks.write_and_read(union_sites(read_pages(spark, folder)), join_path(work, "offers"))
     return survivors(offers).select(*OFFER_COLUMNS)
 
@@ -65,8 +65,6 @@ def write_documents(spark: SparkSession, folder: str, work: str | None = None) -
 
 
 def _kept_brands(spark: SparkSession, folder: str) -> DataFrame:
-    from offerforge.operators.offers import union_sites
-    from offerforge.operators.quality import kept_offers
     return sf.brands_of(kept_offers(union_sites(read_pages(spark, folder))))
 
 
@@ -77,7 +75,7 @@ def resolve_categories(spark: SparkSession, folder: str) -> DataFrame:
     cats = sf.resolve_categories(brands, terms)
     work = new_work_dir(spark, "resolve_categories")
     cats = sinks.write_and_read(cats, join_path(work, "categories"))
-    sinks.write_table(terms.unionByName(sf.created_terms(cats, cats.limit(0))), join_path(work, "shop_terms"))
+    sinks.write_table(terms.unionByName(sf.created_terms(cats)), join_path(work, "shop_terms"))
     return cats
 
 
@@ -92,7 +90,8 @@ def resolve_tags(spark: SparkSession, folder: str) -> DataFrame:
     return tags
 
 
-def _stored_ids(terms: DataFrame, brands: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _stored_ids(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per brand name: its stored Smartphone category id and its stored tag id (smallest)."""
     cats = terms.filter((F.col("kind") == "category") & (F.col("parent_id") == sf.SMARTPHONE_CATEGORY))
     cats = cats.groupBy(F.col("name").alias("brand")).agg(F.min("id").alias("term_id"))
     tags = terms.filter(F.col("kind") == "tag").groupBy(F.col("name").alias("brand")).agg(F.min("id").alias("term_id"))
@@ -101,18 +100,12 @@ def _stored_ids(terms: DataFrame, brands: DataFrame) -> tuple[DataFrame, DataFra
 
 def storefront_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Payload per deduplicated offer, with the stored category and tag ids of its brand."""
-    from offerforge.operators.history import dedupe_offers
-    from offerforge.operators.offers import union_sites
-    from offerforge.operators.quality import kept_offers
     offers = dedupe_offers(kept_offers(union_sites(read_pages(spark, folder))))
-    cats, tags = _stored_ids(read_table(spark, folder, "shop_terms"), None)
+    cats, tags = _stored_ids(read_table(spark, folder, "shop_terms"))
     return sf.storefront_payload(offers, cats, tags)
 
 
 def storefront_payload_basic(spark: SparkSession, folder: str) -> DataFrame:
-    from offerforge.operators.history import dedupe_offers
-    from offerforge.operators.offers import union_sites
-    from offerforge.operators.quality import kept_offers
     return sf.storefront_payload_basic(dedupe_offers(kept_offers(union_sites(read_pages(spark, folder)))))
 
 
