@@ -170,7 +170,7 @@ def upsert_catalog(catalog: DataFrame, history: DataFrame, start_id: int | None
     )
     if start_id is None:
         start_id = max_id(catalog)
-    new = h.join(stored.select(*CATALOG_KEY).distinct(), CATALOG_KEY, "left_anti")
+    new = h.join(stored.select(*CATALOG_KEY), CATALOG_KEY, "left_anti")
     new = assign_ids(new, start_id).select(
         "id", *CATALOG_KEY, F.col("_h_title").alias("title"), F.col("_h_created").alias("created_at"),
         F.col("_h_price").alias("price"), F.col("_h_old").alias("old_price"),
@@ -249,7 +249,7 @@ def apply_batch(current: DataFrame, history: DataFrame, start_id: int | None, re
         F.when(newer, F.col("_h_last")).otherwise(F.col("last_ord")).alias("last_ord"),
         smallest.alias("target"),
     )
-    new = h.join(current.select(*CATALOG_KEY).distinct(), CATALOG_KEY, "left_anti")
+    new = h.join(current.select(*CATALOG_KEY), CATALOG_KEY, "left_anti")
     new = (assign_ids(new, start_id) if new_ids is None
            else new.join(new_ids.select(*CATALOG_KEY, "id"), CATALOG_KEY)).select(
         "id", *CATALOG_KEY, F.col("_h_title").alias("title"), F.col("_h_price").alias("price"),

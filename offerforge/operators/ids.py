@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerforge.session import checkpoint_base
+
 
 def number_rows(df: DataFrame, order: list[Column | str], start: Column, name: str = "id",
                 partitions: int | None = None) -> DataFrame:
@@ -15,8 +17,13 @@ def number_rows(df: DataFrame, order: list[Column | str], start: Column, name: s
     one row per partition, so it is small by construction and broadcast.  No step puts all
     rows in one task, unlike a window with an empty partition spec.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # the rows are read three times (range sample, numbering, partition sizes): write them
+    # once to the checkpoint folder so the work that produced them runs once
+    checkpoint_base(spark)
+    df = df.checkpoint(eager=True)
     ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
