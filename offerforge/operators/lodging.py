@@ -12,8 +12,13 @@ REVIEW_TEXTS = ("//*[@id='reviews']//section/div[2]//*[@style='margin-top: 16px;
 BLOCK = "//*[@class='_1kzvqab3']/div/div/div[3]/div/div/div/div[2]"
 
 
+def _all(xml: Column, path: str) -> Column:
+    """All matches; [] for a page without a body."""
+    return F.coalesce(xp_all(xml, path), F.array().cast("array<string>"))
+
+
 def _first(xml: Column, path: str) -> Column:
-    return F.get(xp_all(xml, path), 0)
+    return F.get(_all(xml, path), 0)
 
 
 def _last_wins_map(keys: Column, values: Column) -> Column:
@@ -33,7 +38,7 @@ def collect_reviews(pages: DataFrame) -> DataFrame:
         "page_id",
         F.regexp_extract("url", REVIEW_URL, 1).alias("link"),
         F.regexp_extract("url", REVIEW_URL, 2).cast("decimal(38,0)").alias("k"),
-        xp_all(tidy_html(F.col("body")), REVIEW_TEXTS).alias("texts"),
+        _all(tidy_html(F.col("body")), REVIEW_TEXTS).alias("texts"),
     )
     per_page = p.groupBy("link", "k").agg(F.min_by("texts", "page_id").alias("texts"))
     per_link = per_page.groupBy("link").agg(
@@ -58,14 +63,14 @@ def lodging_listings(pages: DataFrame) -> DataFrame:
     recs = r.select(
         F.col("url").alias("link"),
         _first(x, f"{BLOCK}/div/text()").alias("property_type"),
-        xp_all(x, "//*[@itemprop='name']//h1/span/text()").alias("name"),
+        _all(x, "//*[@itemprop='name']//h1/span/text()").alias("name"),
         _first(x, "//*[@class='_doc79r']/text()").alias("price_night"),
         _first(x, "//*[@itemprop='ratingValue']/@content").alias("rating"),
-        _last_wins_map(xp_all(x, "//*[@class='_iq8x9is']/span/text()"),
-                       xp_all(x, "//*[@class='_iq8x9is']/div/span//@aria-label")).alias("rating_split"),
-        xp_all(x, f"{BLOCK}/div[2]/div/div/text()").alias("summary"),
-        xp_all(x, "//*[@class='_6z3til']//*[@class='_czm8crp']/span/text()").alias("neighborhood"),
-        xp_all(x, REVIEW_TEXTS).alias("_own"),
+        _last_wins_map(_all(x, "//*[@class='_iq8x9is']/span/text()"),
+                       _all(x, "//*[@class='_iq8x9is']/div/span//@aria-label")).alias("rating_split"),
+        _all(x, f"{BLOCK}/div[2]/div/div/text()").alias("summary"),
+        _all(x, "//*[@class='_6z3til']//*[@class='_czm8crp']/span/text()").alias("neighborhood"),
+        _all(x, REVIEW_TEXTS).alias("_own"),
     )
     reviews = collect_reviews(pages).select("link", F.col("reviews").alias("_more"))
     out = recs.join(reviews, "link", "left")

@@ -75,7 +75,8 @@ class Page:
         key = (source, path)
         if key not in self.lists:
             self.lists.append(key)
-        return F.col(self.list_col(self.lists.index(key)))
+        # a page without a body has no matches: [] rather than null
+        return F.coalesce(F.col(self.list_col(self.lists.index(key))), F.array().cast("array<string>"))
 
     def all(self, path: str) -> Column:
         return self._list("_xml", path)
