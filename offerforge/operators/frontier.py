@@ -91,7 +91,7 @@ def discover_frontier(links: DataFrame, rules: DataFrame, pages: DataFrame, visi
         "site", "url", F.col("n_sources").cast("bigint"), "first_seen_at")
 
 
-# Reference SQL (DuckDB, stored tables as views) for the jobs above.
+# Plain SQL (DuckDB, stored tables as views) for the jobs above.
 _CANONICAL_CTE = r"""
 parts AS (
   SELECT *,

@@ -263,7 +263,7 @@ def page_no_of(url: Column) -> Column:
     return F.coalesce(page_number(url).cast("bigint"), (F.floor(newest / 50) + 1).cast("bigint"))
 
 
-# Reference SQL (DuckDB, stored tables as views) for the JSON listing jobs above.
+# Plain SQL (DuckDB, stored tables as views) for the JSON listing jobs above.
 JSON_LISTING_ITEMS_SQL = r"""
 WITH p AS (
   SELECT page_id, site, url, body FROM shop_pages

@@ -103,7 +103,7 @@ def filter_digits(gates: DataFrame) -> DataFrame:
     return gates.select("page_id", "price_raw", digits_only(F.col("price_raw")).alias("digits_only"))
 
 
-# Reference SQL (DuckDB, stored tables as views): responses a site's parser accepts.
+# Plain SQL (DuckDB, stored tables as views): responses a site's parser accepts.
 ACCEPTED_PAGES_SQL = """
 SELECT DISTINCT page_id, site, kind, url, status
 FROM shop_pages

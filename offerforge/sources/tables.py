@@ -62,7 +62,7 @@ def is_html(body_col: str = "body"):
     return F.col(body_col).rlike(r"^\s*<")
 
 
-# Reference SQL (DuckDB, stored tables as views): each stored response once.
+# Plain SQL (DuckDB, stored tables as views): each stored response once.
 SCAN_PAGES_SQL = """
 SELECT page_id, run_id, site, kind, url, status, fetched_at, content_type, referer, body
 FROM shop_pages
