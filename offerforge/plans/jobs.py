@@ -160,14 +160,20 @@ def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_all_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly batch over all stored pages: every site's offers, validated, deduplicated within each
+    run and applied to the stored catalog; writes the new catalog (partitioned by domain), the
+    rejects table and one link list per site."""
     return crawl.crawl_all_sites(spark, folder)
 
 
 def crawl_one_site(spark: SparkSession, folder: str) -> DataFrame:
+    """One crawl of phonebay as a single spider run: its latest run's validated, deduplicated
+    offers; writes the run's link list and its rejects."""
     return crawl.crawl_one_site(spark, folder, "phonebay")
 
 
 def current_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phonebay product's current price and when it was first and last seen, across runs."""
     return crawl.current_prices(spark, folder, "phonebay")
 
 
@@ -192,10 +198,12 @@ def sorted_unique_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Product links of each stored HTML listing page, by the site's listing markup, made absolute."""
     return links.product_links(read_pages(spark, folder))
 
 
 def next_page_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The next listing page of each stored HTML listing page, by the site's pager."""
     return links.next_page_links(read_pages(spark, folder))
 
 
@@ -205,18 +213,23 @@ def filter_page_cap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def variant_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The sibling-model link of each stored cellhub product page (no price gate)."""
     return links.variant_links(read_pages(spark, folder))
 
 
 def explode_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of each stored JSON listing: giaonhanh product paths, shopvui item and
+    shop ids."""
     return links.explode_items(read_pages(spark, folder)).drop("url")
 
 
 def api_detail_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail request URLs built from the elements of stored JSON listings."""
     return links.api_detail_links(links.explode_items(read_pages(spark, folder)))
 
 
 def harvest_links(spark: SparkSession, folder: str) -> DataFrame:
+    """bazaro product URLs found anywhere in the raw body of its listing pages."""
     return links.harvest_links(read_pages(spark, folder))
 
 
@@ -227,23 +240,28 @@ def _shopvui_cap(spark: SparkSession, folder: str):
 
 
 def offset_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Next search requests of shopvui JSON search pages, up to the configured page cap."""
     return links.offset_pages(read_pages(spark, folder), _shopvui_cap(spark, folder))
 
 
 def fan_out_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All remaining listing requests of a giaonhanh listing from the page total on its first page."""
     return links.fan_out_pages(read_pages(spark, folder))
 
 
 def listing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of product links or items on each stored listing page."""
     return links.listing_counts(read_pages(spark, folder))
 
 
 def filter_link_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Anchors that match an allow pattern of their site and no deny pattern."""
     rules = read_table(spark, folder, "link_rules")
     return filters.filter_link_rules(links.extract_links(read_pages(spark, folder)), rules)
 
 
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Anchors whose host is an allowed domain of their site (or a subdomain) and not a denied one."""
     rules = read_table(spark, folder, "link_rules")
     return filters.filter_domains(links.extract_links(read_pages(spark, folder)), rules)
 
@@ -251,14 +269,17 @@ def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
 # -- requests and frontier ---------------------------------------------------------------------
 
 def seed_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Start URLs of each site as the first requests, at depth 0 with their page cap."""
     return frontier.seed_urls(read_table(spark, folder, "start_urls"))
 
 
 def url_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical form, origin, page number and fingerprint of every stored request URL."""
     return frontier.url_fingerprints(read_pages(spark, folder))
 
 
 def dedupe_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """One request per canonical URL, with the first request and how often it was repeated."""
     return frontier.dedupe_urls(read_pages(spark, folder))
 
 
@@ -269,11 +290,13 @@ def _product_requests(pages: DataFrame) -> DataFrame:
 
 
 def mark_visited(spark: SparkSession, folder: str) -> DataFrame:
+    """Product requests found on listings, flagged 'old' when an earlier crawl visited them."""
     pages = read_pages(spark, folder)
     return frontier.mark_visited(_product_requests(pages), read_table(spark, folder, "visited_requests"))
 
 
 def unseen_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Product links of listings that are not stored as pages of their site."""
     pages = read_pages(spark, folder)
     return frontier.unseen_links(links.product_links(pages), pages)
 
@@ -328,46 +351,57 @@ def pagination_walk(spark: SparkSession, folder: str) -> DataFrame:
 # -- exports, storefront, lodging, incremental, streaming, hooks --------------------------------
 
 def export_catalog_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Surviving offers of all runs written as a UTF-8 JSON Lines feed, read back."""
     return publish.export_catalog_feed(spark, folder)
 
 
 def write_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, the plain-text list of links its latest run produced."""
     return publish.write_links(spark, folder)
 
 
 def write_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Surviving offers appended as whole documents to a keyless collection."""
     return publish.write_documents(spark, folder)
 
 
 def quarantine_imageless(spark: SparkSession, folder: str) -> DataFrame:
+    """Page bodies of offers without images, saved per site under a name from the link."""
     return publish.quarantine_imageless(spark, folder)
 
 
 def resolve_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """One storefront category per brand under Smartphone; created ones added to the terms."""
     return publish.resolve_categories(spark, folder)
 
 
 def resolve_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """One storefront tag per brand; created ones added to the terms."""
     return publish.resolve_tags(spark, folder)
 
 
 def storefront_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """External-product payload for each surviving offer with its brand's stored term ids."""
     return publish.storefront_payload(spark, folder)
 
 
 def storefront_payload_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """The simpler storefront payload for each surviving offer."""
     return publish.storefront_payload_basic(spark, folder)
 
 
 def publish_storefront(spark: SparkSession, folder: str) -> DataFrame:
+    """One run's surviving offers published: brand terms resolved or created, payloads written."""
     return publish.publish_storefront(spark, folder)
 
 
 def lodging_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """One lodging record per stored room page, with its reviews."""
     return lodging.lodging_listings(read_pages(spark, folder))
 
 
 def collect_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lodging's review pages gathered into one ordered list of review-text lists."""
     return lodging.collect_reviews(read_pages(spark, folder))
 
 
@@ -377,10 +411,12 @@ def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Loader-style fields of HTML product pages: h1 and description inner text, first image."""
     return fields.load_fields(read_pages(spark, folder))
 
 
 def apply_runs_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog after applying each crawl run in order, committing after every run."""
     return incremental.apply_runs_incremental(spark, folder)
 
 
@@ -396,16 +432,20 @@ def apply_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers extracted and validated as stored pages arrive, each kept offer once."""
     return streaming_jobs.stream_offers(spark, folder)
 
 
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept offers whose link was not yet seen in the same run and site, as pages arrive."""
     return streaming_jobs.stream_dedupe(spark, folder)
 
 
 def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog kept current batch by batch as pages arrive."""
     return streaming_jobs.stream_upsert(spark, folder)
 
 
 def stream_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """New requests discovered continuously from arriving pages."""
     return streaming_jobs.stream_frontier(spark, folder)
