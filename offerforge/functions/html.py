@@ -227,15 +227,6 @@ def has_class(word: str) -> str:
     return f"contains(concat(' ', normalize-space(@class), ' '), ' {word} ')"
 
 
-def tag(name: str, cls: str | None = None, word: str | None = None) -> str:
-    """``name[@class='cls']`` or ``name[class has word]``."""
-    if cls is not None:
-        return f"{name}[@class='{cls}']"
-    if word is not None:
-        return f"{name}[{has_class(word)}]"
-    return name
-
-
 def xp_all(xml: Column, path: str) -> Column:
     """All matches of ``path`` (text or attribute nodes) in document order; [] when none."""
     return F.xpath(xml, F.lit(path))

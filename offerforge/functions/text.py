@@ -27,7 +27,3 @@ def strip_tags(col: Column) -> Column:
 def join_text(arr: Column, sep: str = "") -> Column:
     """Join text fragments; an absent list gives ''."""
     return F.coalesce(F.array_join(arr, sep), F.lit(""))
-
-
-def blank_to_null(col: Column) -> Column:
-    return F.when(col == "", F.lit(None)).otherwise(col)

@@ -14,10 +14,6 @@ _URL = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?$"
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 
 
-def scheme(url: Column) -> Column:
-    return F.lower(F.regexp_extract(url, _SCHEME, 1))
-
-
 def host(url: Column) -> Column:
     """Text between '://' and the next '/', '?', '#' or ':', lower-cased; '' if none."""
     return F.lower(F.regexp_extract(url, r"://([^/?#:]*)", 1))
@@ -29,10 +25,6 @@ def origin(url: Column) -> Column:
     return F.when(url.rlike(_URL), F.concat(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("://"), F.lower(m)))
 
 
-def without_fragment(url: Column) -> Column:
-    return F.regexp_replace(url, r"#.*$", "")
-
-
 def _sorted_query(query: Column) -> Column:
     parts = F.filter(F.split(query, "&"), lambda p: p != "")
     return F.array_join(F.array_sort(parts), "&")

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from offerforge.functions.html import first_text_step, has_class, tidy_html, xp_all, xp_first
 from offerforge.functions.money import (
-    digits,
     loose_price_text,
     parse_money,
     range_low,
