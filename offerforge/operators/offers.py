@@ -551,18 +551,24 @@ def _nonempty_json(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def extract_offers(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANCHES),
-                   keep_body: bool = False) -> DataFrame:
-    """Offers of the given profiles, one pass over ``pages``.
-
-    Returns the offer columns with (page_id, pos), plus the page ``body`` when ``keep_body``;
-    a page stored twice gives its offers twice (see ``union_sites`` for the merged table).
+def extract_pages(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANCHES), keep_body: bool = False,
+                  json_needed: Callable[[], Column] | None = None,
+                  json_scope: Callable[[], Column] | None = None) -> DataFrame:
+    """Page-level extraction in one pass over ``pages``: each 2xx page the profiles read, with
+    ``offers`` (its array of offer structs, empty when its gate fails or its JSON is
+    unreadable).
+
+    With ``json_needed`` (the JSON text each page's extractor needs, null when none) the same
+    pass also flags ``bad_json`` for every page in ``json_scope`` whose JSON is missing or not
+    valid, so unreadable pages are found without reading bodies again.
     """
     chosen = [BRANCHES.get(b) or VARIANT_BRANCHES[b] for b in branches]
     conds = [(F.col("site") == b.site) & b.pages() for b in chosen]
     any_page = conds[0]
     for c in conds[1:]:
         any_page = any_page | c
+    if json_scope is not None:
+        any_page = any_page | json_scope()
     # stored columns only: these filters reach the Parquet scan
     sel = pages.filter(F.col("status").between(200, 299) & any_page)
 
@@ -578,14 +584,20 @@ def extract_offers(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANC
     for c in html_conds:
         needs_html = c if needs_html is None else needs_html | c
 
+    if json_needed is not None:
+        text = json_needed()
+        bad = text.isNotNull() & ((F.coalesce(text, F.lit("")) == "") | F.try_parse_json(text).isNull())
+    else:
+        bad = F.lit(None).cast("boolean")
     cols = [F.col(c) for c in ("page_id", "site", "kind", "run_id", "fetched_at", "url", "body")]
     sel = sel.select(
         *cols,
         (F.try_parse_json(case(json_pairs)) if json_pairs else F.lit(None).cast("variant")).alias("_js"),
+        bad.alias("bad_json"),
     )
     frag_pairs = [(c, b.fragment(F.col("_js"))) for c, b in zip(conds, chosen) if b.fragment is not None]
     sel = sel.select(
-        *cols, "_js",
+        *cols, "_js", "bad_json",
         (tidy_html(F.when(needs_html, F.col("body"))) if needs_html is not None
          else F.lit(None).cast("string")).alias("_xml"),
         (tidy_html(case(frag_pairs)) if frag_pairs else F.lit(None).cast("string")).alias("_frag_xml"),
@@ -596,15 +608,32 @@ def extract_offers(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANC
         page = Page(b.name)
         profiles.append((c, b.profile(page), page))
     selectors = [col for c, _, page in profiles for col in page.selector_columns(c)]
-    sel = sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", "body", "_js", *selectors)
+    sel = sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", "body", "_js", "bad_json", *selectors)
     arrays = case([(c, offers) for c, offers, _ in profiles], _no_offers())
-    exploded = sel.select("page_id", "site", "run_id", "fetched_at", *extra,
-                          F.posexplode(arrays).alias("pos", "o"))
+    return sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", *extra, arrays.alias("offers"),
+                      "bad_json")
+
+
+def offers_from_pages(results: DataFrame, keep_body: bool = False) -> DataFrame:
+    """One row per offer of page-level results, with its position on the page."""
+    extra = ["body"] if keep_body else []
+    exploded = results.select("page_id", "site", "run_id", "fetched_at", *extra,
+                              F.posexplode("offers").alias("pos", "o"))
     return exploded.select(
         "page_id", F.col("pos").cast("int").alias("pos"), "site", "run_id", "fetched_at", "o.*", *extra
     ).select(*OFFER_COLUMNS, *extra)
 
 
+def extract_offers(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANCHES),
+                   keep_body: bool = False) -> DataFrame:
+    """Offers of the given profiles, one pass over ``pages``.
+
+    Returns the offer columns with (page_id, pos), plus the page ``body`` when ``keep_body``;
+    a page stored twice gives its offers twice (see ``union_sites`` for the merged table).
+    """
+    return offers_from_pages(extract_pages(pages, branches, keep_body), keep_body)
+
+
 def offers_of(pages: DataFrame, branch: str) -> DataFrame:
     """One profile's offers, each stored page once."""
     return extract_offers(pages, [branch]).dropDuplicates(["page_id", "pos"])

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from offerforge.operators import catalog as cat
 from offerforge.operators.history import collapse_history, dedupe_offers
 from offerforge.operators.joins import small_side
-from offerforge.operators.offers import offers_of, union_sites
+from offerforge.operators.offers import UNION_BRANCHES, extract_pages, offers_from_pages, offers_of, union_sites
 from offerforge.operators.quality import (
     GATED_HTML_SITES,
     accepted_status,
+    json_text_of_page,
     price_gates,
     reject_malformed,
     validate,
@@ -36,6 +37,21 @@ def materialized_offers(spark: SparkSession, pages: DataFrame, work: str, branch
     return sinks.write_and_read(offers, join_path(work, "offers"))
 
 
+def JSON_SCOPE():
+    return F.col("site").isin("giaonhanh", "shopvui", "bazaro")
+
+
+def materialized_pages(spark: SparkSession, pages: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """One extraction pass of all profiles that also flags unreadable JSON, written once.
+    Returns (offers, page results)."""
+    results = sinks.write_and_read(
+        extract_pages(pages, UNION_BRANCHES, json_needed=json_text_of_page, json_scope=JSON_SCOPE),
+        join_path(work, "page_results"))
+    offers = sinks.write_and_read(offers_from_pages(results).dropDuplicates(["page_id", "pos"]),
+                                  join_path(work, "offers"))
+    return offers, results
+
+
 def survivors(offers: DataFrame) -> DataFrame:
     """Offers that pass validation, first per link within each run of each site."""
     v = validate(offers)
@@ -84,14 +100,19 @@ def gate_rejects(pages: DataFrame, offers: DataFrame | None = None) -> DataFrame
                          "url", F.lit("price_gate").alias("reason"))
 
 
-def parse_rejects(pages: DataFrame) -> DataFrame:
-    return reject_malformed(pages).select("page_id", "stage", F.lit(None).cast("int").alias("pos"), "site", "url",
-                                          "reason")
+def parse_rejects(pages: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    """Pages whose required JSON is unreadable: from page results of an extraction pass that
+    checked JSON, else by reading the pages."""
+    bad = (reject_malformed(pages) if results is None else
+           results.filter(F.col("bad_json")).select("page_id", "site", "url", F.lit("parse").alias("stage"),
+                                                    F.lit("bad_json").alias("reason")).dropDuplicates(["page_id"]))
+    return bad.select("page_id", "stage", F.lit(None).cast("int").alias("pos"), "site", "url", "reason")
 
 
-def all_rejects(pages: DataFrame, offers: DataFrame) -> DataFrame:
+def all_rejects(pages: DataFrame, offers: DataFrame, results: DataFrame | None = None) -> DataFrame:
     """Everything a full crawl sets aside: fetch, parse, extract and validate stages."""
-    return (fetch_rejects(pages).unionByName(parse_rejects(pages)).unionByName(gate_rejects(pages, offers))
+    return (fetch_rejects(pages).unionByName(parse_rejects(pages, results))
+            .unionByName(gate_rejects(pages, offers))
             .unionByName(rejected_offers(offers, pages)).select(*REJECT_COLUMNS))
 
 
@@ -108,8 +129,8 @@ def crawl_all_sites(spark: SparkSession, folder: str, work: str | None = None) -
     work = work or new_work_dir(spark, "crawl_all_sites")
     pages = read_pages(spark, folder)
     stored = cat.read_catalog(read_table(spark, folder, "catalog_rows"))
-    offers = materialized_offers(spark, pages, work)
-    sinks.write_table(all_rejects(pages, offers), join_path(work, "rejects"), ["stage"])
+    offers, results = materialized_pages(spark, pages, work)
+    sinks.write_table(all_rejects(pages, offers, results), join_path(work, "rejects"), ["stage"])
     kept = sinks.write_and_read(survivors(offers), join_path(work, "survivors"))
     sinks.write_link_lists(latest_run_links(kept), join_path(work, "links"))
     catalog = cat.upsert_catalog(stored, collapse_history(kept))

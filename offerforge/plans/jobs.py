@@ -120,8 +120,9 @@ def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
 def offer_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Everything a full crawl sets aside, with stage and reason; written as a table."""
     pages = read_pages(spark, folder)
-    rejects = crawl.all_rejects(pages, union_sites(pages))
-    return sinks.write_and_read(rejects, join_path(new_work_dir(spark, "offer_rejects"), "rejects"))
+    work = new_work_dir(spark, "offer_rejects")
+    offers, results = crawl.materialized_pages(spark, pages, work)
+    return sinks.write_and_read(crawl.all_rejects(pages, offers, results), join_path(work, "rejects"))
 
 
 def dedupe_offers_job(spark: SparkSession, folder: str) -> DataFrame:
