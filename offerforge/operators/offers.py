@@ -562,6 +562,43 @@ def extract_pages(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANCH
     pass also flags ``bad_json`` for every page in ``json_scope`` whose JSON is missing or not
     valid, so unreadable pages are found without reading bodies again.
     """
+    plan = _profile_columns(tuple(branches), json_needed, json_scope)
+    chosen, conds, any_page = plan["chosen"], plan["conds"], plan["any_page"]
+    sel = pages.filter(F.col("status").between(200, 299) & any_page)
+
+    cols = [F.col(c) for c in ("page_id", "site", "kind", "run_id", "fetched_at", "url", "body")]
+    sel = sel.select(*cols, plan["js"].alias("_js"), plan["bad"].alias("bad_json"))
+    sel = sel.select(*cols, "_js", "bad_json", plan["xml"].alias("_xml"), plan["frag"].alias("_frag_xml"))
+    extra = ["body"] if keep_body else []
+    sel = sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", "body", "_js", "bad_json",
+                     *plan["selectors"])
+    return sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", *extra,
+                      plan["offers"].alias("offers"), "bad_json")
+
+
+def _case(values: list[tuple[Column, Column]], default: Column | None = None) -> Column:
+    expr = None
+    for cond, value in values:
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr if default is None else expr.otherwise(default)
+
+
+_PLANS: dict = {}
+
+
+def _profile_columns(branches: tuple[str, ...], json_needed, json_scope) -> dict:
+    """The column expressions of the chosen profiles.
+
+    They depend only on column names, not on the input DataFrame, and building them takes
+    thousands of calls into the JVM, so they are built once per Spark context and reused.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (id(sc._jsc), branches, json_needed, json_scope)
+    cached = _PLANS.get(key)
+    if cached is not None and cached["jsc"] is sc._jsc:
+        return cached
     chosen = [BRANCHES.get(b) or VARIANT_BRANCHES[b] for b in branches]
     conds = [(F.col("site") == b.site) & b.pages() for b in chosen]
     any_page = conds[0]
@@ -569,49 +606,35 @@ def extract_pages(pages: DataFrame, branches: Iterable[str] = tuple(UNION_BRANCH
         any_page = any_page | c
     if json_scope is not None:
         any_page = any_page | json_scope()
-    # stored columns only: these filters reach the Parquet scan
-    sel = pages.filter(F.col("status").between(200, 299) & any_page)
-
-    def case(values: list[tuple[Column, Column]], default: Column | None = None) -> Column:
-        expr = None
-        for cond, value in values:
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return expr if default is None else expr.otherwise(default)
-
-    html_conds = [c for c, b in zip(conds, chosen) if b.html]
-    json_pairs = [(c, _nonempty_json(b.json())) for c, b in zip(conds, chosen) if b.json is not None]
     needs_html = None
-    for c in html_conds:
+    for c in [c for c, b in zip(conds, chosen) if b.html]:
         needs_html = c if needs_html is None else needs_html | c
-
+    json_pairs = [(c, _nonempty_json(b.json())) for c, b in zip(conds, chosen) if b.json is not None]
     if json_needed is not None:
         text = json_needed()
         bad = text.isNotNull() & ((F.coalesce(text, F.lit("")) == "") | F.try_parse_json(text).isNull())
     else:
         bad = F.lit(None).cast("boolean")
-    cols = [F.col(c) for c in ("page_id", "site", "kind", "run_id", "fetched_at", "url", "body")]
-    sel = sel.select(
-        *cols,
-        (F.try_parse_json(case(json_pairs)) if json_pairs else F.lit(None).cast("variant")).alias("_js"),
-        bad.alias("bad_json"),
-    )
     frag_pairs = [(c, b.fragment(F.col("_js"))) for c, b in zip(conds, chosen) if b.fragment is not None]
-    sel = sel.select(
-        *cols, "_js", "bad_json",
-        (tidy_html(F.when(needs_html, F.col("body"))) if needs_html is not None
-         else F.lit(None).cast("string")).alias("_xml"),
-        (tidy_html(case(frag_pairs)) if frag_pairs else F.lit(None).cast("string")).alias("_frag_xml"),
-    )
-    extra = ["body"] if keep_body else []
     profiles = []
     for c, b in zip(conds, chosen):
         page = Page(b.name)
         profiles.append((c, b.profile(page), page))
-    selectors = [col for c, _, page in profiles for col in page.selector_columns(c)]
-    sel = sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", "body", "_js", "bad_json", *selectors)
-    arrays = case([(c, offers) for c, offers, _ in profiles], _no_offers())
-    return sel.select("page_id", "site", "kind", "run_id", "fetched_at", "url", *extra, arrays.alias("offers"),
-                      "bad_json")
+    plan = {
+        "jsc": sc._jsc,
+        "chosen": chosen,
+        "conds": conds,
+        "any_page": any_page,
+        "js": F.try_parse_json(_case(json_pairs)) if json_pairs else F.lit(None).cast("variant"),
+        "bad": bad,
+        "xml": (tidy_html(F.when(needs_html, F.col("body"))) if needs_html is not None
+                else F.lit(None).cast("string")),
+        "frag": tidy_html(_case(frag_pairs)) if frag_pairs else F.lit(None).cast("string"),
+        "selectors": [col for c, _, page in profiles for col in page.selector_columns(c)],
+        "offers": _case([(c, offers) for c, offers, _ in profiles], _no_offers()),
+    }
+    _PLANS[key] = plan
+    return plan
 
 
 def offers_from_pages(results: DataFrame, keep_body: bool = False) -> DataFrame:
