@@ -130,7 +130,7 @@ def crawl_all_sites(spark: SparkSession, folder: str, work: str | None = None) -
     pages = read_pages(spark, folder)
     stored = cat.read_catalog(read_table(spark, folder, "catalog_rows"))
     offers, results = materialized_pages(spark, pages, work)
-    sinks.write_table(all_rejects(pages, offers, results), join_path(work, "rejects"), ["stage"])
+    sinks.write_table(all_rejects(pages, offers, results), join_path(work, "rejects"))
     kept = sinks.write_and_read(survivors(offers), join_path(work, "survivors"))
     sinks.write_link_lists(latest_run_links(kept), join_path(work, "links"))
     catalog = cat.upsert_catalog(stored, collapse_history(kept))
@@ -147,7 +147,7 @@ def crawl_one_site(spark: SparkSession, folder: str, site: str = "phonebay", wor
     kept = v.filter(F.col("reason").isNull()).drop("reason")
     run = kept.agg(F.max("run_id")).first()[0]
     run_offers = offers.filter(F.col("run_id") == F.lit(run))
-    sinks.write_table(rejected_offers(run_offers, pages), join_path(work, "rejects"), ["stage"])
+    sinks.write_table(rejected_offers(run_offers, pages), join_path(work, "rejects"))
     out = dedupe_offers(kept.filter(F.col("run_id") == F.lit(run))).select(*OFFER_COLUMNS)
     out = sinks.write_and_read(out, join_path(work, "offers_run"))
     sinks.write_link_lists(out.select("site", "link"), join_path(work, "links"))

@@ -22,9 +22,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and read it back: materializes it once and cuts its lineage."""
+    """Write ``df`` as Parquet and read it back: materializes it once and cuts its lineage.
+
+    The read uses the written schema, so an empty result (no files under a partitioned
+    folder) reads back as an empty table rather than failing schema inference.
+    """
     write_table(df, path, partition_by)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 
