@@ -595,9 +595,10 @@ def _profile_columns(branches: tuple[str, ...], json_needed, json_scope) -> dict
     from pyspark import SparkContext
 
     sc = SparkContext._active_spark_context
-    key = (id(sc._jsc), branches, json_needed, json_scope)
-    cached = _PLANS.get(key)
-    if cached is not None and cached["jsc"] is sc._jsc:
+    jsc = getattr(sc, "_jsc", None)
+    key = (id(jsc), branches, json_needed, json_scope)
+    cached = _PLANS.get(key) if jsc is not None else None
+    if cached is not None and cached["jsc"] is jsc:
         return cached
     chosen = [BRANCHES.get(b) or VARIANT_BRANCHES[b] for b in branches]
     conds = [(F.col("site") == b.site) & b.pages() for b in chosen]
@@ -621,7 +622,7 @@ def _profile_columns(branches: tuple[str, ...], json_needed, json_scope) -> dict
         page = Page(b.name)
         profiles.append((c, b.profile(page), page))
     plan = {
-        "jsc": sc._jsc,
+        "jsc": jsc,
         "chosen": chosen,
         "conds": conds,
         "any_page": any_page,
@@ -633,7 +634,8 @@ def _profile_columns(branches: tuple[str, ...], json_needed, json_scope) -> dict
         "selectors": [col for c, _, page in profiles for col in page.selector_columns(c)],
         "offers": _case([(c, offers) for c, offers, _ in profiles], _no_offers()),
     }
-    _PLANS[key] = plan
+    if jsc is not None:
+        _PLANS[key] = plan
     return plan
 
 

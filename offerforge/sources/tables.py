@@ -32,8 +32,12 @@ def spread(df: DataFrame, key: str = "page_id") -> DataFrame:
     together, so later per-page de-duplication needs no further shuffle.  Filters and column
     pruning still reach the Parquet scan below the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism * 2
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism * 2
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without a JVM context: leave the plan as it is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, key)
 
