@@ -30,6 +30,13 @@ def html_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(_ok() & is_html()).withColumn("_xml", tidy_html(F.col("body")))
 
 
+def _rows_of(exploded: DataFrame) -> DataFrame:
+    """Rows of a ``posexplode_outer``: the outer form keeps the optimizer from adding a
+    size(array) > 0 filter below the generator, which would compute the array twice; the
+    placeholder row of an empty array (null pos) is dropped here instead."""
+    return exploded.filter(F.col("pos").isNotNull())
+
+
 def _first_occurrences(dsts: Column) -> Column:
     """(dst, pos) of the first anchor giving each distinct dst, in page order."""
     idx = F.sequence(F.lit(0), F.size(dsts) - 1)
@@ -52,7 +59,8 @@ def extract_links(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     p = html_pages(pages)
     hrefs = F.filter(F.transform(xp_all(F.col("_xml"), "//a/@href"), strip), _http_href)
     dsts = F.transform(hrefs, lambda h: resolve_url(F.col("url"), h))
-    out = p.select("page_id", "site", F.col("url").alias("src"), *extra, F.inline(_first_occurrences(dsts)))
+    out = p.select("page_id", "site", F.col("url").alias("src"), *extra,
+                   F.inline_outer(_first_occurrences(dsts))).filter(F.col("pos").isNotNull())
     return (out.select("page_id", "site", "src", "dst", F.col("pos").cast("int"), *extra)
             .dropDuplicates(["page_id", "dst"]))
 
@@ -98,7 +106,7 @@ def product_links(pages: DataFrame) -> DataFrame:
     """Product links of each stored HTML listing page by the site's listing markup."""
     p = html_pages(pages.filter(_listing() & F.col("site").isin(list(PRODUCT_LINKS))))
     dsts = F.transform(_product_hrefs(F.col("_xml")), lambda h: resolve_url(F.col("url"), h))
-    out = p.select("page_id", "site", F.col("url").alias("src"), F.posexplode(dsts).alias("pos", "dst"))
+    out = _rows_of(p.select("page_id", "site", F.col("url").alias("src"), F.posexplode_outer(dsts).alias("pos", "dst")))
     return out.select("page_id", "site", "src", "dst", F.col("pos").cast("int")).dropDuplicates(["page_id", "pos"])
 
 
@@ -132,7 +140,7 @@ def next_page_links(pages: DataFrame) -> DataFrame:
     single = F.when(first != "", F.array(target)).otherwise(F.array().cast("array<string>"))
     hrefs = _case_site({s: F.transform(xp_all(xml, path), strip) for s, path in ALL_PAGER_ENTRIES.items()}, single)
     dsts = F.transform(hrefs, lambda h: resolve_url(url, h))
-    out = p.select("page_id", "site", F.col("url").alias("src"), F.posexplode(dsts).alias("pos", "dst"))
+    out = _rows_of(p.select("page_id", "site", F.col("url").alias("src"), F.posexplode_outer(dsts).alias("pos", "dst")))
     return out.select("page_id", "site", "src", "dst", F.col("pos").cast("int")).dropDuplicates(["page_id", "pos"])
 
 
@@ -172,7 +180,7 @@ def explode_items(pages: DataFrame) -> DataFrame:
     """One row per element of each stored JSON listing: giaonhanh product paths, shopvui
     item and shop ids."""
     p = _json_listing_pages(pages).filter(F.col("_js").isNotNull())
-    e = p.select("page_id", "site", "url", F.posexplode(_json_elements(F.col("_js"))).alias("pos", "_e"))
+    e = _rows_of(p.select("page_id", "site", "url", F.posexplode_outer(_json_elements(F.col("_js"))).alias("pos", "_e")))
     g = F.col("site") == "giaonhanh"
     return e.select(
         "page_id", "site", F.col("pos").cast("int"),
@@ -202,7 +210,7 @@ def harvest_links(pages: DataFrame) -> DataFrame:
     """bazaro product URLs found anywhere in the raw body of its listing pages."""
     p = pages.filter(_ok() & _listing() & (F.col("site") == "bazaro"))
     found = F.array_distinct(F.regexp_extract_all(F.col("body"), F.lit(HARVEST), 0))
-    return (p.select("page_id", F.explode(found).alias("m"))
+    return (_rows_of(p.select("page_id", F.posexplode_outer(found).alias("pos", "m")))
             .select("page_id", F.concat(F.lit("https:"), F.col("m")).alias("dst"))
             .dropDuplicates(["page_id", "dst"]))
 
@@ -231,7 +239,7 @@ def fan_out_pages(pages: DataFrame) -> DataFrame:
     js = F.try_parse_json(F.col("body"))
     total = F.try_variant_get(js, "$.result.meta_data.total_page", "bigint")
     pages_ = F.when(total >= 2, F.sequence(F.lit(2).cast("bigint"), total)).otherwise(F.array().cast("array<bigint>"))
-    out = p.select("page_id", F.col("url").alias("src"), F.explode(pages_).alias("page"))
+    out = _rows_of(p.select("page_id", F.col("url").alias("src"), F.posexplode_outer(pages_).alias("pos", "page")))
     return out.select(
         "page_id", "src", set_query_param(F.col("src"), "p", F.col("page").cast("string")).alias("dst"),
         F.col("page").cast("int"),

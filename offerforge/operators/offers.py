@@ -642,8 +642,10 @@ def _profile_columns(branches: tuple[str, ...], json_needed, json_scope) -> dict
 def offers_from_pages(results: DataFrame, keep_body: bool = False) -> DataFrame:
     """One row per offer of page-level results, with its position on the page."""
     extra = ["body"] if keep_body else []
+    # the outer form: a plain posexplode makes the optimizer add a size(offers) > 0 filter
+    # below it, which would evaluate every selector of the page a second time
     exploded = results.select("page_id", "site", "run_id", "fetched_at", *extra,
-                              F.posexplode("offers").alias("pos", "o"))
+                              F.posexplode_outer("offers").alias("pos", "o")).filter(F.col("pos").isNotNull())
     return exploded.select(
         "page_id", F.col("pos").cast("int").alias("pos"), "site", "run_id", "fetched_at", "o.*", *extra
     ).select(*OFFER_COLUMNS, *extra)
