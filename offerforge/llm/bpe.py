@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
-import re
+import functools
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 
@@ -14,10 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerforge.llm.tasks import slices
-from offerforge.llm.tokens import ODD_SPACE, Memo
-
-#: Splits a text into the pieces that are encoded separately.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from offerforge.llm.tokens import PATTERN, Memo, is_plain, plain_splitter
 
 WORD_BITS = 256
 
@@ -25,7 +24,11 @@ WORD_BITS = 256
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks from a rank file (base64 token and rank on each line)."""
     with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        return parse_ranks(f.read())
+
+
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
 class RankQueue:
@@ -106,28 +109,11 @@ class PieceEncoder:
         return [ranks[p] for p in parts if p is not None]
 
 
-def text_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str | None], list[int]]:
-    """A function giving a text's ids; it remembers the ids of words that it has seen.
-
-    With a ``pattern`` whose pieces never reach across the start of a white-space run, words
-    with the white space before them can be split into pieces one by one.
-    """
-    encode, split = PieceEncoder(ranks), regex.compile(pattern).findall
-    words = re.compile(r"\s*\S+|\s+").findall
-    direct = lambda text: [i for piece in split(text) for i in encode(piece.encode("utf-8"))]
-    memo = Memo(direct, most=200_000)
-
-    def ids(text: str | None) -> list[int]:
-        if not text:
-            return []
-        if ODD_SPACE.search(text):
-            return direct(text)
-        out: list[int] = []
-        for word in words(text):
-            out += memo[word]
-        return out
-
-    return ids
+@functools.lru_cache(maxsize=1)
+def piece_memo(rank_lines: bytes) -> Memo:
+    """Ids of pieces, as native unsigned 32-bit integers, shared by all tasks of a Python worker."""
+    encode = PieceEncoder(parse_ranks(rank_lines))
+    return Memo(lambda piece: array("I", encode(piece.encode("utf-8"))).tobytes())
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -138,14 +124,18 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     ordinary text.  A null or empty text has no ids (an empty array).  Repeated rows and null
     ids stay; other columns are not read.  The rank file is read once, here (under 1 MB).
     """
-    ranks = read_ranks(ranks_path)
+    with open(ranks_path, "rb") as f:
+        rank_lines = f.read()
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = text_encoder(ranks, pattern)
+        ids_of = piece_memo(rank_lines).__getitem__
+        split, split_plain = regex.compile(pattern).findall, plain_splitter(pattern)
         for batch in slices(batches, "text", most_bytes=2 << 20):
-            made = [ids(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(made, pa.list_(pa.int32()))], ["id", "ids"])
+            made = [b"".join(map(ids_of, (split_plain if is_plain(t) else split)(t))) if t else b"" for t in batch.column("text").to_pylist()]
+            offsets = np.cumsum([0, *map(len, made)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(made), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col))
@@ -154,14 +144,14 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with a column ``decoded``: the bytes that the ids stand for (null ids: null).
 
-    An id that the rank file lacks raises an error.  ``encoded`` must have no column
-    ``decoded`` yet.
+    An id that the rank file lacks raises an error.  An existing column ``decoded`` is replaced.
     """
-    ranks = read_ranks(ranks_path)
+    encoded = encoded.drop("decoded")
+    tokens = {rank: part for part, rank in read_ranks(ranks_path).items()}
     schema = f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, decoded binary"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: part for part, rank in ranks.items()}.__getitem__
+        token = tokens.__getitem__
         for batch in slices(batches, ids_col, most_bytes=2 << 20):
             made = [None if ids is None else b"".join(map(token, ids)) for ids in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.binary())], [*batch.schema.names, "decoded"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerforge.llm.tasks import slices, stored
-from offerforge.llm.tokens import TextEncoder, read_tokenizer
+from offerforge.llm.tokens import read_tokenizer, text_encoder
 
 #: Partitions whose leftover windows are merged together.
 MERGED_PARTITIONS = 64
@@ -61,7 +61,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids", "left"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, windows = TextEncoder(read), OpenWindows(length, open_windows)
+        encode, windows = text_encoder(read), OpenWindows(length, open_windows)
         end = end_id.to_bytes(4, "little")
         number = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []

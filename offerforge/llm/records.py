@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerforge.llm.tasks import open_store, slices
-from offerforge.llm.tokens import TextEncoder, read_tokenizer
+from offerforge.llm.tokens import read_tokenizer, text_encoder
 from offerforge.session import join_path
 
 HEADER = "<Iq"
@@ -89,7 +89,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = out = None
-        encode, end = TextEncoder(read), end_id.to_bytes(4, "little")
+        encode, end = text_encoder(read), end_id.to_bytes(4, "little")
         part, at, before = TaskContext.get().partitionId(), 0, 0
         name = f"part-{part:07d}-{uuid.uuid4().hex}.rec"
         for batch in slices(batches, "text"):

@@ -2,8 +2,8 @@ import random
 
 import tiktoken
 
-from offerforge.llm.bpe import PATTERN, PieceEncoder, decode, encode, read_ranks
-from offerforge.llm.tokens import tokenizer_path
+from offerforge.llm.bpe import PieceEncoder, decode, encode, read_ranks
+from offerforge.llm.tokens import PATTERN, tokenizer_path
 from tests.llm.test_packing import ODD_TEXTS
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
