@@ -205,15 +205,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def likely_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that join all sets (id, keys) with a signature in common."""
-    def stars(entries: DataFrame, shared: DataFrame) -> DataFrame:
-        return entries.join(shared.select("key", "low"), "key").where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b"))
+    ends = [F.min("id").alias("low"), F.max("id").alias("high")]
+    star = [F.col("low").alias("a"), F.col("id").alias("b")]
+
+    entries = sets.select("id", F.posexplode("keys").alias("at", "key"))
+    shared = entries.groupBy("key").agg(*ends, F.count(F.lit(1)).alias("n")).where("low < high")
+    # most signatures stand alone; only the others are kept
+    members = stored(entries.join(shared.select("key", "low", "n"), "key"), "signatures")
 
-    entries = sets.select("id", "keys", F.posexplode("keys").alias("at", "key"))
-    narrow = entries.select("id", "key")
-    shared = stored(narrow.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high"), "signatures")
-    common = shared.where(F.col("n") > COMMON).select("key")
     following = F.transform(F.sequence(F.lit(1), F.lit(FOLLOWING)), lambda i: F.get("keys", (F.col("at") + i) % F.size("keys")))
-    pairs = (entries.join(common, "key").select("id", "key", F.explode(following).alias("next")).where("key != next")
+    pairs = (members.where(F.col("n") > COMMON).select("id", "at", "key").join(sets, "id")
+             .select("id", "key", F.explode(following).alias("next")).where("key != next")
              .select("id", F.xxhash64(F.least("key", "next"), F.greatest("key", "next")).alias("key")))
-    refined = pairs.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return stars(narrow, shared.where(F.col("n") <= COMMON)).union(stars(pairs, refined))
+    refined = pairs.join(pairs.groupBy("key").agg(*ends).where("low < high"), "key")
+    return members.where(F.col("n") <= COMMON).select(*star).union(refined.select(*star))
