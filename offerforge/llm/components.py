@@ -38,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         step = joined.select(F.col("node").alias("parent"), F.col("parent").alias("_next"))
         return known.join(step, "parent", "left").select("node", F.coalesce("_next", "parent").alias("parent"))
 
-    roots = reduce(further, rounds)
+    roots = stored(reduce(further, rounds), "roots")
     smallest = roots.groupBy("parent").agg(F.min("node").alias("component"))
     return roots.join(smallest, "parent").select("node", "component")
 

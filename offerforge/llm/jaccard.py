@@ -19,11 +19,13 @@ WORDS = 5
 PERCENT = 75
 #: Signatures of a set; smaller sets than SMALL have one for each shingle.
 SIGNATURES, SMALL = 48, 32
-#: A signature that more documents share is refined by pairs with the following signatures.
-COMMON, FOLLOWING = 64, 8
+#: Candidates share a signature and one of this many that follow it.
+FOLLOWING = 8
 #: Documents of one candidate group that are compared in one step; larger groups are split into tiles.
-TILE = 768
+TILE = 1024
 
+#: Sets that share a shingle, from which on it is counted by matrix products.
+MANY = 32
 #: Bytes of text that are hashed at once, or one text.
 PART = 1 << 20
 
@@ -141,23 +143,36 @@ def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def intersections(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Number of shingles that each two sets have in common."""
-    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = count > 1
-    number = np.cumsum(shared) - 1
-    keep = shared[column]
-    row, column = row[keep], number[column[keep]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(256, (4 << 20) // max(len(sets), 1))
-    for start in range(0, int(shared.sum()), width):
-        a, b = np.searchsorted(column, [start, start + width])
-        held = np.zeros((len(sets), width), np.float32)
-        held[row[a:b], column[a:b] - start] = 1
-        total += held @ held.T
-    return total.astype(np.int64)
+    """Number of shingles that each two sets have in common.
+
+    Shingles of many sets are counted by matrix products, the others pair by pair.
+    """
+    n = len(sets)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], np.repeat(np.arange(n), sizes)[order]
+    first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    count = np.diff(first, append=len(values))
+    column = np.repeat(np.arange(len(first)), count)
+    few = (count <= MANY)[column]
+
+    r, c = row[few], column[few]
+    codes = []
+    for step in range(1, MANY):
+        same = np.flatnonzero(c[step:] == c[:-step]) if len(c) > step else c[:0]
+        if not len(same):
+            break
+        codes.append(r[same] * n + r[same + step])  # rows ascend within a shingle
+    total = np.bincount(np.concatenate(codes), minlength=n * n).reshape(n, n).astype(np.int32) if codes else np.zeros((n, n), np.int32)
+    total += total.T
+
+    many = np.flatnonzero(count > MANY)
+    for start in range(0, len(many), 1024):
+        held = np.zeros((n, 1024), np.float32)
+        for i, at in enumerate(many[start:start + 1024].tolist()):
+            held[row[first[at]:first[at] + count[at]], i] = 1
+        total += (held @ held.T).astype(np.int32)
+    return total
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,10 +181,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are runs of characters other than white space, with A to Z lower-cased.  One row per
     document: its id, ``n_shingles`` and ``component_id`` (the smallest id reachable by links).
 
-    Equal sets count as one.  Sets that share a signature (see :func:`signatures`) are joined to
-    candidate groups, whose texts are then compared exactly, so no link rests on a signature
-    alone.  A signature that many documents share, as a common passage may cause, is replaced by
-    pairs of signatures.  Large groups are compared tile by tile.
+    Equal sets count as one.  Sets that share signatures (see :func:`signatures`) are joined to
+    candidate groups, whose texts are then compared exactly, so no link rests on signatures
+    alone.  Large groups are compared tile by tile.
 
     A null text or one without words is linked with nothing.  Rows that repeat an id count as
     one document; a null id has a null component.  Ids are bigint; other columns are not read.
@@ -204,18 +218,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def likely_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that join all sets (id, keys) with a signature in common."""
-    ends = [F.min("id").alias("low"), F.max("id").alias("high")]
-    star = [F.col("low").alias("a"), F.col("id").alias("b")]
+    """Links (a, b) that join all sets (id, keys) with two neighbouring signatures in common.
 
+    Similar sets share at least a dozen signatures as a rule; sets that have only a common
+    passage may share one by chance.  So signatures that others have too are combined with each
+    of the ``FOLLOWING`` next ones of the same set.
+    """
+    ends = [F.min("id").alias("low"), F.max("id").alias("high")]
     entries = sets.select("id", F.posexplode("keys").alias("at", "key"))
-    shared = entries.groupBy("key").agg(*ends, F.count(F.lit(1)).alias("n")).where("low < high")
-    # most signatures stand alone; only the others are kept
-    members = stored(entries.join(shared.select("key", "low", "n"), "key"), "signatures")
-
-    following = F.transform(F.sequence(F.lit(1), F.lit(FOLLOWING)), lambda i: F.get("keys", (F.col("at") + i) % F.size("keys")))
-    pairs = (members.where(F.col("n") > COMMON).select("id", "at", "key").join(sets, "id")
-             .select("id", "key", F.explode(following).alias("next")).where("key != next")
-             .select("id", F.xxhash64(F.least("key", "next"), F.greatest("key", "next")).alias("key")))
-    refined = pairs.join(pairs.groupBy("key").agg(*ends).where("low < high"), "key")
-    return members.where(F.col("n") <= COMMON).select(*star).union(refined.select(*star))
+    shared = entries.groupBy("key").agg(*ends).where("low < high").select("key")
+    own = entries.join(shared, "key").groupBy("id").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "key"))), lambda x: x["key"]).alias("keys"))
+    own = stored(own.where("size(keys) > 1"), "signatures")  # at most two bands' signatures for each set
+    pairs = own.select("id", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.size("keys")), lambda i: F.transform(
+        F.slice("keys", i + 1, FOLLOWING), lambda other: F.xxhash64(F.get("keys", i - 1), other))))).alias("key"))
+    return (pairs.join(pairs.groupBy("key").agg(*ends).where("low < high"), "key").where("id != low")
+            .select(F.col("low").alias("a"), F.col("id").alias("b")))
