@@ -61,7 +61,7 @@ def read_catalog(rows: DataFrame) -> DataFrame:
 
 def _json_text(value: Column) -> Column:
     """JSON text of one string value (quoted and escaped), non-ASCII kept."""
-    return F.regexp_extract(F.to_json(F.array(value)), r"^\[(.*)\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(value)), r"(?s)^\[(.*)\]$", 1)
 
 
 def write_form(catalog: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ all of its sightings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerforge.schemas import CATALOG_KEY, OFFER_COLUMNS
@@ -46,3 +46,19 @@ def collapse_history(kept: DataFrame) -> DataFrame:
         F.col("last_ord.fetched_at").alias("updated_at"),
         "sightings", "first_ord", "last_ord",
     )
+
+
+def run_prices(kept: DataFrame) -> DataFrame:
+    """Price of each catalog key in each run that saw it, next to that of its previous run.
+
+    The first offer (lowest ord) of a run counts.  A key's sightings are reduced to one row per
+    run before its runs are put in order, so a hot product is no hot task.
+    """
+    first = F.min_by(F.struct("price", "fetched_at"), ord_col()).alias("_o")
+    runs = kept.groupBy(*CATALOG_KEY, "run_id").agg(first)
+    earlier = Window.partitionBy(*CATALOG_KEY).orderBy("run_id")
+    before = F.lag("run_id").over(earlier)
+    return (runs.select(*CATALOG_KEY, "run_id", F.col("_o.price").alias("price"), F.col("_o.fetched_at").alias("seen_at"))
+            .withColumn("previous_run_id", before)
+            .withColumn("previous_price", F.lag("price").over(earlier))
+            .withColumn("changed", F.when(F.col("previous_run_id").isNotNull(), ~F.col("price").eqNullSafe(F.col("previous_price")))))

@@ -20,11 +20,11 @@ def number_rows(df: DataFrame, order: list[Column | str], start: Column, name: s
     spark = df.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # the rows are read three times (range sample, numbering, partition sizes): write them
-    # once to the checkpoint folder so the work that produced them runs once
+    # Written once before the range sample, so the work that produced the rows runs once; and
+    # once after it, as numbering and counting must see the very same ranges.
     checkpoint_base(spark)
     df = df.checkpoint(eager=True)
-    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

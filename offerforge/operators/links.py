@@ -2,7 +2,7 @@
 
 Every operator works page by page: selectors run on the tidied page, targets are resolved
 against the page URL with column expressions, and per-page de-duplication happens inside the
-page's own array, so no shuffle is needed except to merge copies of a stored page.
+page's own array or by one small aggregation, which also merges copies of a stored page.
 """
 
 from __future__ import annotations
@@ -37,13 +37,6 @@ def _rows_of(exploded: DataFrame) -> DataFrame:
     return exploded.filter(F.col("pos").isNotNull())
 
 
-def _first_occurrences(dsts: Column) -> Column:
-    """(dst, pos) of the first anchor giving each distinct dst, in page order."""
-    idx = F.sequence(F.lit(0), F.size(dsts) - 1)
-    pairs = F.arrays_zip(dsts.alias("dst"), idx.alias("pos"))
-    return F.filter(pairs, lambda p: F.array_position(dsts, p["dst"]) - 1 == p["pos"])
-
-
 def _http_href(h: Column) -> Column:
     scheme = F.lower(F.regexp_extract(h, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1))
     return (h != "") & ((scheme == "") | scheme.isin("http", "https"))
@@ -59,10 +52,10 @@ def extract_links(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     p = html_pages(pages)
     hrefs = F.filter(F.transform(xp_all(F.col("_xml"), "//a/@href"), strip), _http_href)
     dsts = F.transform(hrefs, lambda h: resolve_url(F.col("url"), h))
-    out = p.select("page_id", "site", F.col("url").alias("src"), *extra,
-                   F.inline_outer(_first_occurrences(dsts))).filter(F.col("pos").isNotNull())
-    return (out.select("page_id", "site", "src", "dst", F.col("pos").cast("int"), *extra)
-            .dropDuplicates(["page_id", "dst"]))
+    out = _rows_of(p.select("page_id", "site", F.col("url").alias("src"), *extra, F.posexplode_outer(dsts).alias("pos", "dst")))
+    # also merges copies of a stored page
+    return (out.groupBy("page_id", "site", "src", "dst", *extra).agg(F.min("pos").cast("int").alias("pos"))
+            .select("page_id", "site", "src", "dst", "pos", *extra))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -146,8 +139,9 @@ def next_page_links(pages: DataFrame) -> DataFrame:
 
 def cap_page_links(next_links: DataFrame, limit: int = 300, sites: tuple[str, ...] = ("bazaro", "shopvui")) -> DataFrame:
     """Next-page links of capped sites, without those whose page=N exceeds the cap."""
-    n = F.regexp_extract(F.col("dst"), r"page=([0-9]+)", 1)
-    keep = (n == "") | (n.try_cast("bigint") <= limit) | n.try_cast("bigint").isNull()
+    # without leading zeros, a number with more than 18 digits is beyond any cap
+    number = F.regexp_extract(F.col("dst"), r"page=0*([0-9]*)", 1)
+    keep = (number == "") | ((F.length(number) <= 18) & (number.try_cast("bigint") <= limit))
     return next_links.filter(F.col("site").isin(list(sites)) & keep)
 
 

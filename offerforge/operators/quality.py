@@ -55,10 +55,17 @@ def require_price(offers: DataFrame) -> DataFrame:
                     F.col("reason").isNull().alias("kept"), "reason")
 
 
+def needs_json() -> Column:
+    """The page's extractor reads JSON, whether or not the page has any."""
+    site, api = F.col("site"), F.coalesce(F.col("url").contains("/api/"), F.lit(False))
+    return ((site == "giaonhanh") | ((site == "shopvui") & api)
+            | ((site == "bazaro") & F.col("kind").isin("start", "listing", "detail")))
+
+
 def json_text_of_page() -> Column:
-    """The JSON a page's extractor needs, or null when the page needs none."""
+    """The JSON a page's extractor needs ('' if missing), or null when the page needs none."""
     site, kind, url, body = F.col("site"), F.col("kind"), F.col("url"), F.col("body")
-    return (
+    text = (
         F.when(site == "giaonhanh", body)
         .when((site == "shopvui") & url.contains("/api/"), body)
         .when((site == "bazaro") & kind.isin("start", "listing"),
@@ -66,12 +73,13 @@ def json_text_of_page() -> Column:
         .when((site == "bazaro") & (kind == "detail"),
               F.when(body.contains("app.run("), F.regexp_extract(body, BAZARO_APP_RUN, 1)).otherwise(""))
     )
+    return F.when(needs_json(), F.coalesce(text, F.lit("")))
 
 
 def reject_malformed(pages: DataFrame) -> DataFrame:
     """2xx responses whose required JSON is missing or not valid JSON, each page once."""
     text = json_text_of_page()
-    bad = text.isNotNull() & ((F.coalesce(text, F.lit("")) == "") | F.try_parse_json(text).isNull())
+    bad = text.isNotNull() & ((text == "") | F.try_parse_json(text).isNull())
     return (
         pages.filter(F.col("status").between(200, 299) & F.col("site").isin("giaonhanh", "shopvui", "bazaro"))
         .filter(bad)

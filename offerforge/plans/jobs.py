@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offerforge.functions.urls import canonical_url, query_param, set_query_param
 from offerforge.operators import catalog as cat
 from offerforge.operators import fields, filters, frontier, graph, hooks, links, lodging
-from offerforge.operators.history import collapse_history, dedupe_offers
+from offerforge.operators.history import collapse_history, dedupe_offers, run_prices
 from offerforge.operators.offers import offers_of, union_sites
 from offerforge.operators.quality import (
     filter_digits as digits_only_prices,
@@ -94,9 +94,9 @@ def all_site_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def require_price(spark: SparkSession, folder: str) -> DataFrame:
     """Every offer with kept and the first reason it is rejected."""
-    offers = _offers(spark, folder)
-    result = price_check(offers)
     work = new_work_dir(spark, "require_price")
+    offers = sinks.write_and_read(_offers(spark, folder), join_path(work, "offers"))
+    result = price_check(offers)
     sinks.write_table(crawl.rejected_offers(offers, read_pages(spark, folder)), join_path(work, "rejects"))
     return result
 
@@ -156,8 +156,16 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Validated offers of all runs applied to the stored catalog; written to a new location."""
-    catalog = cat.upsert_offers(_stored(spark, folder), _kept(spark, folder))
-    return sinks.write_and_read(catalog, join_path(new_work_dir(spark, "upsert_catalog"), "catalog"))
+    work = new_work_dir(spark, "upsert_catalog")
+    kept = sinks.write_and_read(_kept(spark, folder), join_path(work, "offers"))
+    return sinks.write_and_read(cat.upsert_offers(_stored(spark, folder), kept), join_path(work, "catalog"))
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog key and run, the first offer's price and whether it moved since the key's
+    previous run; written as a table."""
+    history = run_prices(_kept(spark, folder))
+    return sinks.write_and_read(history, join_path(new_work_dir(spark, "price_history"), "prices"))
 
 
 def crawl_all_sites(spark: SparkSession, folder: str) -> DataFrame:

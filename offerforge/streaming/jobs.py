@@ -24,11 +24,13 @@ from offerforge.sources.tables import read_table
 
 
 def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stored responses of ``folder`` as a stream, in file order."""
+    """Stored responses of ``folder`` as a stream, in file order.
+
+    ``shop_pages*.parquet`` may be single files or folders of part files, as Spark writes them.
+    """
     return (spark.readStream.schema(PAGES)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", "shop_pages*.parquet")
-            .parquet(folder))
+            .parquet(join_path(folder, "shop_pages*.parquet")))
 
 
 def _run(query_writer, checkpoint: str):
