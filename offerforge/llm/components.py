@@ -45,9 +45,9 @@ def components(links: DataFrame) -> DataFrame:
 
 def local_roots(linked: np.ndarray) -> np.ndarray:
     """The smallest index reachable from each index of a small symmetric link matrix."""
-    roots = np.arange(len(linked))
+    roots = np.arange(len(linked), dtype=np.int32)
     while True:
-        near = np.where(linked, roots[None, :], len(linked)).min(axis=1, initial=len(linked))
+        near = np.where(linked, roots[None, :], np.int32(len(linked))).min(axis=1, initial=len(linked))
         new = np.minimum(roots, near)
         new = new[new]
         if (new == roots).all():

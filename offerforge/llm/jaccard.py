@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerforge.llm.components import components, local_roots
 from offerforge.llm.tasks import groups, slices, stored
+from offerforge.operators.joins import small_side
 
 WORDS = 5
 #: Links need at least this share, in hundredths, of the shingles of both documents in common.
@@ -20,9 +21,11 @@ PERCENT = 75
 #: Signatures of a set; smaller sets than SMALL have one for each shingle.
 SIGNATURES, SMALL = 48, 32
 #: Candidates share a signature and one of this many that follow it.
-FOLLOWING = 8
+FOLLOWING = 4
 #: Documents of one candidate group that are compared in one step; larger groups are split into tiles.
-TILE = 1024
+TILE = 1536
+#: Candidates (of about 40 bytes) that are sent to every task, at most.
+MOST_SENT = 500_000
 
 #: Sets that share a shingle, from which on it is counted by matrix products.
 MANY = 32
@@ -205,8 +208,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = components(likely_links(distinct)).withColumnRenamed("node", "id").withColumnRenamed("component", "part")
 
     tiles = candidates.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    placed = (candidates.join(tiles, "part").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
-              .join(rows, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    placed = stored(candidates.join(tiles, "part").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")), "candidates")
+    # few candidates go to the texts; many meet them in a shuffle
+    placed = (rows.join(small_side(placed, MOST_SENT), "id")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
               .select("part", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "text"))
     links = placed.repartition("part", "low", "high").sortWithinPartitions("part", "low", "high").mapInArrow(compare, "a bigint, b bigint")
     parts = components(links).withColumnRenamed("node", "first")
