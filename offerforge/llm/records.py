@@ -2,8 +2,9 @@
 
 A record is framed as: length (unsigned 64-bit), masked CRC-32C of the length, payload, masked
 CRC-32C of the payload; all little-endian.  Readers of the common TFRecord framing can read the
-files.  A payload is a flag (1: the document has an id), the id (signed 64-bit) and the token
-ids (unsigned 32-bit).
+files.  A payload is flags (1: the document has an id, 2: wide token ids), the document's id
+(signed 64-bit), the number of token ids and the token ids: 16 bits each, or 32 if one needs
+them, filled up to whole 32-bit words.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from offerforge.llm.tasks import open_store, slices
 from offerforge.llm.tokens import read_tokenizer, text_encoder
 from offerforge.session import join_path
 
-HEADER = "<Iq"
+HEADER = "<IqI"
 HEADER_BYTES = struct.calcsize(HEADER)
 #: Words of 32 bits in a checksum block.
 BLOCK = 64
@@ -75,6 +76,21 @@ def masked_crc32c(payloads: list[bytes]) -> np.ndarray:
     return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
 
 
+def payload(doc_id: int | None, ids: bytes) -> bytes:
+    """A record's payload; ``ids`` are little-endian unsigned 32-bit integers."""
+    tokens = np.frombuffer(ids, "<u4")
+    wide = bool(len(tokens)) and int(tokens.max()) > 0xFFFF
+    body = ids if wide else tokens.astype("<u2").tobytes()
+    return struct.pack(HEADER, (doc_id is not None) + 2 * wide, doc_id or 0, len(tokens)) + body + bytes(-len(body) % 4)
+
+
+def parse_payload(data: bytes) -> tuple[int | None, int, bytes]:
+    """The document's id, the number of token ids and the ids as :func:`payload` takes them."""
+    flags, doc_id, n = struct.unpack_from(HEADER, data)
+    ids = np.frombuffer(data, "<u4" if flags & 2 else "<u2", n, HEADER_BYTES)
+    return doc_id if flags & 1 else None, n, ids.astype("<u4").tobytes()
+
+
 def write_records(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                   end_id: int = 2) -> None:
     """Write every document's token ids under ``path``, in ascending order of ``id_col`` (a bigint).
@@ -98,14 +114,14 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc
                 store.create_dir(inside, recursive=True)
                 out = store.open_output_stream(f"{inside}/{name}", compression=None)
             docs_ids = batch.column("id").to_pylist()
-            payloads = [struct.pack(HEADER, i is not None, i or 0) + encode(t) + end
-                        for i, t in zip(docs_ids, batch.column("text").to_pylist(), strict=True)]
+            ids = [encode(t) + end for t in batch.column("text").to_pylist()]
+            payloads = [payload(*x) for x in zip(docs_ids, ids, strict=True)]
             lengths = [len(p).to_bytes(8, "little") for p in payloads]
             checks = masked_crc32c(lengths).astype("<u4"), masked_crc32c(payloads).astype("<u4")
             out.write(b"".join(x for i, p in enumerate(payloads)
                                for x in (lengths[i], checks[0][i].tobytes(), p, checks[1][i].tobytes())))
             sizes = np.array([len(p) for p in payloads], np.int64)
-            tokens = (sizes - HEADER_BYTES) // 4
+            tokens = np.array([len(x) // 4 for x in ids], np.int64)
             ends, token_ends = np.cumsum(sizes + 16), np.cumsum(tokens)
             n = len(payloads)
             yield pa.RecordBatch.from_arrays(
@@ -160,11 +176,9 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
             if (any(int.from_bytes(h, "little") != len(p) for h, p in zip(heads, payloads, strict=True))
                     or (masked_crc32c(heads) != found[0]).any() or (masked_crc32c(payloads) != found[1]).any()):
                 raise ValueError(f"damaged record in {name}")
-            keys = [struct.unpack_from(HEADER, p) for p in payloads]
+            doc_ids, counts, ids = zip(*map(parse_payload, payloads), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i if known else None for known, i in keys], pa.int64()), batch.column("start"),
-                 pa.array([(len(p) - HEADER_BYTES) // 4 for p in payloads], pa.int64()),
-                 pa.array([p[HEADER_BYTES:] for p in payloads], pa.binary())],
+                [pa.array(doc_ids, pa.int64()), batch.column("start"), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
                 ["id", "start", "n_tokens", "ids"])
 
     return (index.select("file", "position", "bytes", "start").repartition("file").sortWithinPartitions("file", "position")

@@ -2,7 +2,7 @@ import struct
 
 import numpy as np
 
-from offerforge.llm.records import masked_crc32c, read_records, record_index, write_records
+from offerforge.llm.records import masked_crc32c, parse_payload, payload, read_records, record_index, write_records
 from offerforge.llm.tokens import TextEncoder, read_tokenizer, tokenizer_path
 from offerforge.session import new_work_dir
 
@@ -15,6 +15,14 @@ def test_checksums_match_published_values():
     assert masked_crc32c([long, long[:4], long])[0] == masked_crc32c([long])[0]
 
 
+def test_narrow_and_wide_ids():
+    for ids in ([1], [1, 65_535, 3], [1, 65_536], []):
+        data = struct.pack(f"<{len(ids)}I", *ids)
+        assert len(payload(7, data)) % 4 == 0
+        assert parse_payload(payload(7, data)) == (7, len(ids), data)
+        assert parse_payload(payload(None, data)) == (None, len(ids), data)
+
+
 def test_round_trip_in_order_of_ids(spark):
     texts = {i: f"text {i} " * (i % 50) for i in range(500)} | {500: None, 501: "", 502: "word " * 20_000}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id bigint, text string, start string").repartition(7)
