@@ -84,28 +84,34 @@ class PieceEncoder:
         parts: list[bytes | None] = [piece[i:i + 1] for i in range(n)]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         pair = [-1] * n  # the rank of each part with the next one; other queue entries are stale
+        rank_of, push, pop = ranks.get, queue.push, queue.pop
         for i in range(n - 1):
-            rank = ranks.get(piece[i:i + 2])
+            rank = rank_of(piece[i:i + 2])
             if rank is not None:
                 pair[i] = rank
-                queue.push(rank, i)
+                push(rank, i)
         while queue.top:
-            rank, i = queue.pop()
+            rank, i = pop()
             if pair[i] != rank:
                 continue
             j = after[i]
-            parts[i] += parts[j]
-            parts[j], pair[j] = None, -1
-            after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-            for left, right in ((i, k), (before[i], i)):
-                if left < 0:
-                    continue
-                rank = ranks.get(parts[left] + parts[right]) if right < n else None
-                pair[left] = -1 if rank is None else rank
+            parts[i] = merged = parts[i] + parts[j]
+            parts[j], pair[j], pair[i] = None, -1, -1
+            after[i] = right = after[j]
+            if right < n:
+                before[right] = i
+                rank = rank_of(merged + parts[right])
                 if rank is not None:
-                    queue.push(rank, left)
+                    pair[i] = rank
+                    push(rank, i)
+            left = before[i]
+            if left >= 0:
+                rank = rank_of(parts[left] + merged)
+                if rank is None:
+                    pair[left] = -1
+                else:
+                    pair[left] = rank
+                    push(rank, left)
         return [ranks[p] for p in parts if p is not None]
 
 
@@ -113,7 +119,7 @@ class PieceEncoder:
 def piece_memo(rank_lines: bytes) -> Memo:
     """Ids of pieces, as native unsigned 32-bit integers, shared by all tasks of a Python worker."""
     encode = PieceEncoder(parse_ranks(rank_lines))
-    return Memo(lambda piece: array("I", encode(piece.encode("utf-8"))).tobytes())
+    return Memo(lambda piece: array("I", encode(piece.encode("utf-8"))).tobytes(), most=800_000)
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
