@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import functools
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerforge.llm.tasks import slices
-from offerforge.llm.tokens import PATTERN, Memo, is_plain, plain_splitter
+from offerforge.llm.tokens import PATTERN, is_plain, plain_splitter
 
 WORD_BITS = 256
 
@@ -44,37 +44,117 @@ class RankQueue:
         self.words = [0] * (ranks // WORD_BITS + 1)
         self.top = 0
 
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Start the bucket of a rank that has none, with ascending positions."""
+        self.buckets[rank] = positions
+        word = rank // WORD_BITS
+        self.words[word] |= 1 << rank % WORD_BITS
+        self.top |= 1 << word
+
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
         if bucket is None:
-            self.buckets[rank] = [position]
-            word = rank // WORD_BITS
-            self.words[word] |= 1 << rank % WORD_BITS
-            self.top |= 1 << word
+            self.open(rank, [position])
         else:
             heappush(bucket, position)
 
-    def pop(self) -> tuple[int, int]:
-        """The leftmost position of the lowest rank."""
+    def lowest(self) -> int:
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
-        rank = word * WORD_BITS + (bits & -bits).bit_length() - 1
+        return word * WORD_BITS + (bits & -bits).bit_length() - 1
+
+    def take(self, rank: int) -> list[int]:
+        """Close the bucket of a rank and return its positions."""
+        word = rank // WORD_BITS
+        self.words[word] ^= 1 << rank % WORD_BITS
+        if not self.words[word]:
+            self.top ^= 1 << word
+        return self.buckets.pop(rank)
+
+    def pop(self) -> tuple[int, int]:
+        """The leftmost position of the lowest rank."""
+        rank = self.lowest()
         bucket = self.buckets[rank]
         position = heappop(bucket)
         if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.top &= self.top - 1
+            self.take(rank)
         return rank, position
 
 
 class PieceEncoder:
-    """Merges a piece's bytes by rank over a doubly linked list of its parts."""
+    """Merges the bytes of pieces by rank over a doubly linked list of their parts.
+
+    Short pieces share one list and one queue: a step takes the lowest rank's bucket and merges
+    the leftmost pair of each piece in it.  A piece longer than ``LONG`` bytes, which may hold
+    many pairs of one rank, has a list of its own and merges one pair in a step.
+    """
+
+    LONG = 128
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.border = max(ranks.values()) + 1  # stands between pieces and pairs with nothing
+        self.bytes = np.array([ranks.get(bytes([i]), self.border) for i in range(256)])
+        pairs = {(ranks[t[:i]] * (self.border + 1) + ranks[t[i:]]): rank
+                 for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        self.pairs = np.array(sorted(pairs) + [np.iinfo(np.int64).max])
+        self.merged = np.array([pairs[p] for p in self.pairs[:-1].tolist()] + [-1])
+
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each two neighbouring parts, or -1."""
+        wanted = left * (self.border + 1) + right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.merged[at], -1)
+
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """Each piece's ids, as native unsigned 32-bit integers."""
+        short = [p for p in pieces if p not in self.ranks and len(p) <= self.LONG]
+        made = iter(self.encode_short(short) if short else [])
+        return [array("I", self(p)).tobytes() if p in self.ranks or len(p) > self.LONG else next(made) for p in pieces]
+
+    def encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        queue, push = self.queue, self.queue.push
+        borders = np.cumsum([0, *(len(p) + 1 for p in pieces)])
+        part = self.bytes[np.frombuffer(b" " + b" ".join(pieces) + b" ", np.uint8)]
+        part[borders] = self.border
+        n = len(part)
+        piece = np.repeat(np.arange(len(borders)), np.diff(borders, append=n))
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        pair = np.append(self.pair_ranks(part[:-1], part[1:]), -1)  # other queue entries are stale
+        order = np.argsort(pair, kind="stable")
+        order = order[np.searchsorted(pair[order], 0):]
+        starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+        for rank, positions in zip(pair[order[starts]].tolist(), np.split(order, starts[1:]), strict=False):
+            queue.open(rank, positions.tolist())
+        while queue.top:
+            rank = queue.lowest()
+            i = np.array(queue.take(rank))
+            i = np.sort(i[pair[i] == rank])
+            if not len(i):
+                continue
+            owner = piece[i]
+            leftmost = np.append(True, owner[1:] != owner[:-1])
+            if not leftmost.all():
+                later = np.unique(i[~leftmost])
+                i = i[leftmost]
+                later = later[~np.isin(later, i)]
+                if len(later):
+                    queue.open(rank, later.tolist())
+            j = after[i]
+            right, left = after[j], before[i]
+            part[i], part[j], pair[j] = rank, -1, -1
+            after[i], before[right] = right, i
+            changed = np.concatenate([i, left])
+            pair[changed] = new = self.pair_ranks(part[changed], part[np.concatenate([right, i])])
+            found = new >= 0
+            for x in zip(new[found].tolist(), changed[found].tolist(), strict=True):
+                push(*x)
+        part[borders] = -1
+        kept = part >= 0
+        ids = part[kept].astype(np.uint32).tobytes()
+        ends = (4 * np.cumsum(kept)[borders]).tolist()
+        return [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
     def __call__(self, piece: bytes) -> list[int]:
         ranks, queue = self.ranks, self.queue
@@ -115,11 +195,25 @@ class PieceEncoder:
         return [ranks[p] for p in parts if p is not None]
 
 
+class PieceMemo(dict):
+    """Ids of pieces; those of new pieces are made together.  Cleared when it holds ``most`` entries."""
+
+    def __init__(self, ranks: dict[bytes, int], most: int = 800_000):
+        self.encoder, self.most = PieceEncoder(ranks), most
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of each text, given as its pieces, as native unsigned 32-bit integers."""
+        if len(self) >= self.most:
+            self.clear()
+        new = list(set().union(*texts).difference(self))
+        self.update(zip(new, self.encoder.encode_all([p.encode("utf-8") for p in new]), strict=True))
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in texts]
+
+
 @functools.lru_cache(maxsize=1)
-def piece_memo(rank_lines: bytes) -> Memo:
-    """Ids of pieces, as native unsigned 32-bit integers, shared by all tasks of a Python worker."""
-    encode = PieceEncoder(parse_ranks(rank_lines))
-    return Memo(lambda piece: array("I", encode(piece.encode("utf-8"))).tobytes(), most=800_000)
+def piece_memo(rank_lines: bytes) -> PieceMemo:
+    """The memo that all tasks of a Python worker share."""
+    return PieceMemo(parse_ranks(rank_lines))
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -135,10 +229,10 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = piece_memo(rank_lines).__getitem__
+        memo = piece_memo(rank_lines)
         split, split_plain = regex.compile(pattern).findall, plain_splitter(pattern)
-        for batch in slices(batches, "text", most_bytes=2 << 20):
-            made = [b"".join(map(ids_of, (split_plain if is_plain(t) else split)(t))) if t else b"" for t in batch.column("text").to_pylist()]
+        for batch in slices(batches, "text", most_bytes=8 << 20):
+            made = memo.encode([(split_plain if is_plain(t) else split)(t) if t else [] for t in batch.column("text").to_pylist()])
             offsets = np.cumsum([0, *map(len, made)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(made), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])

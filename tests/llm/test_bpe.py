@@ -27,3 +27,11 @@ def test_ids_equal_those_of_the_library(spark):
 def test_a_very_long_piece():
     piece = "".join(random.Random(4).choices("abcdeinorst", k=60_000))
     assert PieceEncoder(read_ranks(tokenizer_path(RANKS)))(piece.encode()) == library().encode_ordinary(piece)
+
+
+def test_short_pieces_encoded_together():
+    choice = random.Random(5)
+    pieces = ["".join(choice.choices("aaaabcdeinorst\u00e9", k=choice.randrange(1, 150))) for _ in range(3_000)]
+    known = library()
+    made = PieceEncoder(read_ranks(tokenizer_path(RANKS))).encode_all([p.encode() for p in pieces])
+    assert [list(memoryview(ids).cast("I")) for ids in made] == [known.encode_ordinary(p) for p in pieces]
