@@ -198,7 +198,7 @@ class PieceEncoder:
 class PieceMemo(dict):
     """Ids of pieces; those of new pieces are made together.  Cleared when it holds ``most`` entries."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 800_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 300_000):
         self.encoder, self.most = PieceEncoder(ranks), most
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
@@ -231,7 +231,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = piece_memo(rank_lines)
         split, split_plain = regex.compile(pattern).findall, plain_splitter(pattern)
-        for batch in slices(batches, "text", most_bytes=8 << 20):
+        for batch in slices(batches, "text", most_bytes=4 << 20):
             made = memo.encode([(split_plain if is_plain(t) else split)(t) if t else [] for t in batch.column("text").to_pylist()])
             offsets = np.cumsum([0, *map(len, made)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(made), np.int32)))
