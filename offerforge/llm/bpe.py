@@ -44,49 +44,66 @@ class RankQueue:
         self.words = [0] * (ranks // WORD_BITS + 1)
         self.top = 0
 
-    def open(self, rank: int, positions: list[int]) -> None:
-        """Start the bucket of a rank that has none, with ascending positions."""
-        self.buckets[rank] = positions
-        word = rank // WORD_BITS
-        self.words[word] |= 1 << rank % WORD_BITS
-        self.top |= 1 << word
-
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
         if bucket is None:
-            self.open(rank, [position])
+            self.buckets[rank] = [position]
+            word = rank // WORD_BITS
+            self.words[word] |= 1 << rank % WORD_BITS
+            self.top |= 1 << word
         else:
             heappush(bucket, position)
 
-    def lowest(self) -> int:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        return word * WORD_BITS + (bits & -bits).bit_length() - 1
-
-    def take(self, rank: int) -> list[int]:
-        """Close the bucket of a rank and return its positions."""
-        word = rank // WORD_BITS
-        self.words[word] ^= 1 << rank % WORD_BITS
-        if not self.words[word]:
-            self.top ^= 1 << word
-        return self.buckets.pop(rank)
-
     def pop(self) -> tuple[int, int]:
         """The leftmost position of the lowest rank."""
-        rank = self.lowest()
+        word = (self.top & -self.top).bit_length() - 1
+        bits = self.words[word]
+        rank = word * WORD_BITS + (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
         position = heappop(bucket)
         if not bucket:
-            self.take(rank)
+            del self.buckets[rank]
+            self.words[word] = bits & (bits - 1)
+            if not self.words[word]:
+                self.top ^= 1 << word
         return rank, position
 
 
+class BatchQueue:
+    """Positions of many pieces by merge rank, added and taken in batches.
+
+    The ranks of one word of ``WORD_BITS`` share a bucket; find-first-set on ``words``, one bit
+    per non-empty bucket, gives the one with the lowest ranks.
+    """
+
+    def __init__(self):
+        self.buckets: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        self.words = 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        words = (ranks // WORD_BITS).astype(np.uint16)
+        order = np.argsort(words, kind="stable")
+        words, ranks, positions = words[order], ranks[order], positions[order]
+        starts = np.flatnonzero(np.diff(words.astype(np.int32), prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(words)], strict=False):
+            word = int(words[start])
+            self.buckets.setdefault(word, []).append((ranks[start:end], positions[start:end]))
+            self.words |= 1 << word
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """Close the lowest bucket and return its ranks and positions."""
+        word = (self.words & -self.words).bit_length() - 1
+        self.words ^= 1 << word
+        ranks, positions = zip(*self.buckets.pop(word), strict=True)
+        return np.concatenate(ranks), np.concatenate(positions)
+
+
 class PieceEncoder:
     """Merges the bytes of pieces by rank over a doubly linked list of their parts.
 
-    Short pieces share one list and one queue: a step takes the lowest rank's bucket and merges
-    the leftmost pair of each piece in it.  A piece longer than ``LONG`` bytes, which may hold
-    many pairs of one rank, has a list of its own and merges one pair in a step.
+    Short pieces share one list and one queue: a step takes the bucket of the lowest ranks and
+    merges, in each piece that has pairs there, the leftmost one of lowest rank.  A piece longer
+    than ``LONG`` bytes has a list of its own and merges one pair in a step.
     """
 
     LONG = 128
@@ -114,7 +131,7 @@ class PieceEncoder:
         return [array("I", self(p)).tobytes() if p in self.ranks or len(p) > self.LONG else next(made) for p in pieces]
 
     def encode_short(self, pieces: list[bytes]) -> list[bytes]:
-        queue, push = self.queue, self.queue.push
+        queue = BatchQueue()
         borders = np.cumsum([0, *(len(p) + 1 for p in pieces)])
         part = self.bytes[np.frombuffer(b" " + b" ".join(pieces) + b" ", np.uint8)]
         part[borders] = self.border
@@ -122,25 +139,18 @@ class PieceEncoder:
         piece = np.repeat(np.arange(len(borders)), np.diff(borders, append=n))
         after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
         pair = np.append(self.pair_ranks(part[:-1], part[1:]), -1)  # other queue entries are stale
-        order = np.argsort(pair, kind="stable")
-        order = order[np.searchsorted(pair[order], 0):]
-        starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
-        for rank, positions in zip(pair[order[starts]].tolist(), np.split(order, starts[1:]), strict=False):
-            queue.open(rank, positions.tolist())
-        while queue.top:
-            rank = queue.lowest()
-            i = np.array(queue.take(rank))
-            i = np.sort(i[pair[i] == rank])
-            if not len(i):
-                continue
-            owner = piece[i]
-            leftmost = np.append(True, owner[1:] != owner[:-1])
-            if not leftmost.all():
-                later = np.unique(i[~leftmost])
-                i = i[leftmost]
-                later = later[~np.isin(later, i)]
-                if len(later):
-                    queue.open(rank, later.tolist())
+        found = np.flatnonzero(pair >= 0)
+        queue.push(pair[found], found)
+        lowest = np.empty(len(borders), np.int64)
+        while queue.words:
+            rank, i = queue.take()
+            live = pair[i] == rank
+            entries = np.sort(rank[live] << 32 | i[live])
+            rank, i = entries >> 32, entries & 0xFFFFFFFF
+            owner, at = piece[i], np.arange(len(i))
+            lowest[owner[::-1]] = at[::-1]  # the first entry of each piece is written last
+            first = lowest[owner] == at
+            later_rank, later, rank, i = rank[~first], i[~first], rank[first], i[first]
             j = after[i]
             right, left = after[j], before[i]
             part[i], part[j], pair[j] = rank, -1, -1
@@ -148,8 +158,7 @@ class PieceEncoder:
             changed = np.concatenate([i, left])
             pair[changed] = new = self.pair_ranks(part[changed], part[np.concatenate([right, i])])
             found = new >= 0
-            for x in zip(new[found].tolist(), changed[found].tolist(), strict=True):
-                push(*x)
+            queue.push(np.concatenate([later_rank, new[found]]), np.concatenate([later, changed[found]]))
         part[borders] = -1
         kept = part >= 0
         ids = part[kept].astype(np.uint32).tobytes()
@@ -231,7 +240,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = piece_memo(rank_lines)
         split, split_plain = regex.compile(pattern).findall, plain_splitter(pattern)
-        for batch in slices(batches, "text", most_bytes=4 << 20):
+        for batch in slices(batches, "text", most_bytes=3 << 20):
             made = memo.encode([(split_plain if is_plain(t) else split)(t) if t else [] for t in batch.column("text").to_pylist()])
             offsets = np.cumsum([0, *map(len, made)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(made), np.int32)))
