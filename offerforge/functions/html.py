@@ -15,7 +15,9 @@ characters that XML forbids removed.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import Column
@@ -263,16 +265,17 @@ def first_text_step(path: str) -> str:
     return "/".join(out) + "/text()[1]"
 
 
-def _unescape_all(texts):
-    import html as _html
-    return [None if t is None else _html.unescape(t) for t in texts]
+def element_texts(xml: Column, tag: str | None = None, classes: Iterable[str] = ()) -> Column:
+    """The text inside each element named ``tag`` or carrying one of ``classes`` as a whole
+    word, nested elements included, in document order (null stays null)."""
+    wanted = frozenset(classes)
 
+    def texts(page: str) -> list[str]:
+        return ["".join(e.itertext()) for e in ElementTree.fromstring(page).iter()
+                if e.tag == tag or wanted.intersection(e.get("class", "").split())]
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _unescape_udf(arrays: pd.Series) -> pd.Series:
-    return arrays.map(lambda a: None if a is None else _unescape_all(list(a)))
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def texts_udf(pages: pd.Series) -> pd.Series:
+        return pages.map(texts, na_action="ignore")
 
-
-def unescape_html(texts: Column) -> Column:
-    """Decode HTML entities in every string of an array column."""
-    return _unescape_udf(texts)
+    return texts_udf(xml)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerforge.functions.text import strip
 from offerforge.functions.urls import canonical_url, fingerprint, origin, page_number, visit_id
-from offerforge.operators.filters import domain_match, rule_match
+from offerforge.operators.filters import filter_domains, filter_link_rules
 
 
 def seed_urls(start_urls: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def discover_frontier(links: DataFrame, rules: DataFrame, pages: DataFrame, visi
     Links are aggregated per (site, url) before the anti-join, so a URL that every page links
     to is one row by then; the known set is de-duplicated the same way.
     """
-    kept = links.filter(domain_match(rules, F.col("dst")) & rule_match(rules, F.col("dst")))
+    kept = filter_link_rules(filter_domains(links, rules), rules)
     kept = kept.select("site", canonical_url(F.col("dst")).alias("url"), "page_id", "fetched_at").dropDuplicates(
         ["site", "url", "page_id"])
     agg = kept.groupBy("site", "url").agg(

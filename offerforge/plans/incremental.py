@@ -1,16 +1,16 @@
 """Applying crawl runs to the catalog one run at a time, with a commit after each.
 
-Every run writes a new catalog version (``catalog/run=<id>``) and then a marker
-(``applied/run=<id>``).  A restarted job lists the markers, skips applied runs and continues
-from the newest committed version, so a stop at any point loses nothing and applies nothing
-twice; the catalog being read is never overwritten.
+Every run writes a new catalog version (``catalog/version=<n>``) and then a marker
+(``applied/run=<id>``); the number of markers names the current version.  Each call applies
+the runs that have no marker yet, those stored since the last call among them, and extracts
+only their pages.  What an interrupted call left without a marker is written anew, so a stop at
+any point loses nothing and applies nothing twice; the catalog being read is never overwritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from offerforge.operators import catalog as cat
 from offerforge.operators.history import collapse_history
@@ -43,60 +43,50 @@ def _run_histories(prepared: DataFrame) -> DataFrame:
             .withColumn("category_id", F.col("category_id.category_id")))
 
 
+def _new_ids(histories: DataFrame, current: DataFrame) -> DataFrame:
+    """Ids of the keys that ``current`` lacks, with the first run that has them.
+
+    They follow the highest id in (run, domain, link, category_id) order: the same numbering as
+    assigning ids run by run.
+    """
+    first = histories.groupBy(*CATALOG_KEY).agg(F.min("run_id").alias("first_run"))
+    first = first.join(current.select(*CATALOG_KEY).distinct(), CATALOG_KEY, "left_anti")
+    return number_rows(first, ["first_run", "domain", "link", "category_id"],
+                       F.lit(cat.max_id(current)).cast("bigint"), "id")
+
+
 def apply_runs_incremental(spark: SparkSession, folder: str, work: str | None = None,
                            stop_after: int | None = None) -> DataFrame:
-    """The catalog after applying every run in ascending order (see the module docstring).
+    """The catalog after applying every stored run that was not applied before, in ascending order.
 
-    ``work`` names the job's folder; pass the same folder to resume a stopped job.
-    ``stop_after`` applies at most that many runs in this call (a planned stop).
+    ``work`` names the job's folder; pass the same folder to resume a stopped job or to apply
+    runs that came later.  ``stop_after`` applies at most that many runs in this call.  A run
+    counts as complete once it is applied: pages added to it afterwards are not read.
     """
     work = work or new_work_dir(spark, "apply_runs_incremental")
-    runs_path = join_path(work, "survivors")
-    try:
-        prepared = spark.read.parquet(runs_path)
-    except AnalysisException:
-        offers = sinks.write_and_read(union_sites(read_pages(spark, folder)), join_path(work, "offers"))
-        sinks.write_table(survivors(offers), runs_path, ["run_id"])
-        prepared = spark.read.parquet(runs_path)
-    runs = sorted(int(r["run_id"]) for r in prepared.select("run_id").distinct().collect())
-    hist_path = join_path(work, "run_history")
-    try:
-        histories = spark.read.parquet(hist_path)
-    except AnalysisException:
-        # every run's net effect per key, computed in one pass and kept for restarts
-        sinks.write_table(_run_histories(prepared), hist_path, ["run_id"])
-        histories = spark.read.parquet(hist_path)
-    stored = cat.read_catalog(read_table(spark, folder, "catalog_rows"))
-    ids_path = join_path(work, "new_ids")
-    try:
-        planned = spark.read.parquet(ids_path)
-    except AnalysisException:
-        # A key first seen in run r gets the next ids after everything stored before r, in
-        # (domain, link, category_id) order: the same numbering as assigning ids run by run.
-        first_run = prepared.groupBy(*CATALOG_KEY).agg(F.min("run_id").alias("first_run"))
-        first_run = first_run.join(stored.select(*CATALOG_KEY).distinct(), CATALOG_KEY, "left_anti")
-        plan = number_rows(first_run, ["first_run", "domain", "link", "category_id"],
-                           F.lit(cat.max_id(stored)).cast("bigint"), "id")
-        sinks.write_table(plan, ids_path, ["first_run"])
-        planned = spark.read.parquet(ids_path)
     applied = _applied_runs(spark, work)
-    if applied:
-        current_path = join_path(work, "catalog", f"run={applied[-1]}")
-    else:
-        current_path = join_path(work, "catalog", "initial")
-        sinks.write_table(cat.with_ords(cat.output_rows(stored)), current_path)
-    done = 0
+    version = len(applied)
+
+    def catalog_path(n: int) -> str:
+        return join_path(work, "catalog", f"version={n}")
+
+    if not applied:
+        stored = cat.read_catalog(read_table(spark, folder, "catalog_rows"))
+        sinks.write_table(cat.with_ords(cat.output_rows(stored)), catalog_path(0))
+    pages = read_pages(spark, folder)
+    known = {row["run_id"] for row in pages.select("run_id").where("run_id IS NOT NULL").distinct().collect()}
+    runs = sorted(known.difference(applied))[:stop_after]
+    if runs:
+        step = join_path(work, f"from-version={version}")
+        offers = sinks.write_and_read(union_sites(pages.where(F.col("run_id").isin(runs))), join_path(step, "offers"))
+        # every run's net effect per key, computed in one pass
+        histories = sinks.write_and_read(_run_histories(survivors(offers)), join_path(step, "history"), ["run_id"])
+        ids = sinks.write_and_read(_new_ids(histories, spark.read.parquet(catalog_path(version))),
+                                   join_path(step, "new-ids"), ["first_run"])
     for run in runs:
-        if run in applied:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        current = spark.read.parquet(current_path)
-        batch = histories.filter(F.col("run_id") == run)
-        nxt = join_path(work, "catalog", f"run={run}")
-        new_ids = planned.filter(F.col("first_run") == run)
-        sinks.write_table(cat.apply_batch(current, batch, None, new_ids=new_ids), nxt)
+        current = spark.read.parquet(catalog_path(version))
+        batch, new_ids = histories.where(F.col("run_id") == run), ids.where(F.col("first_run") == run)
+        version += 1
+        sinks.write_table(cat.apply_batch(current, batch, None, new_ids=new_ids), catalog_path(version))
         _mark_applied(spark, work, run)
-        current_path = nxt
-        done += 1
-    return spark.read.parquet(current_path).select(*CATALOG_OUT_COLUMNS)
+    return spark.read.parquet(catalog_path(version)).select(*CATALOG_OUT_COLUMNS)

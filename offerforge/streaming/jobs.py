@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerforge.operators import catalog as cat
-from offerforge.operators.filters import domain_match, rule_match
+from offerforge.operators.filters import filter_domains, filter_link_rules
 from offerforge.operators.history import collapse_history
 from offerforge.operators.links import extract_links
 from offerforge.operators.offers import UNION_BRANCHES, extract_offers
@@ -112,7 +112,7 @@ def stream_frontier(spark: SparkSession, folder: str, work: str | None = None) -
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         links = extract_links(batch, extra=("fetched_at",))
-        links = links.filter(domain_match(rules, F.col("dst")) & rule_match(rules, F.col("dst")))
+        links = filter_link_rules(filter_domains(links, rules), rules)
         (links.select("site", canonical_url(F.col("dst")).alias("url"), "page_id", "fetched_at").distinct()
          .write.mode("overwrite").parquet(join_path(state, "links", f"batch={batch_id}")))
         (batch.select("site", canonical_url(F.col("url")).alias("url")).distinct()

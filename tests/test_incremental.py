@@ -2,16 +2,26 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from offerforge.plans import incremental, jobs
+from offerforge.sources.tables import read_table
 
 from .helpers import spark_rows
 
 
-def test_resume_after_stop_equals_one_pass(spark, sf0001):
+def test_stops_and_later_runs_equal_one_pass(spark, sf0001):
     full = spark_rows(incremental.apply_runs_incremental(spark, sf0001, work=tempfile.mkdtemp(prefix="offerforge-inc-")))
+    pages = read_table(spark, sf0001, "shop_pages")
+    runs = sorted(r.run_id for r in pages.select("run_id").distinct().collect())
+    early = tempfile.mkdtemp(prefix="offerforge-early-")
+    pages.where(F.col("run_id") <= runs[4]).write.parquet(f"{early}/shop_pages.parquet")
+    read_table(spark, sf0001, "catalog_rows").write.parquet(f"{early}/catalog_rows.parquet")
     work = tempfile.mkdtemp(prefix="offerforge-inc-")
-    incremental.apply_runs_incremental(spark, sf0001, work=work, stop_after=3)
-    incremental.apply_runs_incremental(spark, sf0001, work=work, stop_after=2)
+    # what a call that was stopped while it prepared would leave
+    pages.limit(1).write.parquet(f"{work}/from-version=0/offers")
+    incremental.apply_runs_incremental(spark, early, work=work, stop_after=3)
+    incremental.apply_runs_incremental(spark, early, work=work)
     resumed = spark_rows(incremental.apply_runs_incremental(spark, sf0001, work=work))
     again = spark_rows(incremental.apply_runs_incremental(spark, sf0001, work=work))  # every run already applied
     assert resumed == full
