@@ -19,35 +19,30 @@ def lines_of(text: Column | str) -> Column:
     return F.split(text, "\n", -1)
 
 
-def chunks_of(lines: Column, window: int, divisor: int) -> Column:
-    """The chunks of an array of lines: struct(first line, from 1; number of lines; hash) of each.
+def chunks_of(lines: Column) -> Column:
+    """Each two neighbouring lines with text: struct(first and last line, from 1; SHA-256) of each.
 
-    A line is marked where the hash of the last ``window`` line hashes is divisible by
-    ``divisor``; a chunk ends after a marked line that follows an unmarked one.  That depends on
-    those lines alone, so a passage gets the same boundaries wherever it stands, from its first
-    boundary on.  Only a text of one line has a chunk of one line.
+    Blank lines between the two belong to the chunk.  Chunks overlap by a line and depend on
+    their own lines alone, so a passage of two lines or more has the same ones wherever it stands.
     """
-    def cut(h: Column) -> Column:
-        rolling = lambda i: F.xxhash64(F.slice(h, F.greatest(F.lit(1), i - window + 1), F.least(F.lit(window), i)))
-        marks = F.transform(F.sequence(F.lit(1), F.size(h)), lambda i: F.pmod(rolling(i), F.lit(divisor)) == 0)
-        ends = let(marks, lambda m: F.filter(F.sequence(F.lit(1), F.size(h)), lambda i: (i == F.size(h)) | (
-            (i > 1) & (i < F.size(h) - 1) & F.get(m, i - 1) & ~F.get(m, i - 2))))
-        return let(ends, lambda e: F.transform(e, lambda end, k: let(
-            F.coalesce(F.get(e, k - 1), F.lit(0)),
-            lambda before: F.struct((before + 1).alias("first"), (end - before).alias("lines"),
-                                    F.xxhash64(F.slice(h, before + 1, end - before)).alias("hash")))))
+    def pairs(own: Column, full: Column) -> Column:
+        return F.transform(F.slice(full, 2, F.size(full)), lambda last, k: let(F.get(full, k), lambda first: F.struct(
+            first.alias("first"), last.alias("last"),
+            F.unhex(F.sha2(F.array_join(F.slice(own, first, last - first + 1), "\n").cast("binary"), 256)).alias("digest"))))
 
-    return let(F.transform(lines, lambda line: F.xxhash64(line)), cut)
+    return let(lines, lambda own: let(
+        F.filter(F.sequence(F.lit(1), F.size(own)), lambda i: F.get(own, i - 1).rlike(r"\S")), lambda full: pairs(own, full)))
 
 
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           window: int = 2, divisor: int = 2) -> DataFrame:
-    """``docs`` without the multi-line chunks that stand earlier in the corpus too.
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the multi-line passages that stand earlier in the corpus too.
 
-    Texts are cut into content-defined chunks of lines (see :func:`chunks_of`).  Of chunks with
-    the same text (candidates share a hash, then their bytes are compared), the one in the
-    document with the smallest id, and the first there, stays; the others go with their line
-    ends.  ``lines_removed`` (bigint) says how many lines went.  A text of one line always stays.
+    A passage is two or more lines with text, and the blank lines between them.  Its chunks (see
+    :func:`chunks_of`) are looked up by SHA-256, so every repeated passage is found, however short
+    and whatever stands around it.  Of equal chunks, the one in the document with the smallest
+    id, and the first there, stays; the lines of the others go with their line ends, unless they
+    overlap the first.  So the first copy of every line stays.  ``lines_removed`` (bigint) says
+    how many lines went.  A line that repeats without a neighbour stays.
 
     Null and empty texts stay as they are.  Rows that repeat both id and text count as one
     document and all keep the same text.  A null id counts as the smallest.  Other columns
@@ -57,35 +52,21 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     doc = ["_doc1", "_doc2"]  # 128 bits of id and text: never null, whatever the id's type
     keyed = docs.select(*columns, *(F.xxhash64(F.lit(i), F.col(id_col).isNull(), id_col, text_col).alias(c)
                                     for i, c in enumerate(doc)))
-    place = F.struct("_id", *doc, "first")
-    repeats = [F.min(place).alias("keep"), F.max(place).alias("last")]
-
-    chunks = stored(keyed.select(F.col(id_col).alias("_id"), *doc, F.inline(chunks_of(lines_of(text_col), window, divisor)))
-                    .where("lines > 1"), "line-chunks")
-    likely = chunks.groupBy("hash", "lines").agg(*repeats).where("keep != last").select("hash", "lines")
-    # one number for a chunk's place in its document: first line and number of lines
-    code = F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("lines")
-    likely = (chunks.join(likely, ["hash", "lines"]).groupBy(*doc)
-              .agg(F.collect_set(F.struct("first", "lines", "hash")).alias("_likely")))
-
-    passages = keyed.join(likely, doc).select(F.col(id_col).alias("_id"), *doc, F.inline(let(
-        lines_of(text_col),
-        lambda lines: F.transform("_likely", lambda c: F.struct(
-            c["first"].alias("first"), c["lines"].alias("lines"), c["hash"].alias("hash"),
-            F.array_join(F.slice(lines, c["first"], c["lines"]), "\n").alias("passage"))))))
-    same = passages.groupBy("hash", "passage").agg(*repeats).where("keep != last").drop("last")
-    removed = (passages.join(same, ["hash", "passage"]).where(place != F.col("keep")).groupBy(*doc)
-               .agg(F.collect_set(code).alias("_removed")))
+
+    chunks = stored(keyed.select(F.col(id_col).alias("_id"), *doc, F.inline_outer(chunks_of(lines_of(text_col))))
+                    .where("digest IS NOT NULL"), "line-chunks")
+    repeated = (chunks.groupBy("digest").agg(F.min(F.struct("_id", *doc, "first", "last")).alias("keep"), F.count(F.lit(1)).alias("copies"))
+                .where("copies > 1").select("digest", "keep"))
+    elsewhere = (F.col("_doc1") != F.col("keep._doc1")) | (F.col("_doc2") != F.col("keep._doc2"))
+    removed = (chunks.join(repeated, "digest").where(elsewhere | (F.col("first") > F.col("keep.last"))).groupBy(*doc)
+               .agg(F.collect_set(F.struct("first", "last")).alias("_removed"))
+               .withColumn("_removed", F.array_distinct(F.flatten(F.transform("_removed", lambda c: F.sequence(c["first"], c["last"]))))))
 
     def without(lines: Column) -> Column:
-        codes = F.transform(chunks_of(lines, window, divisor),
-                            lambda c: F.shiftleft(c["first"].cast("bigint"), 32) + c["lines"])
-        left = F.transform(F.array_except(codes, F.col("_removed")), lambda c: F.slice(
-            lines, F.shiftright(c, 32).cast("int"), c.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))
-        return F.array_join(F.flatten(left), "\n")
+        left = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_removed"))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i - 1)), "\n")
 
-    gone = F.aggregate("_removed", F.lit(0).cast("bigint"), lambda n, c: n + c.bitwiseAND(F.lit(0xFFFFFFFF)))
     return (keyed.join(removed, doc, "left")
             .withColumn(text_col, F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(let(lines_of(text_col), without)))
-            .withColumn("lines_removed", F.coalesce(gone, F.lit(0).cast("bigint")))
+            .withColumn("lines_removed", F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).cast("bigint"))
             .select(*columns, "lines_removed"))

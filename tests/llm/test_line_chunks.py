@@ -31,5 +31,24 @@ def test_first_copy_inside_one_document_stays(spark):
     assert left[:12] == passage and len(left) < 30
 
 
+def test_short_passages_go_whatever_stands_around_them(spark):
+    rows, expected = [], {}
+    for n in range(2, 7):
+        for k in range(20):
+            before, after = lines(f"before {n} {k}", k % 5), lines(f"after {n} {k}", k % 4)
+            passage = lines(f"shared {n}", n)
+            rows.append((100 * n + k, "\n".join(before + passage + after)))
+            expected[100 * n + k] = ("\n".join(before + after if k else passage), n if k else 0)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    assert {r.doc_id: (r.text, r.lines_removed) for r in remove_repeated_chunks(docs).collect()} == expected
+
+
+def test_blank_lines_make_no_passage(spark):
+    texts = ["a\n\n\nb", "c\n\n\nd", "x\na\n\n\nb\ny", "a\n\n", "same\nsame\nsame", "e\n\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()}
+    assert found == dict(enumerate(texts)) | {2: "x\ny"}
+
+
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id string, text string")).count() == 0
