@@ -19,7 +19,7 @@ WORDS = 5
 #: Links need at least this share, in hundredths, of the shingles of both documents in common.
 PERCENT = 75
 #: Signatures of a set; smaller sets than SMALL have one for each shingle.
-SIGNATURES, SMALL = 48, 32
+SIGNATURES, SMALL = 96, 32
 #: Candidates share a signature and one of this many that follow it.
 FOLLOWING = 4
 #: Documents of one candidate group that are compared in one step; larger groups are split into tiles.
@@ -96,15 +96,16 @@ def hashed_sets(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
-    """PartEnum signatures of a set: sets similar enough share at least one.
+    """PartEnum signatures of a set: sets similar enough share some that stand close together.
 
     Sizes fall into bands from each power of two to the next.  For a band, all possible shingles
     are split into parts by hash, so many that two similar sets of that band differ in only some
     of the parts; a signature is the content of one part.  Sets in reach of the next band get
     its signatures too.  Parts are taken until ``SIGNATURES`` are looked at: each is equal and not
-    empty in both sets of a similar pair with a chance of 0.3 or more, so one pair in 10**7, at
-    the very threshold, shares none.  For sets under ``SMALL``, each shingle is a part of its
-    own, and a similar pair always shares one.
+    empty in both sets of a similar pair with a chance of 0.3 or more, so at most one pair in
+    10**7, at the very threshold, has no two in common within ``FOLLOWING`` places, as
+    :func:`likely_links` asks.  For sets under ``SMALL``, each shingle is a part of its own, and
+    similar sets that differ always have two.
     """
     size = len(shingles)
     if not size:
@@ -225,7 +226,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def likely_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that join all sets (id, keys) with two neighbouring signatures in common.
 
-    Similar sets share at least a dozen signatures as a rule; sets that have only a common
+    Similar sets share at least two dozen signatures as a rule; sets that have only a common
     passage may share one by chance.  So signatures that others have too are combined with each
     of the ``FOLLOWING`` next ones of the same set.
     """

@@ -3,8 +3,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+
 from offerforge.llm.components import components
-from offerforge.llm.jaccard import near_duplicates
+from offerforge.llm.jaccard import likely_links, near_duplicates, signatures
 
 
 def brute_force(texts):
@@ -58,6 +60,18 @@ def test_stored_documents_equal_brute_force(spark, sf001):
     assert found(docs) == brute_force({r.doc_id: r.text for r in docs.select("doc_id", "text").collect()})
 
 
+def test_pairs_at_the_threshold_are_candidates_when_others_share_their_signatures(spark):
+    rows, pairs = [], set()
+    for n, seed in enumerate([64605, *range(200)]):  # the first has few neighbouring signatures in common
+        both = np.random.default_rng(seed).integers(0, 1 << 64, 510, np.uint64)
+        keys = [signatures(np.sort(x)).view(np.int64).tolist() for x in (both[:383], both)]
+        pairs.add((2 * n, 2 * n + 1))
+        rows += [(2 * n + i, k) for i, k in enumerate(keys)]
+        rows += [(10_000 + len(rows) + i, [k]) for i, k in enumerate({*keys[0], *keys[1]})]
+    links = likely_links(spark.createDataFrame(rows, "id bigint, keys array<bigint>"))
+    assert {tuple(x) for x in links.collect()} == pairs
+
+
 def test_repeated_and_null_ids(spark):
     docs = spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "a b"), (2, "A B"), (None, None)], "doc_id bigint, text string")
     rows = near_duplicates(docs).collect()
