@@ -8,6 +8,7 @@ place in it.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -156,6 +157,9 @@ def read_archives(index: DataFrame, path: str) -> DataFrame:
     Only their frames are read.  Gives page_id, url, record_type (response or revisit),
     payload (null for revisits), payload_bytes and payload_digest (hex SHA-256; both of the full
     payload, also for revisits) and refers_to (the response's page_id for revisits).
+
+    Length and digest of a response are those of the payload as read; a ValueError is raised if
+    its record states others.  A revisit has no payload, so its record's statements are given.
     """
     folder = join_path(path, "warc")
 
@@ -175,9 +179,13 @@ def read_archives(index: DataFrame, path: str) -> DataFrame:
                     head, block, _ = parse(data, place)
                     http, _, body = block.partition(b"\r\n\r\n")
                     revisit = head["WARC-Type"] == "revisit"
+                    length, digest = int(http.rpartition(b"Content-Length: ")[2]), head["WARC-Payload-Digest"].removeprefix("sha256:")
+                    if not revisit:
+                        stated, (length, digest) = (length, digest), (len(body), hashlib.sha256(body).hexdigest())
+                        if stated != (length, digest):
+                            raise ValueError(f"damaged payload of {head['WARC-Record-ID']} in {name}, frame {frame}")
                     rows.append((page_of(head["WARC-Record-ID"]), head.get("WARC-Target-URI"), head["WARC-Type"], None if revisit else body,
-                                 int(http.rpartition(b"Content-Length: ")[2]), head["WARC-Payload-Digest"].removeprefix("sha256:"),
-                                 page_of(head["WARC-Refers-To"]) if revisit else None))
+                                 length, digest, page_of(head["WARC-Refers-To"]) if revisit else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     frames = index.groupBy("file", "frame", "frame_bytes").agg(F.array_sort(F.collect_list("place")).alias("places"))

@@ -2,8 +2,10 @@ import hashlib
 import io
 
 import pyarrow.fs
+import pytest
 import zstandard
 
+from offerforge.llm import archives
 from offerforge.llm.archives import archive_index, parse, read_archives, seek_table, write_archives
 from offerforge.llm.tasks import open_store
 from offerforge.session import new_work_dir
@@ -46,6 +48,22 @@ def test_round_trip_with_revisits(spark):
     assert whole == len(html)
 
 
+@pytest.mark.parametrize("damaged", ["<p>other</p>", "<p>longer page</p>"])
+def test_damaged_payloads_are_errors(spark, monkeypatch, damaged):
+    # the damage is made up for this test: each record is written with a payload that its headers don't describe
+    path = new_work_dir(spark, "test-archives")
+    whole = archives.record
+
+    def record(page_id, url, payload, *stated):
+        return whole(page_id, url, damaged.encode(), *stated)
+
+    with monkeypatch.context() as changed:
+        changed.setattr(archives, "record", record)
+        write_archives(spark.createDataFrame([(1, "https://a.example/", "<p>whole</p>")], "page_id bigint, url string, html string"), path)
+    with pytest.raises(Exception, match="damaged payload of <urn:page:1>"):
+        read_archives(archive_index(spark, path), path).collect()
+
+
 def test_no_pages(spark):
     path = new_work_dir(spark, "test-archives")
     write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
