@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerforge.llm import archives, bpe, jaccard, language, line_chunks, near_vectors, packing, records, sharding, vector_search
+from offerforge.llm import (archives, bpe, complement_packing, filter_audit, jaccard, language, line_chunks, near_vectors, packing, records,
+                            sharding, vector_search)
 from offerforge.llm.tokens import tokenizer_path
 from offerforge.session import new_work_dir, table_path
 
@@ -86,3 +87,17 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors linked to others of their label by a cosine of at least 0.98."""
     return near_vectors.near_duplicates(spark.read.parquet(table_path(folder, "embeddings")), threshold=0.98)
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of at most 2048 tokens, cutting only those that are longer."""
+    pieces = complement_packing.pack(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, for each language and with the good and toxic documents lost."""
+    labels = spark.read.parquet(table_path(folder, "labels")).groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    flags = filter_audit.failed_text_filters(documents(spark, folder).select("doc_id", "text", "lang")).join(labels, "doc_id", "left")
+    return filter_audit.audit(flags, list(filter_audit.TEXT_FILTERS), "lang", ["good", "toxic"])
