@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 
+from offerforge.llm import jaccard
 from offerforge.llm.components import components
-from offerforge.llm.jaccard import likely_links, near_duplicates, signatures
+from offerforge.llm.jaccard import near_duplicates, rare_links, signatures
 
 
 def brute_force(texts):
@@ -60,16 +61,35 @@ def test_stored_documents_equal_brute_force(spark, sf001):
     assert found(docs) == brute_force({r.doc_id: r.text for r in docs.select("doc_id", "text").collect()})
 
 
-def test_pairs_at_the_threshold_are_candidates_when_others_share_their_signatures(spark):
-    rows, pairs = [], set()
-    for n, seed in enumerate([64605, *range(200)]):  # the first has few neighbouring signatures in common
-        both = np.random.default_rng(seed).integers(0, 1 << 64, 510, np.uint64)
-        keys = [signatures(np.sort(x)).view(np.int64).tolist() for x in (both[:383], both)]
-        pairs.add((2 * n, 2 * n + 1))
-        rows += [(2 * n + i, k) for i, k in enumerate(keys)]
-        rows += [(10_000 + len(rows) + i, [k]) for i, k in enumerate({*keys[0], *keys[1]})]
-    links = likely_links(spark.createDataFrame(rows, "id bigint, keys array<bigint>"))
-    assert {tuple(x) for x in links.collect()} == pairs
+def test_pairs_at_the_threshold_share_signatures():
+    for seed in range(3000):
+        r = np.random.default_rng(seed)
+        both = r.integers(0, 1 << 64, int(r.choice([44, 63, 127, 255, 510, 1020])), np.uint64)
+        part = both[:-(-3 * len(both) // 4)]
+        assert len(np.intersect1d(signatures(np.sort(part)), signatures(np.sort(both)))) > 1
+
+
+def test_a_passage_in_all_documents_makes_no_group(spark):
+    r = np.random.default_rng(1)
+    passage = r.integers(0, 1 << 62, 150)
+    rows = [(i, np.concatenate([passage, r.integers(0, 1 << 62, 100)]).tolist()) for i in range(300)]
+    rows += [(1000 + i, rows[i][1][:-20]) for i in range(30)]
+    links = rare_links(spark.createDataFrame(rows, "id bigint, shingles array<bigint>"))
+    assert {tuple(x) for x in links.collect()} == {(i, 1000 + i) for i in range(30)}
+
+
+def test_groups_of_many_tiles_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 16)
+    monkeypatch.setattr(jaccard, "SHARED", 3)
+    r = random.Random(3)
+    texts, text = {}, [f"w{i}" for i in range(80)]
+    for i in range(300):  # each text differs from the one before in a word: a long chain of links
+        if i % 60 == 0:
+            text = [f"w{k}" for k in range(40)] + [f"v{i}-{k}" for k in range(60)]
+        text[r.randrange(100)] = f"x{i}"
+        texts[i] = " ".join(text)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert found(docs) == brute_force(texts)
 
 
 def test_repeated_and_null_ids(spark):
