@@ -124,6 +124,23 @@ def assign_ids(new_keys: DataFrame, start: int) -> DataFrame:
     return number_rows(new_keys, ["domain", "link", "category_id"], F.lit(start).cast("bigint"), "id")
 
 
+def merge_catalog(catalog: DataFrame) -> DataFrame:
+    """One row per catalog key of a typed catalog (``read_catalog``), with the ids it takes the place of.
+
+    Descriptive fields come from the row with the smallest id; price, old price and stock from
+    the one updated last, even when null; creation is the earliest and update the latest time.
+    ``merged_ids`` are the key's other ids in ascending order.  A key stored once keeps its values, so
+    merging again changes nothing.
+    """
+    latest = ["price", "old_price", "in_stock"]
+    plain = [c for c in catalog.columns if c not in (*CATALOG_KEY, *latest, "created_at", "updated_at", "merged_ids")]
+    merged = catalog.groupBy(*CATALOG_KEY).agg(
+        F.min_by(F.struct(*plain), "id").alias("_first"), F.max_by(F.struct(*latest), F.struct("updated_at", "id")).alias("_last"),
+        F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at"), F.array_sort(F.collect_list("id")).alias("_ids"))
+    return merged.select(*CATALOG_KEY, "_first.*", "_last.*", "created_at", "updated_at", F.expr("slice(_ids, 2, size(_ids))").alias("merged_ids")).select(
+        *(c for c in catalog.columns if c != "merged_ids"), "merged_ids")
+
+
 # -- upsert -----------------------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerforge.functions.html import tidy_html, xp_all
+from offerforge.sources.tables import with_bodies
 
 REVIEW_URL = r"^(.*)/reviews\?page=([0-9]+)$"
 REVIEW_TEXTS = ("//*[@id='reviews']//section/div[2]//*[@style='margin-top: 16px;']/div//*[@dir='ltr']/text()")
@@ -56,7 +57,7 @@ def lodging_listings(pages: DataFrame) -> DataFrame:
     rooms = pages.filter((F.col("site") == "nhanghi") & (F.col("kind") == "detail")
                          & F.col("status").between(200, 299) & ~F.col("url").contains("/reviews"))
     order = F.struct(F.col("fetched_at").isNotNull(), "fetched_at", "page_id")
-    latest = rooms.groupBy("url").agg(F.max_by("body", order).alias("body"))
+    latest = with_bodies(rooms.groupBy("url").agg(F.max_by("page_id", order).alias("page_id")), rooms)
     xml = tidy_html(F.col("body"))
     r = latest.select("url", xml.alias("_xml"))
     x = F.col("_xml")

@@ -150,3 +150,31 @@ def storefront_payload_basic(offers: DataFrame, category: int = BASIC_CATEGORY)
     ))
     return o.select("page_id", "pos", "name", "external_url", "regular_price", "category_ids", "tag_names",
                     F.col("_description").alias("description"), "meta", payload.alias("payload"))
+
+
+#: Columns of an offer that the storefront shows.
+SHOWN = ["title", "description", "price", "old_price", "variants", "specs", "images", "brand", "shop", "rating", "in_stock"]
+
+
+def publishing_plan(offers: DataFrame) -> DataFrame:
+    """What each site's latest run changes in the storefront: one row per offer of that run.
+
+    ``offers`` has one offer for each run, site and link.  The storefront holds a product (site,
+    link) as the latest earlier run gave it.  ``action`` is ``create`` for a product that it lacks,
+    ``update`` when a shown column differs (``changed`` names them) and else ``none``.  Null equals only null.
+
+    A product's runs are reduced to two offers by an aggregation, so a product that every run
+    has is no hot task.
+    """
+    latest = offers.groupBy("site").agg(F.max("run_id").alias("_latest"))  # one row per site
+    now = F.col("run_id") == F.col("_latest")
+    both = (offers.join(small_side(latest), "site").groupBy("site", "link").agg(
+        F.max_by(F.struct("page_id", "pos", *SHOWN), F.when(now, F.col("run_id"))).alias("now"),
+        F.max_by(F.struct("run_id", *SHOWN), F.when(~now, F.col("run_id"))).alias("held"),
+        F.bool_or(now).alias("seen")).where("seen"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in SHOWN)))
+    held = F.col("held.run_id").isNotNull()
+    changed = F.when(held, differing).otherwise(F.array().cast("array<string>"))
+    return both.select("site", "link", "now.page_id", "now.pos",
+                       F.when(~held, "create").when(F.size(changed) > 0, "update").otherwise("none").alias("action"),
+                       changed.alias("changed"), F.col("held.run_id").alias("published_run"))

@@ -8,7 +8,7 @@ once and read back, so the costly extraction runs once per job however many outp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerforge.operators import catalog as cat
@@ -23,7 +23,7 @@ from offerforge.operators.quality import (
     reject_malformed,
     validate,
 )
-from offerforge.schemas import OFFER_COLUMNS
+from offerforge.schemas import OFFER_COLUMNS, OFFERS
 from offerforge.session import join_path, new_work_dir
 from offerforge.sources import sinks
 from offerforge.sources.tables import read_pages, read_table
@@ -116,6 +116,32 @@ def all_rejects(pages: DataFrame, offers: DataFrame, results: DataFrame | None =
             .unionByName(rejected_offers(offers, pages)).select(*REJECT_COLUMNS))
 
 
+def newest_survivors(spark: SparkSession, pages: DataFrame, work: str, branch: str | None = None, per_site: bool = True) -> DataFrame:
+    """Surviving offers of the latest run that has any: each site's own, or one run for all sites.
+
+    Runs are extracted newest first.  Only where no offer survives do older ones follow, twice as
+    many each time, so a site that hasn't worked for long takes few steps.
+    """
+    keys = ["site", "run_id"] if per_site else ["run_id"]
+    age = F.row_number().over(Window.partitionBy(*keys[:-1]).orderBy(F.desc("run_id")))
+    runs = pages.where("run_id IS NOT NULL").select(*keys).distinct()  # runs are days, so this is a short list
+    runs = sinks.write_and_read(runs.withColumn("age", age), join_path(work, "runs"))
+    found, tried, step = spark.createDataFrame([], OFFERS).select(*OFFER_COLUMNS), 0, 1
+    while True:
+        chosen = runs.where(F.col("age").between(tried + 1, tried + step))
+        if per_site:
+            chosen = chosen.join(found.select("site").distinct(), "site", "left_anti")
+        ids = [r[0] for r in chosen.select("run_id").distinct().collect()]
+        if not ids or not per_site and not found.isEmpty():
+            return found
+        own = pages.where(F.col("run_id").isin(ids)).join(F.broadcast(chosen.select(*keys)), keys, "left_semi")
+        kept = survivors(materialized_offers(spark, own, join_path(work, f"runs-{tried + 1}"), branch))
+        newest = kept.groupBy(*keys[:-1]).agg(F.max("run_id").alias("run_id"))
+        kept = kept.join(F.broadcast(newest), keys, "left_semi").select(*OFFER_COLUMNS)
+        found = found.unionByName(sinks.write_and_read(kept, join_path(work, f"kept-{tried + 1}")))
+        tried, step = tried + step, 2 * step
+
+
 def latest_run_links(kept: DataFrame) -> DataFrame:
     """Per site, the surviving offers' links of its latest run."""
     latest = kept.groupBy("site").agg(F.max("run_id").alias("run_id"))  # one row per site
@@ -139,17 +165,17 @@ def crawl_all_sites(spark: SparkSession, folder: str, work: str | None = None) -
 
 def crawl_one_site(spark: SparkSession, folder: str, site: str = "phonebay", work: str | None = None) -> DataFrame:
     """One spider run: the site's pages of its latest run to validated, deduplicated offers.
-    Writes the run's link list (replacing the site's previous one) and its rejects."""
+
+    Writes the run's link list (replacing the site's previous one) and everything that it set
+    aside.  Older runs are not extracted.
+    """
     work = work or new_work_dir(spark, f"crawl_{site}")
     pages = read_pages(spark, folder).filter(F.col("site") == site)
-    offers = materialized_offers(spark, pages, work, branch=site)
-    v = validate(offers)
-    kept = v.filter(F.col("reason").isNull()).drop("reason")
-    run = kept.agg(F.max("run_id")).first()[0]
-    run_offers = offers.filter(F.col("run_id") == F.lit(run))
-    sinks.write_table(rejected_offers(run_offers, pages), join_path(work, "rejects"))
-    out = dedupe_offers(kept.filter(F.col("run_id") == F.lit(run))).select(*OFFER_COLUMNS)
-    out = sinks.write_and_read(out, join_path(work, "offers_run"))
+    out = newest_survivors(spark, pages, work, branch=site)
+    run = out.agg(F.max("run_id")).first()[0]
+    of_run = pages.filter(F.col("run_id") == F.lit(run))
+    offers = materialized_offers(spark, of_run, join_path(work, "run"), branch=site)
+    sinks.write_table(all_rejects(of_run, offers), join_path(work, "rejects"))
     sinks.write_link_lists(out.select("site", "link"), join_path(work, "links"))
     return out
 

@@ -1,14 +1,18 @@
 """Applying crawl runs to the catalog one run at a time, with a commit after each.
 
-Every run writes a new catalog version (``catalog/version=<n>``) and then a marker
-(``applied/run=<id>``); the number of markers names the current version.  Each call applies
-the runs that have no marker yet, those stored since the last call among them, and extracts
-only their pages.  What an interrupted call left without a marker is written anew, so a stop at
-any point loses nothing and applies nothing twice; the catalog being read is never overwritten.
+The catalog lies in buckets by key (:class:`~offerforge.sources.buckets.BucketTable`).  A run
+rewrites the buckets of its offers and commits them as a new version, which also notes what was
+applied: per run, the number and a checksum of its stored pages and where its offers' net effect
+lies.  A stop at any point therefore loses nothing and applies nothing twice.
+
+Pages can arrive for a run that is already applied, or for one before it.  The notes then don't
+fit the run, and the products that it saw are computed anew from the net effects of all runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,75 +22,114 @@ from offerforge.operators.ids import number_rows
 from offerforge.operators.offers import union_sites
 from offerforge.plans.crawl import survivors
 from offerforge.schemas import CATALOG_KEY, CATALOG_OUT_COLUMNS
-from offerforge.session import join_path, list_numbered, new_work_dir
+from offerforge.session import join_path, new_work_dir
 from offerforge.sources import sinks
+from offerforge.sources.buckets import BucketTable
 from offerforge.sources.tables import read_pages, read_table
 
+#: Columns of a run's net effect per key that the catalog takes over.
+EFFECT = ["title", "price", "old_price", "in_stock", "created_at", "updated_at", "first_ord", "last_ord"]
 
-def _applied_runs(spark: SparkSession, work: str) -> list[int]:
-    """Runs whose catalog version is committed (a marker folder per run)."""
-    return list_numbered(spark, join_path(work, "applied"), "run")
 
+def run_contents(pages: DataFrame) -> dict[str, list[int]]:
+    """Per run, the number of its stored pages and a checksum that doesn't depend on their order.
 
-def _mark_applied(spark: SparkSession, work: str, run: int) -> None:
-    """Record a run as applied, after its catalog version is written."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(join_path(work, "applied", f"run={run}"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(path)
+    Runs are days, so this is a short list however many pages they have.
+    """
+    sums = (pages.where("run_id IS NOT NULL").select("run_id", "page_id").distinct().groupBy("run_id")
+            .agg(F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page_id")).alias("checksum")))
+    return {str(r["run_id"]): [r["pages"], r["checksum"]] for r in sums.collect()}
 
 
 def _run_histories(prepared: DataFrame) -> DataFrame:
     """``collapse_history`` of each run separately: key plus run_id."""
     return (collapse_history(prepared.withColumn("category_id", F.struct("run_id", "category_id")))
             .withColumn("run_id", F.col("category_id.run_id"))
-            .withColumn("category_id", F.col("category_id.category_id")))
+            .withColumn("category_id", F.col("category_id.category_id")).select("run_id", *CATALOG_KEY, *EFFECT))
 
 
-def _new_ids(histories: DataFrame, current: DataFrame) -> DataFrame:
+def merge_runs(histories: DataFrame) -> DataFrame:
+    """The net effect of several runs, as if they were applied one after the other.
+
+    Title and creation come from the first run that has the key, prices and stock from the latest offer.
+    """
+    first = F.min_by(F.struct("title", "created_at", "first_ord"), F.struct("run_id", "first_ord"))
+    last = F.max_by(F.struct("price", "old_price", "in_stock", "updated_at", "last_ord"), "last_ord")
+    return histories.groupBy(*CATALOG_KEY).agg(first.alias("_f"), last.alias("_l")).select(*CATALOG_KEY, "_f.*", "_l.*")
+
+
+def _new_ids(histories: DataFrame, current: DataFrame, last_id: int) -> DataFrame:
     """Ids of the keys that ``current`` lacks, with the first run that has them.
 
-    They follow the highest id in (run, domain, link, category_id) order: the same numbering as
+    They follow ``last_id`` in (run, domain, link, category_id) order: the same numbering as
     assigning ids run by run.
     """
     first = histories.groupBy(*CATALOG_KEY).agg(F.min("run_id").alias("first_run"))
     first = first.join(current.select(*CATALOG_KEY).distinct(), CATALOG_KEY, "left_anti")
-    return number_rows(first, ["first_run", "domain", "link", "category_id"],
-                       F.lit(cat.max_id(current)).cast("bigint"), "id")
+    return number_rows(first, ["first_run", "domain", "link", "category_id"], F.lit(last_id).cast("bigint"), "id")
 
 
 def apply_runs_incremental(spark: SparkSession, folder: str, work: str | None = None,
-                           stop_after: int | None = None) -> DataFrame:
+                           stop_after: int | None = None, buckets: int | None = None) -> DataFrame:
     """The catalog after applying every stored run that was not applied before, in ascending order.
 
-    ``work`` names the job's folder; pass the same folder to resume a stopped job or to apply
-    runs that came later.  ``stop_after`` applies at most that many runs in this call.  A run
-    counts as complete once it is applied: pages added to it afterwards are not read.
+    ``work`` names the job's folder; pass the same folder to resume a stopped job, to apply runs
+    that came later, or pages that came late for an applied run.  ``stop_after`` applies at most
+    that many new runs in this call.  After late pages the catalog is what one pass over all
+    pages gives, but for the numbering of new products: ids given once stay.
     """
     work = work or new_work_dir(spark, "apply_runs_incremental")
-    applied = _applied_runs(spark, work)
-    version = len(applied)
-
-    def catalog_path(n: int) -> str:
-        return join_path(work, "catalog", f"version={n}")
-
-    if not applied:
-        stored = cat.read_catalog(read_table(spark, folder, "catalog_rows"))
-        sinks.write_table(cat.with_ords(cat.output_rows(stored)), catalog_path(0))
+    table = BucketTable(spark, join_path(work, "catalog"), CATALOG_KEY)
+    if table.version() is None:
+        stored = cat.with_ords(cat.output_rows(cat.read_catalog(read_table(spark, folder, "catalog_rows"))))
+        table.commit(stored, 0, buckets=buckets, notes=lambda rows: {"last_id": cat.max_id(rows), "runs": {}})
+    notes = table.version()["notes"]
     pages = read_pages(spark, folder)
-    known = {row["run_id"] for row in pages.select("run_id").where("run_id IS NOT NULL").distinct().collect()}
-    runs = sorted(known.difference(applied))[:stop_after]
-    if runs:
-        step = join_path(work, f"from-version={version}")
-        offers = sinks.write_and_read(union_sites(pages.where(F.col("run_id").isin(runs))), join_path(step, "offers"))
+    contents = run_contents(read_table(spark, folder, "shop_pages"))
+    newest = max(map(int, notes["runs"]), default=-1)
+    late = [run for run, seen in contents.items() if int(run) <= newest and seen != notes["runs"].get(run, [])[:2]]
+    new = sorted((run for run in contents if int(run) > newest), key=int)[:stop_after]
+    if late or new:
+        step = join_path(work, f"step-{uuid.uuid4().hex[:12]}")
+        offers = sinks.write_and_read(union_sites(pages.where(F.col("run_id").isin([int(r) for r in late + new]))), join_path(step, "offers"))
         # every run's net effect per key, computed in one pass
-        histories = sinks.write_and_read(_run_histories(survivors(offers)), join_path(step, "history"), ["run_id"])
-        ids = sinks.write_and_read(_new_ids(histories, spark.read.parquet(catalog_path(version))),
+        histories = sinks.write_and_read(_run_histories(survivors(offers)), join_path(step, "effects"), ["run_id"])
+        applied = {run: [*contents[run], join_path(step, "effects")] for run in late + new}
+    if late:
+        _apply_late_pages(table, histories, notes, {run: applied[run] for run in late})
+    if new:
+        notes = table.version()["notes"]
+        ids = sinks.write_and_read(_new_ids(histories.where(F.col("run_id").isin([int(r) for r in new])), table.read(), notes["last_id"]),
                                    join_path(step, "new-ids"), ["first_run"])
-    for run in runs:
-        current = spark.read.parquet(catalog_path(version))
-        batch, new_ids = histories.where(F.col("run_id") == run), ids.where(F.col("first_run") == run)
-        version += 1
-        sinks.write_table(cat.apply_batch(current, batch, None, new_ids=new_ids), catalog_path(version))
-        _mark_applied(spark, work, run)
-    return spark.read.parquet(catalog_path(version)).select(*CATALOG_OUT_COLUMNS)
+    for run in new:
+        version = table.version()
+        batch, new_ids = histories.where(F.col("run_id") == int(run)), ids.where(F.col("first_run") == int(run))
+        touched, notes = table.touched(batch), version["notes"]
+        table.commit(cat.apply_batch(table.read(touched), batch, None, new_ids=new_ids), version["number"] + 1, touched,
+                     notes=lambda rows, run=run, notes=notes: {"last_id": max(notes["last_id"], cat.max_id(rows)), "runs": notes["runs"] | {run: applied[run]}})
+    return table.read().select(*CATALOG_OUT_COLUMNS)
+
+
+def _apply_late_pages(table: BucketTable, histories: DataFrame, notes: dict, late: dict[str, list]) -> None:
+    """Compute anew the products that the ``late`` runs saw, before or with the pages that came late."""
+    schema = histories.schema
+
+    def effects(runs: dict[str, list]) -> DataFrame:
+        out = histories.where("false")
+        for place in sorted({r[2] for r in runs.values()}):
+            own = [int(run) for run, r in runs.items() if r[2] == place]
+            out = out.unionByName(table.spark.read.schema(schema).parquet(place).where(F.col("run_id").isin(own)).select(histories.columns))
+        return out
+
+    before = {run: seen for run, seen in notes["runs"].items() if run in late}
+    keys = effects(before).unionByName(effects(late)).select(*CATALOG_KEY).distinct().checkpoint()
+    touched = table.touched(keys)
+    merged = merge_runs(effects(notes["runs"] | late).join(keys, CATALOG_KEY, "left_semi")).checkpoint()
+    current, first = table.read(touched), table.read(touched, number=0)
+    known = current.join(first.select("id"), "id", "left_anti").select(*CATALOG_KEY, "id")
+    lacking = merged.join(first, CATALOG_KEY, "left_anti").select(*CATALOG_KEY)
+    fresh = cat.assign_ids(lacking.join(known, CATALOG_KEY, "left_anti"), notes["last_id"]).select(*CATALOG_KEY, "id")
+    anew = cat.apply_batch(first.join(keys, CATALOG_KEY, "left_semi"), merged, None, new_ids=known.unionByName(fresh))
+    rows = current.join(keys, CATALOG_KEY, "left_anti").select(anew.columns).unionByName(anew)
+    table.commit(rows, table.version()["number"] + 1, touched,
+                 notes=lambda rows: {"last_id": max(notes["last_id"], cat.max_id(rows)), "runs": notes["runs"] | late})

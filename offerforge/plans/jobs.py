@@ -404,6 +404,17 @@ def publish_storefront(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_storefront(spark, folder)
 
 
+def sync_storefront(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that each site's latest run creates or updates in the storefront, or leaves as they are."""
+    return publish.sync_storefront(spark, folder)
+
+
+def merge_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored catalog with one row per product, written to a new place."""
+    stored = cat.read_catalog(read_table(spark, folder, "catalog_rows"))
+    return sinks.write_and_read(cat.merge_catalog(stored), join_path(new_work_dir(spark, "merge_catalog"), "catalog"))
+
+
 def lodging_listings(spark: SparkSession, folder: str) -> DataFrame:
     """One lodging record per stored room page, with its reviews."""
     return lodging.lodging_listings(read_pages(spark, folder))

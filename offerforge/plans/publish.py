@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from offerforge.operators import storefront as sf
 from offerforge.operators.history import dedupe_offers
-from offerforge.operators.offers import UNION_BRANCHES, extract_offers, union_sites
+from offerforge.operators.offers import union_sites
 from offerforge.operators.quality import kept_offers
-from offerforge.plans.crawl import latest_run_links, survivors
+from offerforge.plans.crawl import newest_survivors, survivors
 from offerforge.schemas import OFFER_COLUMNS
 from offerforge.session import join_path, new_work_dir
 from offerforge.sources import sinks
-from offerforge.sources.tables import read_pages, read_table
+from offerforge.sources.tables import read_pages, read_table, with_bodies
 
 
 def page_file_name(link):
@@ -27,11 +27,10 @@ def quarantine_imageless(spark: SparkSession, folder: str, work: str | None = No
     """Bodies of offers without images, saved partitioned by site under a name from the link.
     The offers themselves are not removed from any flow."""
     work = work or new_work_dir(spark, "quarantine_imageless")
-    offers = extract_offers(read_pages(spark, folder), UNION_BRANCHES, keep_body=True)
-    bare = offers.filter(F.col("images").isNull() | (F.size("images") == 0))
-    out = bare.select("page_id", "pos", "site", "link", page_file_name(F.col("link")).alias("file_name"),
-                      "body").dropDuplicates(["page_id", "pos"])
-    return sinks.write_and_read(out, join_path(work, "quarantine"), ["site"])
+    pages = read_pages(spark, folder)
+    bare = union_sites(pages).filter(F.col("images").isNull() | (F.size("images") == 0))
+    bare = sinks.write_and_read(bare.select("page_id", "pos", "site", "link", page_file_name(F.col("link")).alias("file_name")), join_path(work, "offers"))
+    return sinks.write_and_read(with_bodies(bare, pages), join_path(work, "quarantine"), ["site"])
 
 
 def export_catalog_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -51,7 +50,7 @@ def _survivors(spark: SparkSession, folder: str, work: str) -> DataFrame:
 def write_links(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Per site, the links of its latest run's surviving offers, written as plain text lists."""
     work = work or new_work_dir(spark, "write_links")
-    rows = sinks.write_and_read(latest_run_links(_survivors(spark, folder, work)), join_path(work, "latest"))
+    rows = newest_survivors(spark, read_pages(spark, folder), work).select("site", "link", "run_id")
     sinks.write_link_lists(rows, join_path(work, "links"))
     return rows
 
@@ -113,9 +112,7 @@ def publish_storefront(spark: SparkSession, folder: str, work: str | None = None
     """One run's surviving offers published: brand terms resolved or created (and written
     back first), then one JSON payload per offer written."""
     work = work or new_work_dir(spark, "publish_storefront")
-    kept = _survivors(spark, folder, work)
-    run = kept.agg(F.max("run_id")).first()[0]
-    offers = sinks.write_and_read(kept.filter(F.col("run_id") == F.lit(run)), join_path(work, "run_offers"))
+    offers = newest_survivors(spark, read_pages(spark, folder), work, per_site=False)
     terms = read_table(spark, folder, "shop_terms")
     brands = sf.brands_of(offers)
     cats = sinks.write_and_read(sf.resolve_categories(brands, terms), join_path(work, "categories"))
@@ -125,3 +122,18 @@ def publish_storefront(spark: SparkSession, folder: str, work: str | None = None
     out = sinks.write_and_read(payloads, join_path(work, "payloads"))
     out.select("payload").write.mode("overwrite").text(join_path(work, "payload_json"))
     return out
+
+
+def sync_storefront(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """What to create and what to update after each site's latest run; payloads only for those.
+
+    Brands get the ids of their stored categories and tags.
+    """
+    work = work or new_work_dir(spark, "sync_storefront")
+    kept = sinks.write_and_read(_survivors(spark, folder, work), join_path(work, "survivors"))
+    plan = sinks.write_and_read(sf.publishing_plan(kept), join_path(work, "plan"))
+    changes = kept.join(plan.where("action != 'none'").select("page_id", "pos", "action"), ["page_id", "pos"])
+    cats, tags = _stored_ids(read_table(spark, folder, "shop_terms"))
+    payloads = sf.storefront_payload(changes, cats, tags).select("page_id", "pos", "external_url", "payload")
+    sinks.write_table(payloads.join(changes.select("page_id", "pos", "action"), ["page_id", "pos"]), join_path(work, "payloads"), ["action"])
+    return plan

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerforge import schemas
+from offerforge.operators.joins import small_side
 from offerforge.session import table_path
 
 DECLARED = {
@@ -56,6 +57,17 @@ def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_pages(spark, folder).dropDuplicates(["page_id"])
 
 
+def with_bodies(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """``rows`` with the ``body`` of their page.
+
+    Jobs that need few bodies pick their pages on narrow columns first; only the bodies of
+    those pages then meet them in a shuffle.
+    """
+    wanted = small_side(rows.select("page_id").distinct())
+    bodies = pages.select("page_id", "body").join(wanted, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return rows.join(bodies, "page_id")
+
+
 def usable(pages: DataFrame) -> DataFrame:
     """Responses with a 2xx status."""
     return pages.filter(F.col("status").between(200, 299))

@@ -18,8 +18,9 @@ from offerforge.operators.links import extract_links
 from offerforge.operators.offers import UNION_BRANCHES, extract_offers
 from offerforge.operators.quality import validate
 from offerforge.functions.urls import canonical_url
-from offerforge.schemas import OFFER_COLUMNS, PAGES
+from offerforge.schemas import CATALOG_KEY, OFFER_COLUMNS, PAGES
 from offerforge.session import join_path, list_numbered, new_work_dir
+from offerforge.sources.buckets import BucketTable
 from offerforge.sources.tables import read_table
 
 
@@ -59,45 +60,67 @@ def stream_offers(spark: SparkSession, folder: str, work: str | None = None) ->
     return spark.read.parquet(join_path(work, "offers")).select(*OFFER_COLUMNS)
 
 
-def stream_dedupe(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Kept offers whose link was not yet seen in the same run and site; the seen-link state
-    lives in the checkpoint, unbounded for the run."""
+def first_of_link(kept: DataFrame, horizon: str | None = None) -> DataFrame:
+    """The first offer that a stream meets of each link in a run of a site.
+
+    Without a ``horizon`` every link seen stays in the state.  With one, such as ``"3 days"``, a link
+    is forgotten once the stream has reached offers fetched that much later, so the state holds no
+    more than the links of that time.  Offers that arrive later than the horizon are then dropped, as
+    nobody can tell any more whether they repeat.  An offer without a time counts as fetched when the day of its run
+    began.
+    """
+    keys = ["run_id", "site", "link"]
+    if horizon is None:
+        return kept.dropDuplicates(keys)
+    day = F.try_to_timestamp(F.col("run_id").cast("string"), F.lit("yyyyMMdd"))
+    timed = kept.withColumn("seen_at", F.coalesce("fetched_at", day)).withWatermark("seen_at", horizon)
+    return timed.dropDuplicatesWithinWatermark(keys).drop("seen_at")
+
+
+def stream_dedupe(spark: SparkSession, folder: str, work: str | None = None, horizon: str | None = None) -> DataFrame:
+    """Kept offers whose link was not yet seen in the same run and site.
+
+    The links seen are state in the checkpoint, for ever or for a ``horizon`` (see
+    :func:`first_of_link`).
+    """
     work = work or new_work_dir(spark, "stream_dedupe")
     offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES))
     kept = offers.filter(F.col("reason").isNull()).select("run_id", "site", "link", "page_id", "pos", "price",
                                                           "fetched_at")
-    first = kept.dropDuplicates(["run_id", "site", "link"])
-    w = (first.writeStream.format("parquet").outputMode("append")
+    w = (first_of_link(kept, horizon).writeStream.format("parquet").outputMode("append")
          .option("path", join_path(work, "offers")))
     _run(w, join_path(work, "checkpoint"))
     return spark.read.parquet(join_path(work, "offers"))
 
 
-def stream_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The catalog kept current batch by batch from validated offers; each batch's catalog is
-    written to ``catalog/batch=<id>`` from the previous batch's."""
+def stream_upsert(spark: SparkSession, folder: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
+    """The catalog kept current batch by batch from validated offers.
+
+    The catalog lies in buckets by key.  A batch reads and rewrites only those that its offers
+    touch, and commits them as a version of its own, so a batch that a restart repeats is known
+    to be applied.
+    """
     work = work or new_work_dir(spark, "stream_upsert")
     offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES))
     kept = offers.filter(F.col("reason").isNull()).drop("reason")
-    versions = join_path(work, "catalog")
-    if not list_numbered(spark, versions, "batch"):
-        stored = cat.read_catalog(read_table(spark, folder, "catalog_rows"))
-        cat.with_ords(cat.output_rows(stored)).write.mode("overwrite").parquet(join_path(versions, "batch=-1"))
-
-    def previous(batch_id: int) -> str:
-        older = [b for b in list_numbered(spark, versions, "batch") if b < batch_id]
-        return join_path(versions, f"batch={older[-1]}")
+    table = BucketTable(spark, join_path(work, "catalog"), CATALOG_KEY)
+    if table.version() is None:
+        stored = cat.with_ords(cat.output_rows(cat.read_catalog(read_table(spark, folder, "catalog_rows"))))
+        table.commit(stored, 0, buckets=buckets, notes=lambda rows: {"last_id": cat.max_id(rows)})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.parquet(previous(batch_id))
-        history = collapse_history(batch.dropDuplicates(["page_id", "pos"]))
-        nxt = cat.apply_batch(current, history, cat.max_id(current), refresh_first=True)
-        nxt.write.mode("overwrite").parquet(join_path(work, "catalog", f"batch={batch_id}"))
+        version = table.version()
+        if version["number"] > batch_id:
+            return
+        history = collapse_history(batch.dropDuplicates(["page_id", "pos"])).persist()
+        touched, last = table.touched(history), version["notes"]["last_id"]
+        changed = cat.apply_batch(table.read(touched), history, last, refresh_first=True)
+        table.commit(changed, batch_id + 1, touched, notes=lambda rows: {"last_id": max(last, cat.max_id(rows))})
+        history.unpersist()
 
     _run(kept.writeStream.foreachBatch(sink), join_path(work, "checkpoint"))
-    final = join_path(versions, f"batch={list_numbered(spark, versions, 'batch')[-1]}")
-    return spark.read.parquet(final).select("category_id", "domain", "link", "id", "title", "price", "old_price",
-                                            "in_stock", "status", "created_at", "updated_at")
+    return table.read().select("category_id", "domain", "link", "id", "title", "price", "old_price",
+                               "in_stock", "status", "created_at", "updated_at")
 
 
 def stream_frontier(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ def test_stops_and_later_runs_equal_one_pass(spark, sf0001):
     pages.where(F.col("run_id") <= runs[4]).write.parquet(f"{early}/shop_pages.parquet")
     read_table(spark, sf0001, "catalog_rows").write.parquet(f"{early}/catalog_rows.parquet")
     work = tempfile.mkdtemp(prefix="offerforge-inc-")
-    # what a call that was stopped while it prepared would leave
-    pages.limit(1).write.parquet(f"{work}/from-version=0/offers")
+    # what a call that was stopped while it wrote would leave
+    pages.limit(1).write.parquet(f"{work}/catalog/rows/1-stopped/bucket=0")
     incremental.apply_runs_incremental(spark, early, work=work, stop_after=3)
     incremental.apply_runs_incremental(spark, early, work=work)
     resumed = spark_rows(incremental.apply_runs_incremental(spark, sf0001, work=work))
@@ -28,6 +28,23 @@ def test_stops_and_later_runs_equal_one_pass(spark, sf0001):
     assert again == full
 
 
+def test_pages_that_come_late_count_as_in_one_pass(spark, sf0001):
+    pages = read_table(spark, sf0001, "shop_pages")
+    folder, work = (tempfile.mkdtemp(prefix="offerforge-late-") for _ in range(2))
+    read_table(spark, sf0001, "catalog_rows").write.parquet(f"{folder}/catalog_rows.parquet")
+    late = F.pmod(F.xxhash64("url"), F.lit(3)) == 0  # whole products, and parts of many runs
+    pages.where(~late).write.parquet(f"{folder}/shop_pages.parquet")
+    before = incremental.apply_runs_incremental(spark, folder, work=work, buckets=8)
+    ids = {tuple(r)[1:]: r.id for r in before.select("id", "category_id", "domain", "link").collect()}
+    pages.where(late).write.mode("append").parquet(f"{folder}/shop_pages.parquet")
+    after = incremental.apply_runs_incremental(spark, folder, work=work)
+    cols = [c for c in after.columns if c != "id"]
+    assert spark_rows(after.select(cols)) == spark_rows(jobs.crawl_all_sites(spark, sf0001).select(cols))
+    assert after.select("id").distinct().count() == after.count() > before.count()
+    now = {tuple(r)[1:]: r.id for r in after.select("id", "category_id", "domain", "link").collect()}
+    assert all(now[key] == i for key, i in ids.items() if key in now)
+
+
 def test_incremental_equals_nightly_batch_apart_from_ids(spark, sf0001):
     cols = ["category_id", "domain", "link", "title", "price", "old_price", "in_stock", "status", "created_at",
             "updated_at"]

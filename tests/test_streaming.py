@@ -1,13 +1,17 @@
 """Streams equal batch after a stop and restart from the checkpoint."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from offerforge.plans import jobs
+from offerforge.schemas import CATALOG_KEY
+from offerforge.sources.buckets import BucketTable
 from offerforge.streaming import jobs as streams
 
 from .helpers import spark_rows
@@ -61,6 +65,43 @@ def test_stream_upsert_restart_equals_batch(spark, split_folder, sf0001):
     assert spark_rows(got.select(cols)) == spark_rows(jobs.upsert_catalog(spark, sf0001).select(cols))
 
 
+def test_stream_upsert_leaves_other_buckets_alone_and_replays_change_nothing(spark, split_folder):
+    folder, parts = split_folder
+    work = tempfile.mkdtemp(prefix="offerforge-stream-work-")
+    table = BucketTable(spark, f"{work}/catalog", CATALOG_KEY)
+    products = parts[0][1].filter(pc.equal(parts[0][1]["kind"], "detail"))
+    _write((parts[0][0], products.slice(0, 3)))
+    first = spark_rows(streams.stream_upsert(spark, folder, work=work, buckets=64))
+    versions = [table.version(n)["folders"] for n in table.versions()]
+    assert len(versions) == 2
+    kept = [b for b, place in versions[0].items() if versions[1].get(b) == place]
+    assert versions[1] != versions[0] and len(kept) >= len(versions[0]) - 3
+    # a crash after the commit of a batch: the stream knows nothing of it and sends the batch again
+    os.rename(f"{work}/checkpoint", f"{work}/lost-checkpoint")
+    assert spark_rows(streams.stream_upsert(spark, folder, work=work)) == first
+    assert len(table.versions()) == 2
+
+
+def test_links_are_forgotten_after_the_horizon(spark):
+    # offers made up for the test: the same links every day, some of them twice
+    folder, out, checkpoint = (tempfile.mkdtemp(prefix="offerforge-horizon-") for _ in range(3))
+    schema = "run_id bigint, site string, link string, page_id bigint, fetched_at timestamp"
+    kept_links = []
+    for day in range(1, 13):
+        rows = [(20260900 + day, "s", f"l{i % 20}", 100 * day + i, None if i == 5 else dt.datetime(2026, 9, day, i % 24)) for i in range(40)]
+        if day > 1:  # a repeat from the day before arrives late
+            rows.append((20260900 + day - 1, "s", "l3", 100 * day + 99, dt.datetime(2026, 9, day - 1, 3)))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).parquet(folder)
+        query = (streams.first_of_link(stream, "2 days").writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+        kept_links.append(max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]))
+    found = spark.read.parquet(out)
+    assert found.count() == found.select("run_id", "link").distinct().count() == 12 * 20
+    assert max(kept_links) <= 5 * 20  # not the 240 of all days
+
+
 def test_stream_dedupe_keys_equal_batch(spark, split_folder, sf0001):
     folder, parts = split_folder
     work = tempfile.mkdtemp(prefix="offerforge-stream-work-")
