@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,26 @@ def local_session(master: str = "local[*]", app: str = "offerforge", partitions:
     )
 
 
+_sent: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors, once per application, so that they need no installation.
+
+    Functions sent with a job carry their own code; what they keep between tasks is imported by name.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _sent:
+        return
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="offerforge-package-")) / "offerforge-package.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    context.addPyFile(str(target))
+    _sent.add(context.applicationId)
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
