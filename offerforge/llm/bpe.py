@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from offerforge.llm.tasks import slices
 from offerforge.llm.tokens import PATTERN, is_plain, plain_splitter
+from offerforge.session import send_package
 
 WORD_BITS = 256
 
@@ -233,6 +234,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     ordinary text.  A null or empty text has no ids (an empty array).  Repeated rows and null
     ids stay; other columns are not read.  The rank file is read once, here (under 1 MB).
     """
+    send_package(docs.sparkSession)
     with open(ranks_path, "rb") as f:
         rank_lines = f.read()
     kind = docs.schema[id_col].dataType.simpleString()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from offerforge.llm.tasks import slices, stored
 from offerforge.llm.tokens import read_tokenizer, text_encoder
 from offerforge.operators.joins import small_side
+from offerforge.session import send_package
 
 #: Rows (of three numbers) of the table of places that are sent to every task, at most.
 MOST_SENT = 500_000
@@ -131,6 +132,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     like any other row; other columns are not read.  An empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    send_package(docs.sparkSession)
     read = read_tokenizer(tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerforge.llm.components import components, local_roots
 from offerforge.llm.tasks import groups, slices, stored
 from offerforge.operators.joins import small_side
+from offerforge.session import send_package
 
 WORDS = 5
 #: Links need at least this share, in hundredths, of the shingles of both documents in common.
@@ -201,6 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A null text or one without words is linked with nothing.  Rows that repeat an id count as
     one document; a null id has a null component.  Ids are bigint; other columns are not read.
     """
+    send_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,23 +63,22 @@ def joined(held: list[str], rows: list[tuple[int, int]], space: str) -> tuple[np
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", buckets: int = 1 << 16,
-        sizes: tuple[int, ...] = (1, 2, 3), docs_per_language: int = 10_000, smoothing: float = 0.1) -> LanguageModel:
+        sizes: tuple[int, ...] = (1, 2, 3), docs_per_language: int = 10_000, smoothing: float = 0.1,
+        most_languages: int = 256) -> LanguageModel:
     """Learn from the rows of ``docs`` whose text and language are not null.
 
     A language with more rows than ``docs_per_language`` is learned from about that many, chosen
     by a hash of the text; smaller ones from all.  The model has ``buckets`` (a power of two)
-    rows and a column per language, so its size does not depend on the data.  Without any
-    labelled row there is nothing to learn and a ValueError is raised.
+    rows and a column for each of the ``most_languages`` languages with the most rows, so its size
+    does not depend on the data.  Without any labelled row the model knows no language.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     labelled = labelled.select(F.lower(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not totals:
-        raise ValueError("no labelled rows to learn from")
+    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()}
     share = F.lit(0.0)
     for lang, n in totals.items():
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, docs_per_language / n))).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= share * 1_000_003)
+    chosen = labelled.where(F.col("lang").isin(list(totals))).where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= share * 1_000_003)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -108,9 +107,12 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", buckets
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1, the language's posterior probability).
 
-    Only the whole text counts.  A text that is null or has no letter is ``und`` with score 0.
-    Columns of ``docs`` named like the new ones are replaced.
+    Only the whole text counts.  A text that is null or has no letter is ``und`` with score 0, and
+    so is every text when the model knows no language.  Columns of ``docs`` named like the new ones
+    are replaced; others stay, whatever their names.
     """
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     spark, sizes = docs.sparkSession, model.sizes
     shared = spark.sparkContext.broadcast((model.log_prob, model.log_prior, model.languages))
 
@@ -129,6 +131,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
             yield pd.DataFrame({"lang_pred": names[total.argmax(axis=1)], "score": odds.max(axis=1) / odds.sum(axis=1)})
 
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", scored(F.when(letters, F.lower(text_col)).otherwise("")))
-    return (found.withColumn("lang_pred", F.when(letters, F.col("_found.lang_pred")).otherwise(UNKNOWN))
-            .withColumn("score", F.when(letters, F.col("_found.score")).otherwise(0.0)).drop("_found"))
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    found = docs.select(F.struct(*kept).alias("row"), letters.alias("letters"), scored(F.when(letters, F.lower(text_col)).otherwise("")).alias("found"))
+    return found.select("row.*", F.when(F.col("letters"), F.col("found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+                        F.when(F.col("letters"), F.col("found.score")).otherwise(0.0).alias("score"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offerforge.llm.tasks import slices, stored
 from offerforge.llm.tokens import read_tokenizer, text_encoder
+from offerforge.session import send_package
 
 #: Partitions whose leftover windows are merged together.
 MERGED_PARTITIONS = 64
@@ -57,6 +58,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
+    send_package(docs.sparkSession)
     read = read_tokenizer(tokenizer)
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids", "left"]
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from offerforge.llm.tasks import open_store, slices
 from offerforge.llm.tokens import read_tokenizer, text_encoder
-from offerforge.session import join_path
+from offerforge.session import join_path, send_package
 
 HEADER = "<IqI"
 HEADER_BYTES = struct.calcsize(HEADER)
@@ -101,6 +101,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc
     Other columns are not read.  A task that runs again writes a new file and the index names
     only files of tasks that ended, so a lost executor leaves at most files nothing refers to.
     """
+    send_package(docs.sparkSession)
     read, folder = read_tokenizer(tokenizer), join_path(path, "records")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +157,7 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
     Gives ``id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit), in any
     order.  A record whose length or checksum does not match its frame raises an error.
     """
+    send_package(index.sparkSession)
     folder = join_path(path, "records")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

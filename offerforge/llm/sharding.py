@@ -35,7 +35,7 @@ def deal(docs: DataFrame, shards: int, source_col: str = "source", key_col: str
     differ by one at most.  The result depends on the rows and the seed alone.  A null source
     is a source of its own and null keys are ranked like others; fully equal rows are
     interchangeable.  An empty table gives an empty result.  Existing columns ``shard`` and
-    ``slot`` are replaced.
+    ``slot`` are replaced; others stay, whatever their names.
     """
     docs = docs.drop("shard", "slot")
     n = docs.count()
@@ -44,7 +44,8 @@ def deal(docs: DataFrame, shards: int, source_col: str = "source", key_col: str
     spread = F.floor((F.shiftrightunsigned(shuffled, 11) * F.lit(2.0 ** -53)) * groups)
     # a null source must still match itself in joins
     own = F.when(F.col(source_col).isNull(), "-").otherwise(F.concat(F.lit("+"), F.col(source_col).cast("string")))
-    rows = docs.withColumns({"_source": own, "_hash": shuffled, "_tie": F.xxhash64(*docs.columns), "_group": spread})
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), own.alias("_source"), shuffled.alias("_hash"),
+                       F.xxhash64(*docs.columns).alias("_tie"), spread.alias("_group"))
     ranked = positions(rows, ["_source", "_group"], [F.shiftrightunsigned("_hash", 11), "_hash", "_tie"], "_rank")
     ranked = ranked.withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_total")).drop("_total")
     ranked = ranked.withColumn("_group", F.floor(F.col("_fraction") * groups))
@@ -53,4 +54,4 @@ def deal(docs: DataFrame, shards: int, source_col: str = "source", key_col: str
     first = F.expr(f"(_shard * {n} + {shards - 1}) div {shards}")
     return (placed.withColumn("_shard", shard).withColumn("slot", (F.col("_place") - first).cast("bigint"))
             .withColumn("shard", F.col("_shard").cast("int"))
-            .select(*docs.columns, "shard", "slot"))
+            .select("_row.*", "shard", "slot"))

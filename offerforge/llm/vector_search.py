@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerforge.llm.near_vectors import matrix, usable
 from offerforge.llm.tasks import groups, stored
+from offerforge.session import send_package
 
 #: Vectors that the index is fitted on, at most about.
 SAMPLE = 4096
@@ -91,6 +92,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_i
     another length than most take no part.  Of rows that repeat an id, one counts.  Other columns
     are not read.
     """
+    send_package(vectors.sparkSession)
     rows = vectors.withColumn("_query", F.coalesce(F.expr(is_query), F.lit(False)))
     valid = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), "_query").where("id IS NOT NULL").where(usable("vector"))
     length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()

@@ -1,6 +1,5 @@
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from offerforge.llm.language import fit, predict
@@ -26,6 +25,16 @@ def test_a_text_is_scored_by_itself(spark, sf001):
     assert together[3] == alone.score
 
 
-def test_nothing_to_learn_from(spark):
-    with pytest.raises(ValueError):
-        fit(spark.createDataFrame([("a", None), (None, "en")], "text string, lang string"))
+def test_without_labels_every_text_is_unknown(spark):
+    docs = spark.createDataFrame([("a", None, 1), (None, "en", 2)], "text string, lang string, found int")
+    rows = predict(docs, fit(docs)).collect()
+    assert [(r.found, r.lang_pred, r.score) for r in rows] == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert predict(docs.where("false"), fit(docs.where("false"))).count() == 0
+
+
+def test_only_the_largest_languages_are_learned(spark):
+    rows = [("the cat and the dog", "en", 1)] * 5 + [("der Hund und die Katze", "de", 2)] * 4 + [(f"junk {i}", f"x{i}", 3) for i in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string, letters int")
+    model = fit(docs, most_languages=2)
+    assert model.languages == ["de", "en"]
+    assert {(r.letters, r.lang_pred) for r in predict(docs, model).collect() if r.letters < 3} == {(1, "en"), (2, "de")}

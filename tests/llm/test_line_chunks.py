@@ -1,3 +1,5 @@
+import random
+
 from offerforge.llm.line_chunks import remove_repeated_chunks
 
 
@@ -50,5 +52,49 @@ def test_blank_lines_make_no_passage(spark):
     assert found == dict(enumerate(texts)) | {2: "x\ny"}
 
 
+def brute_force(texts):
+    """The texts without repeated passages, by plain loops over all pairs of neighbouring lines."""
+    first, chunks = {}, []
+    for i, text in sorted(texts.items()):
+        lines = text.split("\n")
+        full = [n for n, line in enumerate(lines) if any(c.isalnum() for c in line)]
+        for a, b in zip(full, full[1:], strict=False):
+            chunk = tuple(lines[a:b + 1])
+            chunks.append((i, a, b, chunk))
+            first.setdefault(chunk, (i, a, b))
+    again = {c for i, a, b, c in chunks if first[c] != (i, a, b)}
+    kept = {(i, n) for c in again for i, a, b in [first[c]] for n in range(a, b + 1)}
+    gone = {(i, n) for i, a, b, c in chunks if first[c][0] != i or a > first[c][2] for n in range(a, b + 1)} - kept
+    return {i: "\n".join(line for n, line in enumerate(text.split("\n")) if (i, n) not in gone) for i, text in texts.items()}
+
+
+def test_texts_equal_brute_force(spark):
+    r = random.Random(6)
+    stock = [f"line {i}" for i in range(60)] + ["", "}", "  )", " "]
+    passages = [r.choices(stock, k=r.randrange(2, 9)) for _ in range(12)]
+    texts = {i: "\n".join(sum((r.choice([r.choice(passages), [f"own {i} {k}"], [r.choice(stock)]]) for k in range(r.randrange(1, 9))), [])) for i in range(250)}
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in texts.items()], "doc_id bigint, text string, _removed int, doc1 int").repartition(4)
+    found = remove_repeated_chunks(docs).collect()
+    assert {r.doc_id: r.text for r in found} == brute_force(texts) != texts
+    assert all((r["_removed"], r.doc1) == (1, 2) for r in found)
+
+
+def test_shared_closing_brackets_stay(spark):
+    texts = {1: "def a(x) {\n  if (x) {\n    f(x)\n  }\n}", 2: "def b(y) {\n  while (y) {\n    g(y)\n  }\n}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()} == texts
+
+
+def test_of_overlapping_passages_each_stays_whole_somewhere(spark):
+    docs = spark.createDataFrame([(1, "x\ny"), (2, "x\ny\nz"), (3, "w\ny\nz")], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(docs).collect()} == {1: "x\ny", 2: "y\nz", 3: "w"}
+
+
+def test_a_very_long_text(spark):
+    passage = lines("shared", 3)
+    docs = spark.createDataFrame([(1, "\n".join(passage)), (2, "\n".join(lines("own", 30_000) + passage))], "doc_id bigint, text string")
+    assert {r.doc_id: r.lines_removed for r in remove_repeated_chunks(docs).collect()} == {1: 0, 2: 3}
+
+
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], "doc_id string, text string")).count() == 0

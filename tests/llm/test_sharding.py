@@ -23,3 +23,8 @@ def test_few_repeated_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id bigint, source string")
     assert sorted((r.shard, r.slot) for r in deal(docs, 8).collect()) == [(0, 0), (2, 0), (5, 0)]
     assert deal(docs.where("false"), 8).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(i, "a", i, -i) for i in range(30)], "doc_id bigint, source string, _group int, _rank int")
+    assert all((r["_group"], r["_rank"]) == (r.doc_id, -r.doc_id) for r in deal(docs, 4).collect())
