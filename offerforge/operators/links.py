@@ -68,6 +68,14 @@ def page_links(pages: DataFrame) -> DataFrame:
             .dropDuplicates(["page_id"]))
 
 
+def page_targets(pages: DataFrame) -> DataFrame:
+    """Every page with the distinct targets of its anchors; none for a page that is no usable HTML."""
+    xml = tidy_html(F.when(_ok() & is_html(), F.col("body")))
+    hrefs = F.filter(F.transform(xp_all(xml, "//a/@href"), strip), _http_href)
+    dsts = F.array_distinct(F.transform(hrefs, lambda h: resolve_url(F.col("url"), h)))
+    return pages.select("page_id", "site", "url", "fetched_at", F.coalesce(dsts, F.array().cast("array<string>")).alias("links"))
+
+
 # Product link selectors of HTML listing pages, per site.
 PRODUCT_LINKS = {
     "daymart": f"//div[{has_class('product-item__container')}]/a[{has_class('product-item__thumbnail')}]/@href",
@@ -91,7 +99,7 @@ def _case_site(values: dict[str, Column], default: Column) -> Column:
 
 
 def _product_hrefs(xml: Column) -> Column:
-    return _case_site({s: xp_all(xml, path) for s, path in PRODUCT_LINKS.items()},
+    return _case_site({s: F.transform(xp_all(xml, path), strip) for s, path in PRODUCT_LINKS.items()},
                       F.array().cast("array<string>"))
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerforge.functions.money import digits, digits_only, loose_price_text, parse_money, strict_price_text
+from offerforge.functions.text import strip
+from offerforge.functions.urls import canonical_url
 from offerforge.operators.offers import (
     BAZARO_APP_RUN,
     BAZARO_PAGE_DATA,
@@ -117,3 +119,46 @@ SELECT DISTINCT page_id, site, kind, url, status
 FROM shop_pages
 WHERE status BETWEEN 200 AND 299 OR (status = 301 AND site IN ('phonebay', 'newsshop'))
 """
+
+
+#: Fields of an offer that a shop's pages can fill.
+COVERED_FIELDS = ["title", "description", "price", "old_price", "variants", "specs", "images", "brand", "shop", "rating", "location", "in_stock", "shipping"]
+
+#: Statuses of errors that may be gone at the next try.
+TEMPORARY = (408, 500, 502, 503, 504, 522, 524)
+
+
+def retry_requests(pages: DataFrame) -> DataFrame:
+    """Requests to send again: those whose latest response was a temporary error or unreadable JSON.
+
+    A request is a site and a canonical URL.  ``failures`` counts its failed responses since the
+    last good one.  Only failed responses, which are few, meet the time of the last good one.
+    """
+    malformed = reject_malformed(pages).select("page_id", F.lit(True).alias("malformed"))
+    responses = pages.select("page_id", "site", canonical_url(F.col("url")).alias("url"), "kind", "status", "fetched_at").dropDuplicates(["page_id"])
+    responses = responses.join(malformed.dropDuplicates(["page_id"]), "page_id", "left").withColumn("at", F.struct("fetched_at", "page_id"))
+    failed = F.col("status").isin(*TEMPORARY) | F.col("malformed").isNotNull()
+    good = responses.where(~failed).groupBy("site", "url").agg(F.max("at").alias("good_at"))
+    since = responses.where(failed).join(good, ["site", "url"], "left").where("good_at IS NULL OR at > good_at")
+    reason = F.when(F.col("status").isin(*TEMPORARY), F.concat(F.lit("http_"), F.col("status").cast("string"))).otherwise("bad_json")
+    last = F.max_by(F.struct("kind", F.col("page_id").alias("last_page_id"), reason.alias("reason")), "at")
+    return since.groupBy("site", "url").agg(last.alias("last"), F.count(F.lit(1)).alias("failures")).select("site", "url", "last.*", "failures")
+
+
+def extraction_coverage(pages: DataFrame, offers: DataFrame, fields: list[str]) -> DataFrame:
+    """Per run, site and field, the share of offers that have the field, next to the run before.
+
+    A falling share tells that a shop changed its pages.  Null, blank texts and empty lists don't
+    count as filled; 0 and false do.  ``pages`` says which runs there are, also those without offers.
+    """
+    kinds = dict(offers.dtypes)
+
+    def filled(c: str) -> Column:
+        return F.size(c) > 0 if kinds[c].startswith("array") else strip(F.col(c)) != "" if kinds[c] == "string" else F.col(c).isNotNull()
+
+    counts = offers.groupBy("run_id", "site").agg(F.count(F.lit(1)).alias("offers"), *(F.count_if(filled(c)).alias(c) for c in fields))
+    runs = pages.select("run_id", "site").distinct().join(counts, ["run_id", "site"], "left").fillna(0, ["offers", *fields])
+    rows = runs.select("run_id", "site", "offers", F.explode(F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).alias("filled")) for c in fields))).alias("f"))
+    rows = rows.select("run_id", "site", "f.field", "offers", "f.filled", F.when(F.col("offers") > 0, F.col("f.filled") / F.col("offers")).alias("share"))
+    before = Window.partitionBy("site", "field").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("previous_share", F.last("share", ignorenulls=True).over(before))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerforge.functions.urls import canonical_url, query_param, set_query_param
 from offerforge.operators import catalog as cat
-from offerforge.operators import fields, filters, frontier, graph, hooks, links, lodging
+from offerforge.operators import fields, filters, frontier, graph, hooks, links, lodging, quality
 from offerforge.operators.history import collapse_history, dedupe_offers, run_prices
 from offerforge.operators.offers import offers_of, union_sites
 from offerforge.operators.quality import (
@@ -415,6 +415,17 @@ def merge_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_and_read(cat.merge_catalog(stored), join_path(new_work_dir(spark, "merge_catalog"), "catalog"))
 
 
+def retry_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests to send again, as their latest response was a temporary error or unreadable."""
+    return quality.retry_requests(read_pages(spark, folder))
+
+
+def extraction_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of extracted offers that have each field, per run and shop, next to the run before."""
+    shops = read_pages(spark, folder).where("site != 'nhanghi'")  # lodging pages hold no offers
+    return quality.extraction_coverage(shops, _offers(spark, folder), quality.COVERED_FIELDS)
+
+
 def lodging_listings(spark: SparkSession, folder: str) -> DataFrame:
     """One lodging record per stored room page, with its reviews."""
     return lodging.lodging_listings(read_pages(spark, folder))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from offerforge.operators import catalog as cat
 from offerforge.operators.filters import filter_domains, filter_link_rules
 from offerforge.operators.history import collapse_history
-from offerforge.operators.links import extract_links
+from offerforge.operators.links import page_targets
 from offerforge.operators.offers import UNION_BRANCHES, extract_offers
 from offerforge.operators.quality import validate
 from offerforge.functions.urls import canonical_url
 from offerforge.schemas import CATALOG_KEY, OFFER_COLUMNS, PAGES
-from offerforge.session import join_path, list_numbered, new_work_dir
+from offerforge.session import join_path, new_work_dir
 from offerforge.sources.buckets import BucketTable
 from offerforge.sources.tables import read_table
 
@@ -123,33 +123,43 @@ def stream_upsert(spark: SparkSession, folder: str, work: str | None = None, buc
                                "in_stock", "status", "created_at", "updated_at")
 
 
-def stream_frontier(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """New requests discovered as pages arrive.  Seen links and stored URLs are kept as state
-    tables per batch; the frontier after a batch covers all batches so far."""
+def stream_frontier(spark: SparkSession, folder: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
+    """New requests discovered as pages arrive.
+
+    The pages seen are state in the checkpoint, so a stored copy counts once.  Per URL, the number
+    of pages that link to it, the earliest of them and whether it was fetched lie in a table in
+    buckets.  A batch adds to the buckets of its links and pages only; the frontier is what was
+    linked to and never fetched.
+    """
     work = work or new_work_dir(spark, "stream_frontier")
     rules = read_table(spark, folder, "link_rules")
-    visited = read_table(spark, folder, "visited_requests")
-    stream = page_stream(spark, folder)
-    state = join_path(work, "checkpoint", "state")
+    table = BucketTable(spark, join_path(work, "urls"), ["site", "url"])
+
+    def state(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("site", "url").agg(F.sum("n_sources").alias("n_sources"), F.min("first_seen_at").alias("first_seen_at"),
+                                               F.bool_or("fetched").alias("fetched"))
+
+    def fetched(urls: DataFrame, url: str) -> DataFrame:
+        return urls.select("site", canonical_url(F.col(url)).alias("url"), F.lit(0).cast("bigint").alias("n_sources"),
+                           F.lit(None).cast("timestamp").alias("first_seen_at"), F.lit(True).alias("fetched"))
+
+    if table.version() is None:
+        table.commit(state(fetched(read_table(spark, folder, "visited_requests"), "visit_id")), 0, buckets=buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if table.version()["number"] > batch_id:
+            return
         batch.persist()
-        links = extract_links(batch, extra=("fetched_at",))
+        links = batch.select("page_id", "site", F.col("url").alias("src"), "fetched_at", F.explode("links").alias("dst"))
         links = filter_link_rules(filter_domains(links, rules), rules)
-        (links.select("site", canonical_url(F.col("dst")).alias("url"), "page_id", "fetched_at").distinct()
-         .write.mode("overwrite").parquet(join_path(state, "links", f"batch={batch_id}")))
-        (batch.select("site", canonical_url(F.col("url")).alias("url")).distinct()
-         .write.mode("overwrite").parquet(join_path(state, "stored", f"batch={batch_id}")))
+        links = links.select("site", canonical_url(F.col("dst")).alias("url"), "page_id", "fetched_at").dropDuplicates(["site", "url", "page_id"])
+        found = links.select("site", "url", F.lit(1).cast("bigint").alias("n_sources"), F.col("fetched_at").alias("first_seen_at"), F.lit(False).alias("fetched"))
+        change = state(found.unionByName(fetched(batch, "url"))).persist()
+        touched = table.touched(change)
+        table.commit(state(table.read(touched).unionByName(change)), batch_id + 1, touched)
+        change.unpersist()
         batch.unpersist()
-        seen = spark.read.parquet(join_path(state, "links")).dropDuplicates(["site", "url", "page_id"])
-        agg = seen.groupBy("site", "url").agg(F.count(F.lit(1)).alias("n_sources"),
-                                              F.min("fetched_at").alias("first_seen_at"))
-        known = (spark.read.parquet(join_path(state, "stored")).select("site", "url")
-                 .unionByName(visited.select("site", canonical_url(F.col("visit_id")).alias("url"))).distinct())
-        frontier = agg.join(known, ["site", "url"], "left_anti").select(
-            "site", "url", F.col("n_sources").cast("bigint"), "first_seen_at")
-        frontier.write.mode("overwrite").parquet(join_path(work, "frontier", f"batch={batch_id}"))
-
-    _run(stream.writeStream.foreachBatch(sink), join_path(work, "checkpoint", "query"))
-    batches = list_numbered(spark, join_path(work, "frontier"), "batch")
-    return spark.read.parquet(join_path(work, "frontier", f"batch={batches[-1]}"))
+
+    pages = page_targets(page_stream(spark, folder)).dropDuplicates(["page_id"])
+    _run(pages.writeStream.foreachBatch(sink), join_path(work, "checkpoint"))
+    return table.read().where("n_sources > 0 AND NOT fetched").select("site", "url", "n_sources", "first_seen_at")

@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -69,7 +70,8 @@ def test_stream_upsert_leaves_other_buckets_alone_and_replays_change_nothing(spa
     folder, parts = split_folder
     work = tempfile.mkdtemp(prefix="offerforge-stream-work-")
     table = BucketTable(spark, f"{work}/catalog", CATALOG_KEY)
-    products = parts[0][1].filter(pc.equal(parts[0][1]["kind"], "detail"))
+    pages = pa.concat_tables([table for _, table in parts])
+    products = pages.filter((pc.field("kind") == "detail") & (pc.field("site") == "phonebay") & (pc.field("status") == 200))
     _write((parts[0][0], products.slice(0, 3)))
     first = spark_rows(streams.stream_upsert(spark, folder, work=work, buckets=64))
     versions = [table.version(n)["folders"] for n in table.versions()]
