@@ -119,8 +119,8 @@ def all_rejects(pages: DataFrame, offers: DataFrame, results: DataFrame | None =
 def newest_survivors(spark: SparkSession, pages: DataFrame, work: str, branch: str | None = None, per_site: bool = True) -> DataFrame:
     """Surviving offers of the latest run that has any: each site's own, or one run for all sites.
 
-    Runs are extracted newest first.  Only where no offer survives do older ones follow, four times
-    as many each time, so a site that hasn't worked for long takes few steps.
+    Runs are extracted newest first.  Only where no offer survives do older ones follow, sixteen
+    times as many each time, so a site that hasn't worked for long takes few steps.
     """
     pages = pages.where(F.col("site").isin(sorted({b.site for b in BRANCHES.values()})))
     keys = ["site", "run_id"] if per_site else ["run_id"]
@@ -140,7 +140,7 @@ def newest_survivors(spark: SparkSession, pages: DataFrame, work: str, branch: s
         newest = kept.groupBy(*keys[:-1]).agg(F.max("run_id").alias("run_id"))
         kept = kept.join(F.broadcast(newest), keys, "left_semi").select(*OFFER_COLUMNS)
         found = found.unionByName(sinks.write_and_read(kept, join_path(work, f"kept-{tried + 1}")))
-        tried, step = tried + step, 4 * step
+        tried, step = tried + step, 16 * step
 
 
 def latest_run_links(kept: DataFrame) -> DataFrame:

@@ -101,12 +101,13 @@ def apply_runs_incremental(spark: SparkSession, folder: str, work: str | None =
         notes = table.version()["notes"]
         ids = sinks.write_and_read(_new_ids(histories.where(F.col("run_id").isin([int(r) for r in new])), table.read(), notes["last_id"]),
                                    join_path(step, "new-ids"), ["first_run"])
+        last_ids = {r["first_run"]: r["id"] for r in ids.groupBy("first_run").agg(F.max("id").alias("id")).collect()}  # a number for each run
     for run in new:
         version = table.version()
         batch, new_ids = histories.where(F.col("run_id") == int(run)), ids.where(F.col("first_run") == int(run))
         touched, notes = table.touched(batch), version["notes"]
-        table.commit(cat.apply_batch(table.read(touched), batch, None, new_ids=new_ids), version["number"] + 1, touched,
-                     notes=lambda rows, run=run, notes=notes: {"last_id": max(notes["last_id"], cat.max_id(rows)), "runs": notes["runs"] | {run: applied[run]}})
+        after = {"last_id": last_ids.get(int(run), notes["last_id"]), "runs": notes["runs"] | {run: applied[run]}}
+        table.commit(cat.apply_batch(table.read(touched), batch, None, new_ids=new_ids), version["number"] + 1, touched, notes=lambda rows, after=after: after)
     return table.read().select(*CATALOG_OUT_COLUMNS)
 
 

@@ -28,13 +28,15 @@ class BucketTable:
     bucket's rows.  Committing one writes the changed buckets to a new folder and then puts the
     file in place in one step, so readers see the old version or the new one, nothing is
     overwritten, and what an interrupted commit wrote is never read.  A version can carry
-    notes, which are committed with it.
+    notes, which are committed with it.  One job writes at a time; an object keeps to the latest
+    version that it read or committed.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark, self.path, self.keys = spark, path, keys
         hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._path, self._io = hadoop.fs.Path, hadoop.io.IOUtils
+        self._latest: dict | None = None
         self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def versions(self) -> list[int]:
@@ -47,10 +49,9 @@ class BucketTable:
     def version(self, number: int | None = None) -> dict | None:
         """What a version (by default the latest) says, or None when there is none yet."""
         if number is None:
-            known = self.versions()
-            if not known:
-                return None
-            number = known[-1]
+            if self._latest is None and (known := self.versions()):
+                self._latest = self.version(known[-1])
+            return self._latest
         file = self._fs.open(self._path(join_path(self.path, "versions", f"{number}.json")))
         try:
             return json.loads(bytes(self._io.readFullyToByteArray(file))) | {"number": number}
@@ -67,6 +68,8 @@ class BucketTable:
     def touched(self, *rows: DataFrame) -> list[int]:
         """The buckets in which the keys of ``rows`` lie: numbers, at most one for each bucket."""
         buckets = self.version()["buckets"]
+        if buckets == 1:
+            return [0]
         return sorted({r[0] for df in rows for r in df.select(bucket_of(self.keys, buckets)).distinct().collect()})
 
     def commit(self, rows: DataFrame, number: int, touched: list[int] | None = None, buckets: int | None = None,
@@ -100,3 +103,4 @@ class BucketTable:
             file.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise RuntimeError(f"version {number} of {self.path} exists already")
+        self._latest = content | {"number": number}

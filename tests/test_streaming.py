@@ -69,11 +69,11 @@ def test_stream_upsert_restart_equals_batch(spark, split_folder, sf0001):
 def test_stream_upsert_leaves_other_buckets_alone_and_replays_change_nothing(spark, split_folder):
     folder, parts = split_folder
     work = tempfile.mkdtemp(prefix="offerforge-stream-work-")
-    table = BucketTable(spark, f"{work}/catalog", CATALOG_KEY)
     pages = pa.concat_tables([table for _, table in parts])
     products = pages.filter((pc.field("kind") == "detail") & (pc.field("site") == "phonebay") & (pc.field("status") == 200))
     _write((parts[0][0], products.slice(0, 3)))
     first = spark_rows(streams.stream_upsert(spark, folder, work=work, buckets=64))
+    table = BucketTable(spark, f"{work}/catalog", CATALOG_KEY)
     versions = [table.version(n)["folders"] for n in table.versions()]
     assert len(versions) == 2
     kept = [b for b, place in versions[0].items() if versions[1].get(b) == place]
@@ -117,7 +117,15 @@ def test_stream_dedupe_keys_equal_batch(spark, split_folder, sf0001):
 def test_stream_frontier_equals_batch(spark, split_folder, sf0001):
     folder, parts = split_folder
     work = tempfile.mkdtemp(prefix="offerforge-stream-work-")
-    for p in parts:
-        _write(p)
+    some = tempfile.mkdtemp(prefix="offerforge-some-pages-")  # the first pages only: much that they link to is not stored yet
+    for name in ("link_rules", "visited_requests"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), some)
+    _write((f"{some}/shop_pages.parquet", pa.concat_tables([parts[0][1], parts[1][1]])))
+    _write(parts[0])
+    streams.stream_frontier(spark, folder, work=work, buckets=4)
+    _write(parts[1])
+    early = spark_rows(streams.stream_frontier(spark, folder, work=work))
+    assert early == spark_rows(jobs.discover_frontier(spark, some)) != []
+    _write(parts[2])
     got = streams.stream_frontier(spark, folder, work=work)
     assert spark_rows(got) == spark_rows(jobs.discover_frontier(spark, sf0001))
