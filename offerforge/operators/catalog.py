@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
+from offerforge.functions.urls import canonical_url
 from offerforge.operators.history import collapse_history
 from offerforge.operators.ids import number_rows
 from offerforge.schemas import CATALOG_KEY, PRICE
@@ -216,6 +217,35 @@ CATALOG_OUT = T.StructType([
 ])
 
 
+# -- products taken off sale -------------------------------------------------------------------
+
+
+def product_addresses() -> Column:
+    """The URLs under which a catalog row's product is fetched: its link and, for two shops, its JSON detail URL."""
+    link = F.col("link")
+    path = F.regexp_extract(link, r"^[^:]+://[^/]*giaonhanh\.example/(.*?)\.html", 1)
+    ids = r"^[^:]+://[^/]*shopvui\.example/.*-i\.([0-9]+)\.([0-9]+)"
+    detail = F.when(path != "", F.concat(F.lit("https://api.giaonhanh.example/product/"), path, F.lit("/detail/"))).when(
+        link.rlike(ids), F.concat(F.lit("https://shopvui.example/api/v2/item/get?itemid="), F.regexp_extract(link, ids, 2),
+                                  F.lit("&shopid="), F.regexp_extract(link, ids, 1)))
+    return F.array_compact(F.array(link, detail))
+
+
+def retire_products(catalog: DataFrame, pages: DataFrame) -> DataFrame:
+    """Catalog rows with status 0 where the product's page is gone since it was last seen.
+
+    A product is gone when a response 404 or 410 to one of its addresses came after the latest
+    update of its rows; ``gone_since`` is the earliest of them.  An offer that comes later brings it back.
+    """
+    products = catalog.groupBy(*CATALOG_KEY).agg(F.max("updated_at").alias("seen_at"))
+    addresses = products.select(*CATALOG_KEY, "seen_at", F.explode_outer(product_addresses()).alias("url")).withColumn("url", canonical_url(F.col("url")))
+    missing = pages.where(F.col("status").isin(404, 410) & F.col("fetched_at").isNotNull()).select(canonical_url(F.col("url")).alias("url"), "fetched_at")
+    gone = (addresses.join(missing, "url").where(F.col("seen_at").isNull() | (F.col("fetched_at") > F.col("seen_at")))
+            .groupBy(*CATALOG_KEY).agg(F.min("fetched_at").alias("gone_since")))
+    out = catalog.join(gone, CATALOG_KEY, "left")
+    return out.withColumn("status", F.when(F.col("gone_since").isNotNull(), 0).otherwise(F.col("status")).cast("tinyint")).select(*catalog.columns, "gone_since")
+
+
 # -- incremental apply (runs in order, stream batches) -----------------------------------------
 
 ORD_NULL = "struct<fetched_at:timestamp,page_id:bigint,pos:int>"

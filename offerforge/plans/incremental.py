@@ -41,7 +41,7 @@ def run_contents(pages: DataFrame) -> dict[str, list[int]]:
     return {str(r["run_id"]): [r["pages"], r["checksum"]] for r in sums.collect()}
 
 
-def _run_histories(prepared: DataFrame) -> DataFrame:
+def run_histories(prepared: DataFrame) -> DataFrame:
     """``collapse_history`` of each run separately: key plus run_id."""
     return (collapse_history(prepared.withColumn("category_id", F.struct("run_id", "category_id")))
             .withColumn("run_id", F.col("category_id.run_id"))
@@ -58,7 +58,7 @@ def merge_runs(histories: DataFrame) -> DataFrame:
     return histories.groupBy(*CATALOG_KEY).agg(first.alias("_f"), last.alias("_l")).select(*CATALOG_KEY, "_f.*", "_l.*")
 
 
-def _new_ids(histories: DataFrame, current: DataFrame, last_id: int) -> DataFrame:
+def new_ids(histories: DataFrame, current: DataFrame, last_id: int) -> DataFrame:
     """Ids of the keys that ``current`` lacks, with the first run that has them.
 
     They follow ``last_id`` in (run, domain, link, category_id) order: the same numbering as
@@ -69,6 +69,23 @@ def _new_ids(histories: DataFrame, current: DataFrame, last_id: int) -> DataFram
     return number_rows(first, ["first_run", "domain", "link", "category_id"], F.lit(last_id).cast("bigint"), "id")
 
 
+def open_catalog(spark: SparkSession, folder: str, work: str, buckets: int | None = None) -> BucketTable:
+    """The catalog in ``work``; in a new folder it starts with the stored rows."""
+    table = BucketTable(spark, join_path(work, "catalog"), CATALOG_KEY)
+    if table.version() is None:
+        stored = cat.with_ords(cat.output_rows(cat.read_catalog(read_table(spark, folder, "catalog_rows"))))
+        table.commit(stored, 0, buckets=buckets, notes=lambda rows: {"last_id": cat.max_id(rows), "runs": {}})
+    return table
+
+
+def runs_to_apply(table: BucketTable, contents: dict[str, list[int]]) -> tuple[list[str], list[str]]:
+    """Applied runs that got more pages since, and runs that were not applied yet, in ascending order."""
+    applied = table.version()["notes"]["runs"]
+    newest = max(map(int, applied), default=-1)
+    late = [run for run, seen in contents.items() if int(run) <= newest and seen != applied.get(run, [])[:2]]
+    return late, sorted((run for run in contents if int(run) > newest), key=int)
+
+
 def apply_runs_incremental(spark: SparkSession, folder: str, work: str | None = None,
                            stop_after: int | None = None, buckets: int | None = None) -> DataFrame:
     """The catalog after applying every stored run that was not applied before, in ascending order.
@@ -79,41 +96,36 @@ def apply_runs_incremental(spark: SparkSession, folder: str, work: str | None =
     pages gives, but for the numbering of new products: ids given once stay.
     """
     work = work or new_work_dir(spark, "apply_runs_incremental")
-    table = BucketTable(spark, join_path(work, "catalog"), CATALOG_KEY)
-    if table.version() is None:
-        stored = cat.with_ords(cat.output_rows(cat.read_catalog(read_table(spark, folder, "catalog_rows"))))
-        table.commit(stored, 0, buckets=buckets, notes=lambda rows: {"last_id": cat.max_id(rows), "runs": {}})
-    notes = table.version()["notes"]
-    pages = read_pages(spark, folder)
+    table = open_catalog(spark, folder, work, buckets)
     contents = run_contents(read_table(spark, folder, "shop_pages"))
-    newest = max(map(int, notes["runs"]), default=-1)
-    late = [run for run, seen in contents.items() if int(run) <= newest and seen != notes["runs"].get(run, [])[:2]]
-    new = sorted((run for run in contents if int(run) > newest), key=int)[:stop_after]
+    late, new = runs_to_apply(table, contents)
+    new = new[:stop_after]
     if late or new:
         step = join_path(work, f"step-{uuid.uuid4().hex[:12]}")
-        offers = sinks.write_and_read(union_sites(pages.where(F.col("run_id").isin([int(r) for r in late + new]))), join_path(step, "offers"))
+        pages = read_pages(spark, folder).where(F.col("run_id").isin([int(r) for r in late + new]))
+        offers = sinks.write_and_read(union_sites(pages), join_path(step, "offers"))
         # every run's net effect per key, computed in one pass
-        histories = sinks.write_and_read(_run_histories(survivors(offers)), join_path(step, "effects"), ["run_id"])
+        histories = sinks.write_and_read(run_histories(survivors(offers)), join_path(step, "effects"), ["run_id"])
         applied = {run: [*contents[run], join_path(step, "effects")] for run in late + new}
     if late:
-        _apply_late_pages(table, histories, notes, {run: applied[run] for run in late})
+        apply_late_pages(table, histories, {run: applied[run] for run in late})
     if new:
         notes = table.version()["notes"]
-        ids = sinks.write_and_read(_new_ids(histories.where(F.col("run_id").isin([int(r) for r in new])), table.read(), notes["last_id"]),
+        ids = sinks.write_and_read(new_ids(histories.where(F.col("run_id").isin([int(r) for r in new])), table.read(), notes["last_id"]),
                                    join_path(step, "new-ids"), ["first_run"])
         last_ids = {r["first_run"]: r["id"] for r in ids.groupBy("first_run").agg(F.max("id").alias("id")).collect()}  # a number for each run
     for run in new:
         version = table.version()
-        batch, new_ids = histories.where(F.col("run_id") == int(run)), ids.where(F.col("first_run") == int(run))
+        batch, own_ids = histories.where(F.col("run_id") == int(run)), ids.where(F.col("first_run") == int(run))
         touched, notes = table.touched(batch), version["notes"]
         after = {"last_id": last_ids.get(int(run), notes["last_id"]), "runs": notes["runs"] | {run: applied[run]}}
-        table.commit(cat.apply_batch(table.read(touched), batch, None, new_ids=new_ids), version["number"] + 1, touched, notes=lambda rows, after=after: after)
+        table.commit(cat.apply_batch(table.read(touched), batch, None, new_ids=own_ids), version["number"] + 1, touched, notes=lambda rows, after=after: after)
     return table.read().select(*CATALOG_OUT_COLUMNS)
 
 
-def _apply_late_pages(table: BucketTable, histories: DataFrame, notes: dict, late: dict[str, list]) -> None:
+def apply_late_pages(table: BucketTable, histories: DataFrame, late: dict[str, list]) -> None:
     """Compute anew the products that the ``late`` runs saw, before or with the pages that came late."""
-    schema = histories.schema
+    schema, notes = histories.schema, table.version()["notes"]
 
     def effects(runs: dict[str, list]) -> DataFrame:
         out = histories.where("false")

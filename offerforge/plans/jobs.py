@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerforge.functions.urls import canonical_url, query_param, set_query_param
 from offerforge.operators import catalog as cat
-from offerforge.operators import fields, filters, frontier, graph, hooks, links, lodging, quality
+from offerforge.operators import fields, filters, frontier, graph, hooks, links, lodging, phones, quality
 from offerforge.operators.history import collapse_history, dedupe_offers, run_prices
 from offerforge.operators.offers import offers_of, union_sites
 from offerforge.operators.quality import (
@@ -22,7 +22,7 @@ from offerforge.operators.quality import (
     reject_malformed as malformed_pages,
     require_price as price_check,
 )
-from offerforge.plans import crawl, incremental, publish
+from offerforge.plans import crawl, incremental, nightly, publish
 from offerforge.streaming import jobs as streaming_jobs
 from offerforge.schemas import OFFER_COLUMNS
 from offerforge.session import join_path, new_work_dir
@@ -415,6 +415,38 @@ def merge_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_and_read(cat.merge_catalog(stored), join_path(new_work_dir(spark, "merge_catalog"), "catalog"))
 
 
+def retire_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog after all runs, with products off sale whose page is gone; written to a new place."""
+    pages, work = read_pages(spark, folder), new_work_dir(spark, "retire_products")
+    catalog = sinks.write_and_read(upsert_catalog(spark, folder), join_path(work, "before"))
+    retired = sinks.write_and_read(cat.retire_products(catalog, pages), join_path(work, "catalog"))
+    return retired.select("id", "category_id", "domain", "link", "status", "gone_since")
+
+
+def compare_shops(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phone's price range over all shops, and who sells it cheapest."""
+    return phones.compare_shops(_kept(spark, folder))
+
+
+def spec_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """One specification sheet per phone from what all shops state."""
+    return phones.spec_sheets(_kept(spark, folder))
+
+
+def fill_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """Every surviving offer with a brand: the stated one, or the one that its title names."""
+    offers = dedupe_offers(_kept(spark, folder)).select("page_id", "pos", "site", "link", "title", "brand")
+    offers = sinks.write_and_read(offers, join_path(new_work_dir(spark, "fill_brands"), "offers"))
+    stated = offers.select("brand").unionByName(read_table(spark, folder, "catalog_rows").select("brand"))
+    categories = read_table(spark, folder, "shop_terms").where("kind = 'category' AND parent_id = 15").select(F.col("name").alias("brand"))
+    return phones.fill_brands(offers, phones.known_brands(stated, categories))
+
+
+def run_nightly(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run applied in order to lasting targets, with what each changed per site."""
+    return nightly.run_nightly(spark, folder)
+
+
 def retry_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests to send again, as their latest response was a temporary error or unreadable."""
     return quality.retry_requests(read_pages(spark, folder))
@@ -477,6 +509,11 @@ def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return streaming_jobs.stream_upsert(spark, folder)
 
 
+def stream_record_lows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's current, lowest and highest price, kept current as pages arrive."""
+    return streaming_jobs.stream_record_lows(spark, folder)
+
+
 def stream_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """New requests discovered continuously from arriving pages."""
     return streaming_jobs.stream_frontier(spark, folder)

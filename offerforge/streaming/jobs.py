@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerforge.operators import catalog as cat
 from offerforge.operators.filters import filter_domains, filter_link_rules
-from offerforge.operators.history import collapse_history
+from offerforge.operators.history import collapse_history, ord_col
 from offerforge.operators.links import page_targets
 from offerforge.operators.offers import UNION_BRANCHES, extract_offers
 from offerforge.operators.quality import validate
@@ -23,6 +23,9 @@ from offerforge.session import join_path, new_work_dir
 from offerforge.sources.buckets import BucketTable
 from offerforge.sources.tables import read_table
 
+#: Buckets of the table of price records, which starts empty.
+PRICE_BUCKETS = 64
+
 
 def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Stored responses of ``folder`` as a stream, in file order.
@@ -123,6 +126,43 @@ def stream_upsert(spark: SparkSession, folder: str, work: str | None = None, buc
                                "in_stock", "status", "created_at", "updated_at")
 
 
+def price_records(state: DataFrame) -> DataFrame:
+    """Merge rows of (domain, link, last, low, high) into one per product.
+
+    Every column is a minimum or maximum, so rows may come in any order and more than once.
+    """
+    return state.groupBy("domain", "link").agg(F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def stream_record_lows(spark: SparkSession, folder: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Each product's current, lowest and highest price, kept current as pages arrive.
+
+    ``record_low`` tells whether the current price is the lowest so far and was higher before or
+    after.  The table lies in buckets by product, of which a batch rewrites those that it touches.
+    """
+    work = work or new_work_dir(spark, "stream_record_lows")
+    offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES)).where("reason IS NULL")
+    table = BucketTable(spark, join_path(work, "prices"), ["domain", "link"])
+    priced = offers.select("domain", "link", F.struct(ord_col().alias("ord"), "price").alias("last"), F.struct("price", "fetched_at").alias("low"),
+                           F.col("price").alias("high"))
+    if table.version() is None:
+        table.commit(spark.createDataFrame([], priced.schema), 0, buckets=buckets or PRICE_BUCKETS)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if table.version()["number"] > batch_id:
+            return
+        change = price_records(batch).persist()
+        touched = table.touched(change)
+        table.commit(price_records(table.read(touched).unionByName(change)), batch_id + 1, touched)
+        change.unpersist()
+
+    _run(priced.writeStream.foreachBatch(sink), join_path(work, "checkpoint"))
+    price, low = F.col("last.price"), F.col("low.price")
+    return table.read().select(
+        "domain", "link", price.alias("price"), F.col("last.ord.fetched_at").alias("seen_at"), low.alias("low_price"), F.col("high").alias("high_price"),
+        F.col("low.fetched_at").alias("low_since"), ((price == low) & (F.col("high") > low)).alias("record_low"))
+
+
 def stream_frontier(spark: SparkSession, folder: str, work: str | None = None, buckets: int | None = None) -> DataFrame:
     """New requests discovered as pages arrive.
 
