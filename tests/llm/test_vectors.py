@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from offerforge.llm.near_vectors import near_duplicates
-from offerforge.llm.vector_search import nearest
+from offerforge.llm import vector_search
+from offerforge.llm.vector_search import fit, nearest
 
 NAN, INF = float("nan"), float("inf")
 ODD = [None, [], [0.0] * 16, [1.0, None] * 8, [NAN] + [1.0] * 15, [INF] + [1.0] * 15]
@@ -35,6 +36,39 @@ def test_nearest_recall_and_exact_scores(spark):
         assert list(same.vec_id) == list(range(100, 110))
 
 
+def test_recall_on_stored_embeddings_with_many_lists(spark, data_root, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST", 64)
+    vectors = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    rows = [r for r in vectors.select("vec_id", "embedding").collect() if r.embedding and all(v is not None and np.isfinite(v) for v in r.embedding)]
+    ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], float)
+    found = nearest(vectors, "vec_id % 20 = 0").toPandas().groupby("query_id")
+    hits = []
+    for at in np.flatnonzero((ids % 20 == 0) & x.any(axis=1)):
+        score = np.where(ids == ids[at], -INF, x @ x[at])
+        own = found.get_group(ids[at])
+        assert list(own["rank"]) == list(range(1, 21)) and own.vec_id.is_unique
+        hits.append((own.score.to_numpy() >= np.sort(score)[-20] - 1e-9).mean())
+    assert np.mean(hits) >= 0.9
+
+
+def test_lists_grow_with_the_table_and_equal_vectors_are_searched_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST", 16)
+    random = np.random.default_rng(4)
+    x = random.standard_normal((6400, 8)).tolist()
+    lists = [fit(spark.createDataFrame(list(enumerate(x[:n])), "id bigint, vector array<double>"), 3)[0].lists for n in (400, 1600, 6400)]
+    assert lists == [25, 100, 400]
+    copies = spark.range(4000).selectExpr("id AS vec_id", "IF(id < 3990, array(1D, 2D), array(0.5D, CAST(id AS DOUBLE) / 4000)) AS embedding")
+    monkeypatch.setattr(vector_search, "LIST", 1024)
+    seen = {}
+    monkeypatch.setattr(vector_search, "stored", lambda df, name, put=vector_search.stored: seen.setdefault(name, put(df, name)))
+    found = nearest(copies, "vec_id % 2 = 0", k=3)
+    assert (seen["different-vectors"].count(), seen["queries"].count()) == (14, 6)
+    got = {q: [] for q in range(0, 4000, 2)}
+    for r in found.orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    assert all(got[q] == [i for i in range(4) if i != q][:3] for q in got)
+
+
 def test_nearest_with_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (20, [0.0, 1.0]), (3, [0.5, 0.5])], "vec_id bigint, embedding array<double>")
     found = {(r.query_id, r["rank"]): r.vec_id for r in nearest(few, "vec_id % 20 = 0", k=5).collect()}
