@@ -32,7 +32,7 @@ def test_pages_that_come_late_count_as_in_one_pass(spark, sf0001):
     pages = read_table(spark, sf0001, "shop_pages")
     folder, work = (tempfile.mkdtemp(prefix="offerforge-late-") for _ in range(2))
     read_table(spark, sf0001, "catalog_rows").write.parquet(f"{folder}/catalog_rows.parquet")
-    late = F.pmod(F.xxhash64("url"), F.lit(3)) == 0  # whole products, and parts of many runs
+    late = F.pmod(F.xxhash64("url"), F.lit(3)) == 2  # whole products, and parts of many runs
     pages.where(~late).write.parquet(f"{folder}/shop_pages.parquet")
     before = incremental.apply_runs_incremental(spark, folder, work=work, buckets=8)
     ids = {tuple(r)[1:]: r.id for r in before.select("id", "category_id", "domain", "link").collect()}

@@ -61,7 +61,7 @@ def test_stops_and_late_pages_leave_the_same_targets(spark, sf0001, expected):
     folder, work = (tempfile.mkdtemp(prefix="offerforge-nights-") for _ in range(2))
     pages = read_table(spark, sf0001, "shop_pages")
     read_table(spark, sf0001, "catalog_rows").write.parquet(f"{folder}/catalog_rows.parquet")
-    late = F.pmod(F.xxhash64("url"), F.lit(3)) == 0
+    late = F.pmod(F.xxhash64("url"), F.lit(3)) == 2  # whole products, and parts of many runs
     pages.where(~late).write.parquet(f"{folder}/shop_pages.parquet")
     first = nightly.apply_nights(spark, folder, work, runs_at_once=40, stop_after=1)
     assert 0 < first.documents().select("run_id").distinct().count() <= 40
