@@ -11,15 +11,21 @@ from offerforge.llm.tasks import stored
 from offerforge.llm.tokens import tokenizer_path
 
 
+#: A language told with this probability at least takes the place of a document's own label.
+SURE = 0.99
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a language: their own label or, without one, what a model tells.
+    """Documents with the language that a model tells from their whole text.
 
-    The model is learned from the labelled documents.  Documents without any letter, null texts
-    among them, go.
+    The model is learned from the labelled documents and reads every document, as labels can be
+    missing or wrong.  A label stays only where the model isn't ``SURE`` or never learned that
+    language.  Documents without any letter, null texts among them, go.
     """
-    with_letters = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_unlabelled", F.when(F.col("lang").isNull(), F.col("text")))
-    told = language.predict(with_letters, language.fit(docs), "_unlabelled")
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    model = language.fit(docs)
+    told = language.predict(docs.where(F.col("text").rlike(r"\p{L}")), model)
+    label_counts = F.col("lang").isNotNull() & ((F.col("score") < SURE) | ~F.col("lang").isin(model.languages))
+    return told.withColumn("lang", F.when(label_counts, F.col("lang")).otherwise(F.col("lang_pred"))).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,3 +32,14 @@ def test_missing_languages_are_filled(spark, sf001):
     filled = [r.lang == lang[r.doc_id] for r in rows.where(unlabelled).collect()]
     assert len(filled) > 200 and sum(filled) >= 0.97 * len(filled)
     assert all(r.lang == lang[r.doc_id] for r in rows.where(~unlabelled).collect())
+
+
+def test_wrong_labels_give_way_to_the_text(spark, sf001):
+    # made-up mistakes: every 50th document carries another language's label
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("lang IS NOT NULL AND n_chars > 500")
+    lang = {r.doc_id: r.lang for r in docs.collect()}
+    mistaken = F.col("doc_id") % 50 == 7
+    wrong = F.when(F.col("lang") == "en", "fr").otherwise("en")
+    rows = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.when(mistaken, wrong).otherwise(F.col("lang"))), sf001)
+    found = {r.doc_id: r.lang for r in rows.where(mistaken).collect()}
+    assert len(found) >= 5 and all(lang[k] == v for k, v in found.items())
