@@ -27,14 +27,18 @@ from offerforge.sources.tables import read_table
 PRICE_BUCKETS = 64
 
 
-def page_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Stored responses of ``folder`` as a stream, in file order.
 
-    ``shop_pages*.parquet`` may be single files or folders of part files, as Spark writes them.
+    ``shop_pages*.parquet`` may be single files or folders of part files, as Spark writes them.  A
+    batch takes the files that wait, up to ``bytes_per_batch`` and one at least: every batch has
+    fixed costs, which a backlog of many files then pays a few times only.  Its pages are spread over
+    the cluster's cores, as a file may be a single split.
     """
-    return (spark.readStream.schema(PAGES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(join_path(folder, "shop_pages*.parquet")))
+    pages = (spark.readStream.schema(PAGES)
+             .option("maxBytesPerTrigger", bytes_per_batch)
+             .parquet(join_path(folder, "shop_pages*.parquet")))
+    return pages.repartition(spark.sparkContext.defaultParallelism * 2, "page_id")
 
 
 def _run(query_writer, checkpoint: str):

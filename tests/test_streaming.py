@@ -129,3 +129,15 @@ def test_stream_frontier_equals_batch(spark, split_folder, sf0001):
     _write(parts[2])
     got = streams.stream_frontier(spark, folder, work=work)
     assert spark_rows(got) == spark_rows(jobs.discover_frontier(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["stream_dedupe"])
+def test_waiting_files_share_a_batch(spark, split_folder, name):
+    folder, parts = split_folder
+    work = tempfile.mkdtemp(prefix="offerforge-stream-work-")
+    for part in parts:
+        _write(part)
+    getattr(streams, name)(spark, folder, work=work)
+    batches = [f for f in os.listdir(f"{work}/checkpoint/offsets") if f.isdigit()]
+    rows = [f for f in os.listdir(f"{work}/checkpoint/sources/0") if f.isdigit()]
+    assert len(rows) == 1 and len(batches) <= 2  # one batch of pages; Spark may add one without any
