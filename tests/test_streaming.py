@@ -131,7 +131,7 @@ def test_stream_frontier_equals_batch(spark, split_folder, sf0001):
     assert spark_rows(got) == spark_rows(jobs.discover_frontier(spark, sf0001))
 
 
-@pytest.mark.parametrize("name", ["stream_dedupe", "stream_frontier", "stream_offers", "stream_record_lows"])
+@pytest.mark.parametrize("name", ["stream_dedupe", "stream_frontier", "stream_offers", "stream_record_lows", "stream_upsert"])
 def test_waiting_files_share_a_batch(spark, split_folder, name):
     folder, parts = split_folder
     work = tempfile.mkdtemp(prefix="offerforge-stream-work-")
