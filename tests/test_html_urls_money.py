@@ -3,11 +3,12 @@
 import xml.etree.ElementTree as ET
 from urllib.parse import urljoin
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offerforge.functions.html import html_to_xml
+from offerforge.functions.html import PAGES_AT_ONCE, each_page, html_to_xml, tidy_html
 from offerforge.functions.money import digits, digits_only, loose_price_text, parse_money, strict_price_text
 from offerforge.functions.urls import canonical_url, page_number, resolve_url, set_query_param, visit_id
 
@@ -92,3 +93,16 @@ def test_price_checks(spark):
     assert [r.d for r in rows][:5] == ["12990000", "12990000", "1290000", "0", ""]
     assert [None if r.p is None else int(r.p) for r in rows][:5] == [12990000, 12990000, 1290000, 0, None]
     assert [r.o for r in rows][:3] == [None, "12990000", None]
+
+
+def test_few_large_pages_are_strings_at_once():
+    pages = ["x" * PAGES_AT_ONCE, None, "", "y" * PAGES_AT_ONCE] * 3
+    found = list(each_page([pa.array(pages), pa.array([], pa.string())], len, pa.int64()))
+    assert max(len(part) for part in found) <= 2
+    assert pa.chunked_array(found).to_pylist() == [None if page is None else len(page) for page in pages]
+
+
+def test_pages_keep_their_rows_when_tidied_in_parts(spark):
+    pages = spark.range(0, 3000, 1, 1).select("id", F.when(F.col("id") % 7 > 0, F.concat(F.lit("<p>"), F.col("id"), F.repeat(F.lit("z"), 2000))).alias("body"))
+    found = pages.select("id", F.xpath_string(tidy_html(F.col("body")), F.lit("//p")).alias("text")).collect()
+    assert [r.text for r in found] == [f"{i}{'z' * 2000}" if i % 7 else None for i in range(3000)]
