@@ -306,3 +306,24 @@ def apply_batch(current: DataFrame, history: DataFrame, start_id: int | None, re
         F.col("_h_last").alias("last_ord"), F.lit(True).alias("target"),
     )
     return kept.unionByName(new)
+
+
+def apply_runs(current: DataFrame, histories: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """The catalog rows that each run changes or adds, as they are after it: ``run_id`` and the columns of ``current``.
+
+    ``histories`` has the collapsed offers of every run.  The rows are those that ``apply_batch``
+    gives when it applies the runs in ascending order, each to the catalog that the one before
+    left.  A key has at most one row a run, so a product that is fetched all the time is no hot task.
+    """
+    stored = current.where("target").select(*CATALOG_KEY, "id", F.struct(*current.columns).alias("_s"))
+    rows = histories.join(stored.unionByName(new_ids.select(*CATALOG_KEY, "id"), allowMissingColumns=True), CATALOG_KEY)
+    so_far = Window.partitionBy(*CATALOG_KEY).orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    first, last = ["title", "created_at", "first_ord"], ["price", "old_price", "in_stock", "updated_at", "last_ord"]
+    rows = rows.withColumn("_first", F.first(F.struct(*first)).over(so_far)).withColumn(
+        "_last", F.max_by(F.struct(*last), F.struct("last_ord", -F.col("run_id"))).over(so_far))
+    known = F.col("_s").isNotNull()
+    newer = F.col("_s.last_ord").isNull() | (F.col("_last.last_ord") > F.col("_s.last_ord"))
+    values = {c: F.when(known, F.col(f"_s.{c}")).otherwise(F.col(f"_first.{c}")) for c in first}
+    values |= {c: F.when(newer, F.col(f"_last.{c}")).otherwise(F.col(f"_s.{c}")) for c in last}
+    values |= {"status": F.when(known, F.col("_s.status")).otherwise(F.lit(1).cast("tinyint")), "target": F.lit(True)}
+    return rows.select("run_id", *(values.get(c, F.col(c)).alias(c) for c in current.columns))

@@ -1,9 +1,10 @@
 """Applying crawl runs to the catalog one run at a time, with a commit after each.
 
-The catalog lies in buckets by key (:class:`~offerforge.sources.buckets.BucketTable`).  A run
-rewrites the buckets of its offers and commits them as a new version, which also notes what was
-applied: per run, the number and a checksum of its stored pages and where its offers' net effect
-lies.  A stop at any point therefore loses nothing and applies nothing twice.
+The catalog lies in buckets by key (:class:`~offerforge.sources.buckets.BucketTable`).  The rows
+that each run changes are written once for all runs of a call.  A run's commit is a new version in
+which its rows take effect, and which also notes what was applied: per run, the number and a
+checksum of its stored pages and where its offers' net effect lies.  A stop at any point therefore
+loses nothing and applies nothing twice.  After the last run the changed rows go into their buckets.
 
 Pages can arrive for a run that is already applied, or for one before it.  The notes then don't
 fit the run, and the products that it saw are computed anew from the net effects of all runs.
@@ -71,10 +72,11 @@ def new_ids(histories: DataFrame, current: DataFrame, last_id: int) -> DataFrame
 
 def open_catalog(spark: SparkSession, folder: str, work: str, buckets: int | None = None) -> BucketTable:
     """The catalog in ``work``; in a new folder it starts with the stored rows."""
-    table = BucketTable(spark, join_path(work, "catalog"), CATALOG_KEY)
+    table = BucketTable(spark, join_path(work, "catalog"), CATALOG_KEY, row="id")
     if table.version() is None:
         stored = cat.with_ords(cat.output_rows(cat.read_catalog(read_table(spark, folder, "catalog_rows"))))
         table.commit(stored, 0, buckets=buckets, notes=lambda rows: {"last_id": cat.max_id(rows), "runs": {}})
+    table.settle()  # what a stopped call left
     return table
 
 
@@ -105,21 +107,22 @@ def apply_runs_incremental(spark: SparkSession, folder: str, work: str | None =
         pages = read_pages(spark, folder).where(F.col("run_id").isin([int(r) for r in late + new]))
         offers = sinks.write_and_read(union_sites(pages), join_path(step, "offers"))
         # every run's net effect per key, computed in one pass
-        histories = sinks.write_and_read(run_histories(survivors(offers)), join_path(step, "effects"), ["run_id"])
+        histories = sinks.write_and_read(run_histories(survivors(offers)), join_path(step, "effects"))
         applied = {run: [*contents[run], join_path(step, "effects")] for run in late + new}
     if late:
         apply_late_pages(table, histories, {run: applied[run] for run in late})
     if new:
-        notes = table.version()["notes"]
-        ids = sinks.write_and_read(new_ids(histories.where(F.col("run_id").isin([int(r) for r in new])), table.read(), notes["last_id"]),
-                                   join_path(step, "new-ids"), ["first_run"])
+        notes, current = table.version()["notes"], table.read()
+        own = histories.where(F.col("run_id").isin([int(r) for r in new]))
+        ids = sinks.write_and_read(new_ids(own, current, notes["last_id"]), join_path(step, "new-ids"))
         last_ids = {r["first_run"]: r["id"] for r in ids.groupBy("first_run").agg(F.max("id").alias("id")).collect()}  # a number for each run
+        sinks.write_table(cat.apply_runs(current, own, ids), join_path(step, "changes"))
     for run in new:
         version = table.version()
-        batch, own_ids = histories.where(F.col("run_id") == int(run)), ids.where(F.col("first_run") == int(run))
-        touched, notes = table.touched(batch), version["notes"]
+        notes = version["notes"]
         after = {"last_id": last_ids.get(int(run), notes["last_id"]), "runs": notes["runs"] | {run: applied[run]}}
-        table.commit(cat.apply_batch(table.read(touched), batch, None, new_ids=own_ids), version["number"] + 1, touched, notes=lambda rows, after=after: after)
+        table.commit_changes(join_path(step, "changes"), "run_id", int(run), version["number"] + 1, after)
+    table.settle()
     return table.read().select(*CATALOG_OUT_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from offerforge.session import join_path, list_numbered
 
@@ -30,10 +30,14 @@ class BucketTable:
     overwritten, and what an interrupted commit wrote is never read.  A version can carry
     notes, which are committed with it.  One job writes at a time; an object keeps to the latest
     version that it read or committed.
+
+    A series of versions can share one table of changed rows (:meth:`commit_changes`), so that each
+    costs no more than its small file; :meth:`settle` then brings the buckets up to date.  Such
+    tables name the column ``row`` that tells their rows apart.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path, keys
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], row: str | None = None):
+        self.spark, self.path, self.keys, self.row = spark, path, keys, row
         hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._path, self._io = hadoop.fs.Path, hadoop.io.IOUtils
         self._latest: dict | None = None
@@ -63,7 +67,20 @@ class BucketTable:
         version = self.version(number)
         schema = StructType.fromJson(version["schema"])
         folders = [join_path(self.path, folder) for bucket, folder in version["folders"].items() if buckets is None or int(bucket) in buckets]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if not version.get("changes"):
+            return rows
+        changes = self._changes(version)
+        if buckets is not None:
+            changes = changes.where(bucket_of(self.keys, version["buckets"]).isin(buckets))
+        latest = changes.groupBy(self.row).agg(F.max_by(F.struct(*schema.names), version["changes"]["step"]).alias("_r")).select("_r.*")
+        return rows.join(latest.select(self.row), self.row, "left_anti").select(*schema.names).unionByName(latest)
+
+    def _changes(self, version: dict) -> DataFrame:
+        """The changed rows that count in a version and are not in its buckets yet."""
+        changes = version["changes"]
+        schema = StructType.fromJson(version["schema"]).add(changes["step"], LongType())
+        return self.spark.read.schema(schema).parquet(changes["folder"]).where(F.col(changes["step"]) <= changes["last"])
 
     def touched(self, *rows: DataFrame) -> list[int]:
         """The buckets in which the keys of ``rows`` lie: numbers, at most one for each bucket."""
@@ -77,7 +94,7 @@ class BucketTable:
         """Version ``number``: ``rows`` take the place of all rows of the ``touched`` buckets.
 
         The first version takes all rows and fixes the number of buckets.  ``notes`` gets the rows
-        as written.
+        as written.  Changes from :meth:`commit_changes` must be settled before.
         """
         before = self.version()
         if before is None:
@@ -93,6 +110,24 @@ class BucketTable:
         written = self.spark.read.schema(rows.schema).parquet(folder) if made else self.spark.createDataFrame([], rows.schema)
         self._put(number, {"buckets": buckets, "schema": rows.schema.jsonValue(), "folders": kept | made, "notes": notes(written)})
 
+    def commit_changes(self, folder: str, step: str, last: int, number: int, notes: dict) -> None:
+        """Version ``number``: the rows in ``folder`` whose ``step`` is at most ``last`` take effect.
+
+        They lie there in the table's columns and the whole number ``step``; the latest step of a row counts.
+        """
+        before = self.version()
+        if before.get("changes") and before["changes"]["folder"] != folder:
+            raise RuntimeError(f"{self.path} has other changes that are not settled")
+        kept = {name: before[name] for name in ("buckets", "schema", "folders")}
+        self._put(number, kept | {"changes": {"folder": folder, "step": step, "last": last}, "notes": notes})
+
+    def settle(self) -> None:
+        """Write committed changes into their buckets, as a version with the same rows and notes."""
+        version = self.version()
+        if version.get("changes"):
+            touched = self.touched(self._changes(version))
+            self.commit(self.read(touched), version["number"] + 1, touched, notes=lambda rows: version["notes"])
+
     def _put(self, number: int, content: dict) -> None:
         target = self._path(join_path(self.path, "versions", f"{number}.json"))
         draft = self._path(join_path(self.path, "versions", f"draft-{uuid.uuid4().hex[:12]}"))
