@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offerforge.functions.html import PAGES_AT_ONCE, each_page, html_to_xml, tidy_html
+from offerforge.functions import html
+from offerforge.functions.html import PAGES_AT_ONCE, each_page, html_to_xml, tidy_html, tidy_parts
 from offerforge.functions.money import digits, digits_only, loose_price_text, parse_money, strict_price_text
 from offerforge.functions.urls import canonical_url, page_number, resolve_url, set_query_param, visit_id
 
@@ -106,3 +107,17 @@ def test_pages_keep_their_rows_when_tidied_in_parts(spark):
     pages = spark.range(0, 3000, 1, 1).select("id", F.when(F.col("id") % 7 > 0, F.concat(F.lit("<p>"), F.col("id"), F.repeat(F.lit("z"), 2000))).alias("body"))
     found = pages.select("id", F.xpath_string(tidy_html(F.col("body")), F.lit("//p")).alias("text")).collect()
     assert [r.text for r in found] == [f"{i}{'z' * 2000}" if i % 7 else None for i in range(3000)]
+
+
+def test_tidied_pages_leave_in_small_batches():
+    page = "<p>" + "x" * PAGES_AT_ONCE
+    for tidy, row in ((html._tidy, page), (html._tidy_parts, [None, page])):
+        found = list(tidy.func(iter([pa.array([row] * 4)])))
+        assert [len(part) for part in found] == [1] * 4
+        assert all(part.to_pylist() == [[None, html_to_xml(page)] if isinstance(row, list) else html_to_xml(page)] for part in found)
+
+
+def test_parts_of_a_page_are_tidied_as_by_themselves(spark):
+    pages = spark.createDataFrame([("<p>a<p>b", "<li>c"), (None, "<b>d"), ("e<br>", None), (None, None)], "body string, part string")
+    found = pages.select(tidy_parts(F.col("body"), F.col("part")).alias("tidy"), "body", "part").collect()
+    assert [r.tidy for r in found] == [[html_to_xml(r.body), html_to_xml(r.part)] for r in found]
