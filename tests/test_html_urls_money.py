@@ -1,6 +1,7 @@
 """Column functions: HTML tidy, URL resolution and canonical forms, price checks."""
 
 import xml.etree.ElementTree as ET
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offerforge.functions import html
-from offerforge.functions.html import PAGES_AT_ONCE, each_page, html_to_xml, tidy_html, tidy_parts
+from offerforge.functions.html import PAGES_AT_ONCE, _Known, _TreeWriter, each_page, html_to_xml, tidy_html, tidy_parts
 from offerforge.functions.money import digits, digits_only, loose_price_text, parse_money, strict_price_text
 from offerforge.functions.urls import canonical_url, page_number, resolve_url, set_query_param, visit_id
 
@@ -121,3 +122,23 @@ def test_parts_of_a_page_are_tidied_as_by_themselves(spark):
     pages = spark.createDataFrame([("<p>a<p>b", "<li>c"), (None, "<b>d"), ("e<br>", None), (None, None)], "body string, part string")
     found = pages.select(tidy_parts(F.col("body"), F.col("part")).alias("tidy"), "body", "part").collect()
     assert [r.tidy for r in found] == [[html_to_xml(r.body), html_to_xml(r.part)] for r in found]
+
+
+def test_plain_tags_are_read_without_the_standard_parser_and_come_out_the_same(monkeypatch):
+    class Standard(_TreeWriter):
+        parse_starttag = HTMLParser.parse_starttag
+
+    # invented markup, some of it deliberately broken
+    page = ('<html><head><title>A &amp; B</title><script>if (a<b) "</p>"</script></head><body class="x">\n'
+            '<ul><li id="1">é<li class="x" class="y" xmlns:q="z">&lt;b&gt;</ul><p>a<p data-a="&quot;>"\n title="&#1;t">b<div>c</div>'
+            "<a href='q'>1<a href=r>2<BR/><img src=\"s\"/><td>3<tr><td>4</table><x:y>5</x:y><!-- <p> --><option>6<option>7 < 8 </body></html>")
+    for text in (page, *(page[at:] for at in range(0, len(page), 7)), *(page[:at] for at in range(0, len(page), 7))):
+        writer = Standard(_Known())
+        writer.feed(text)
+        writer.close()
+        assert html_to_xml(text) == writer.result()
+
+    seen, standard = [], HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: seen.append(i) or standard(self, i))
+    assert html_to_xml("<div class='odd'>" + '<p class="a">b</p>' * 100).count("<p") == 100
+    assert seen == [0]
