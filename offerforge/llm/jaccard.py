@@ -30,8 +30,8 @@ MOST_SENT = 500_000
 
 #: Sets that share a shingle, from which on it is counted by matrix products.
 MANY = 32
-#: Bytes of text that are hashed at once, or one text.
-PART = 1 << 20
+#: Bytes of text that are hashed at once, or one text.  Each takes several 64-bit numbers meanwhile.
+PART = 1 << 18
 
 #: Lower-cases A to Z and turns white space into spaces.
 PLAIN = bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -79,7 +79,7 @@ def hashed_sets(texts: list[bytes]) -> list[np.ndarray]:
     word = data != 32
     starts = np.flatnonzero(word[1:] & ~word[:-1]) + 1
     ends = np.flatnonzero(word[:-1] & ~word[1:]) + 1
-    power, inverse = powers(max(21, len(data).bit_length()))
+    power, inverse = powers(max(PART.bit_length(), len(data).bit_length()))
     sums = np.cumsum(factors(300)[data] * power[:len(data)], dtype=np.uint64)
     words = mixed((sums[ends - 1] - sums[starts - 1]) * inverse[starts])
     first = np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)]))  # of each text's words

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from pyspark.sql import DataFrame
@@ -116,19 +115,20 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     spark, sizes = docs.sparkSession, model.sizes
     shared = spark.sparkContext.broadcast((model.log_prob, model.log_prior, model.languages))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         log_prob, log_prior, languages = shared.value
         names = np.array(languages, object)
-        for texts in batches:
-            total = np.tile(log_prior, (len(texts), 1))
-            for codes, rows in parts(texts.tolist(), max(sizes)):
+        for batch in slices((pa.RecordBatch.from_arrays([texts], ["text"]) for texts in batches), "text", most_bytes=4 << 20):
+            total = np.tile(log_prior, (batch.num_rows, 1))
+            for codes, rows in parts(batch.column("text").to_pylist(), max(sizes)):
                 starts = np.flatnonzero(np.diff(rows, prepend=-1))
                 for size in sizes:
                     grams = hashed_grams(codes, size, max(sizes), len(log_prob))
                     total[rows[starts]] += np.add.reduceat(log_prob[grams], starts, axis=0, dtype=np.float64)
             odds = np.exp(total - total.max(axis=1, keepdims=True))
-            yield pd.DataFrame({"lang_pred": names[total.argmax(axis=1)], "score": odds.max(axis=1) / odds.sum(axis=1)})
+            yield pa.StructArray.from_arrays([pa.array(names[total.argmax(axis=1)], pa.string()), pa.array(odds.max(axis=1) / odds.sum(axis=1))],
+                                             ["lang_pred", "score"])
 
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]

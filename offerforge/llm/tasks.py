@@ -30,7 +30,10 @@ def open_store(path: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` holds about ``most_bytes`` in each (one row at least)."""
+    """The batches cut so that ``column`` holds about ``most_bytes`` in each (one row at least).
+
+    Python workers stay for later tasks, so memory that Arrow no longer needs goes back at the end.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -38,6 +41,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 <
         rows = max(1, min(batch.num_rows, int(most_bytes / max(per_row, 1))))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -43,7 +43,7 @@ def plain_splitter(pattern: str) -> Callable[[str], list[str]]:
 class Memo(dict):
     """Results by key, computed on first use; cleared when it holds ``most`` entries."""
 
-    def __init__(self, compute: Callable, most: int = 400_000):
+    def __init__(self, compute: Callable, most: int = 100_000):
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
@@ -74,7 +74,7 @@ class TextEncoder:
         self.lower = "Lowercase" in str(settings["normalizer"])
         self.split = plain_splitter(steps[0]["pattern"]["Regex"] if steps[0]["type"] == "Split" else PATTERN)
         self.words = str.split if self.lower else re.compile(r"\s*\S+|\s+").findall
-        self.pieces, self.parts = Memo(self.piece_ids), Memo(self.text_ids, most=100_000)
+        self.pieces, self.parts = Memo(self.piece_ids), Memo(self.text_ids)
 
     def piece_ids(self, piece: str) -> bytes:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(self.as_bytes(piece)[0][0])]).tobytes()

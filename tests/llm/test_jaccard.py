@@ -1,13 +1,14 @@
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 
 from offerforge.llm import jaccard
 from offerforge.llm.components import components
-from offerforge.llm.jaccard import near_duplicates, rare_links, signatures
+from offerforge.llm.jaccard import near_duplicates, rare_links, shingle_sets, signatures
 
 
 def brute_force(texts):
@@ -105,3 +106,13 @@ def test_components_of_chains_and_stars(spark):
     rows = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     expected = {i: 0 for i in range(201)} | {i: 1000 for i in range(1000, 1100)} | {3000: 2999, 2999: 2999}
     assert {r.node: r.component for r in rows} == expected
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = [f"word{i} ".encode() * 100 for i in range(4000)]
+    shingle_sets(texts[:1])
+    tracemalloc.start()
+    shingle_sets(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10 << 20
