@@ -26,6 +26,12 @@ from offerforge.sources.tables import read_table
 #: Buckets of the table of price records, which starts empty.
 PRICE_BUCKETS = 64
 
+#: Fields of an offer that tell a product and its price.
+PRICE_FIELDS = ("category_id", "domain", "link", "price")
+
+#: Fields of an offer that the catalog keeps.
+KEPT_FIELDS = PRICE_FIELDS + ("title", "description", "old_price", "images", "brand", "shop", "in_stock")
+
 
 def page_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Stored responses of ``folder`` as a stream, in file order.
@@ -91,7 +97,7 @@ def stream_dedupe(spark: SparkSession, folder: str, work: str | None = None, hor
     :func:`first_of_link`).
     """
     work = work or new_work_dir(spark, "stream_dedupe")
-    offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES))
+    offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES, fields=PRICE_FIELDS))
     kept = offers.filter(F.col("reason").isNull()).select("run_id", "site", "link", "page_id", "pos", "price",
                                                           "fetched_at")
     w = (first_of_link(kept, horizon).writeStream.format("parquet").outputMode("append")
@@ -108,7 +114,7 @@ def stream_upsert(spark: SparkSession, folder: str, work: str | None = None, buc
     to be applied.
     """
     work = work or new_work_dir(spark, "stream_upsert")
-    offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES))
+    offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES, fields=KEPT_FIELDS))
     kept = offers.filter(F.col("reason").isNull()).drop("reason")
     table = BucketTable(spark, join_path(work, "catalog"), CATALOG_KEY)
     if table.version() is None:
@@ -145,7 +151,7 @@ def stream_record_lows(spark: SparkSession, folder: str, work: str | None = None
     after.  The table lies in buckets by product, of which a batch rewrites those that it touches.
     """
     work = work or new_work_dir(spark, "stream_record_lows")
-    offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES)).where("reason IS NULL")
+    offers = validate(extract_offers(page_stream(spark, folder), UNION_BRANCHES, fields=PRICE_FIELDS)).where("reason IS NULL")
     table = BucketTable(spark, join_path(work, "prices"), ["domain", "link"])
     priced = offers.select("domain", "link", F.struct(ord_col().alias("ord"), "price").alias("last"), F.struct("price", "fetched_at").alias("low"),
                            F.col("price").alias("high"))

@@ -59,6 +59,20 @@ def test_phonebay_fields(spark):
     assert o.old_price is None and o.domain == "phonebay.example" and o.shop == "phonebay" and o.pos == 0
 
 
+def test_fields_not_asked_for_run_no_selectors(spark):
+    pages = _pages(spark, [(1, "phonebay", "detail", "https://phonebay.example/p1", 200, PHONEBAY),
+                           (5, "bazaro", "listing", "https://www.bazaro.example/l?page=2", 200, BAZARO_LISTING),
+                           (6, "giaonhanh", "detail", "https://api.giaonhanh.example/product/g-1/detail/", 200, GIAONHANH)])
+    whole = extract_offers(pages)
+    few = extract_offers(pages, fields=("link", "price"))
+    assert few.columns == ["page_id", "pos", "site", "run_id", "fetched_at", "link", "price"]
+    assert sorted(few.collect()) == sorted(whole.select(few.columns).collect()) and few.count() == 4
+    plans = [extract_offers(pages, ["phonebay"], fields=fields)._jdf.queryExecution().optimizedPlan().toString()
+             for fields in (None, ("link", "price"))]
+    for selector, runs in {"fs-dtprice": [True, True], "easyzoom": [True, False], "fs-tsright": [True, False]}.items():
+        assert [selector in plan for plan in plans] == runs
+
+
 def test_price_gate_and_status_drop_pages(spark):
     bad = PHONEBAY.replace("12.990.000₫ <del>", "Liên hệ <del>")
     pages = _pages(spark, [(1, "phonebay", "detail", "u1", 200, bad), (2, "phonebay", "detail", "u2", 404, PHONEBAY),
